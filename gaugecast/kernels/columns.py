@@ -12,6 +12,11 @@ def matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return np.array([table[column].to_numpy() for column in columns], dtype=float)
 
 
+def list_lengths(lists: pa.ListArray) -> np.ndarray:
+    """The length of each list; zero for null."""
+    return np.asarray(lists.value_lengths().fill_null(0), np.intp)
+
+
 def nullable(values: np.ndarray) -> pa.Array:
     """An Arrow array with null for NaN."""
     return pa.array(values, from_pandas=True)

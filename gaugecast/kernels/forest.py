@@ -1,71 +1,107 @@
 """Registered models: reading their trees for many rows at once, and writing new trees in the same form."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CELLS_PER_STEP = 1 << 15
+from gaugecast.kernels.columns import list_lengths
 
+_CELLS_PER_STEP = 1 << 14
 
-def model_output(model: pa.Table, names: Sequence[str], values: np.ndarray) -> np.ndarray:
-    """The output of a one-row model table for ``values[predictor, row]``.
 
-    A row gets NaN if its way down any tree meets something null or absent. Damage off its way does not matter.
-    """
-    reads, threshold, left, worth, roots, depth = _node_table(model["trees"][0].values, names)
-    # Leaves read an extra predictor that is always zero, and so lead back to themselves.
-    values = np.vstack([values, np.zeros(values.shape[1])]).T
-    output = np.full(len(values), model["base_score"].to_numpy()[0])
-    if (base := model["base_predictor"][0].as_py()) is not None:
-        output += values[:, names.index(base)] if base in names else np.nan
-    step = max(1, _CELLS_PER_STEP // max(1, len(roots)))
-    for start in range(0, len(values), step):
-        block = np.ascontiguousarray(values[start : start + step])
-        has_holes = np.isnan(block).any()
-        row_starts = np.arange(0, block.size, block.shape[1])[:, None]
-        node = np.tile(roots, (len(block), 1))
-        for _ in range(depth):
-            value = block.take(reads.take(node) + row_starts)
-            node = left.take(node) + ~(value < threshold.take(node))
-            if has_holes:
-                node[np.isnan(value)] = len(worth) - 1
-        output[start : start + step] += worth.take(node).sum(axis=1)
-    return output
+class Nodes(NamedTuple):
+    """The nodes of many trees side by side, and a last one that is worth NaN.
 
+    A leaf leads to itself on both sides. A split that cannot be made, for want of a predictor or a threshold, is a
+    leaf worth NaN.
+    """
 
-def _node_table(trees: pa.StructArray, names: Sequence[str]) -> tuple:
-    """All trees' nodes side by side, plus a last one worth NaN. A split that cannot be made is a leaf worth NaN."""
+    predictor: np.ndarray
+    threshold: np.ndarray
+    is_split: np.ndarray
+    right: np.ndarray
+    worth: np.ndarray
+
+
+class Forest(NamedTuple):
+    """One model, decoded."""
+
+    base_score: float
+    base_predictor: int | None
+    roots: np.ndarray
+    depth: int
+    nodes: Nodes
+
+    def output(self, values: np.ndarray) -> np.ndarray:
+        """The model's output for ``values[row, predictor]``; NaN if a row's way meets anything null or absent."""
+        output = np.full(len(values), self.base_score)
+        if self.base_predictor is not None:
+            output += values[:, self.base_predictor]
+        step = max(1, _CELLS_PER_STEP // max(1, len(self.roots)))
+        for start in range(0, len(values), step):
+            output[start : start + step] += self.nodes.worth.take(self._leaves(values[start : start + step])).sum(axis=1)
+        return output
+
+    def _leaves(self, values: np.ndarray) -> np.ndarray:
+        nodes, has_holes = self.nodes, np.isnan(values).any()
+        row_starts = np.arange(0, values.size, values.shape[1])[:, None]
+        at = np.broadcast_to(self.roots, (len(values), len(self.roots)))
+        for _ in range(self.depth):
+            value = values.take(nodes.predictor.take(at) + row_starts)
+            if has_holes:
+                at = np.where(np.isnan(value) & nodes.is_split.take(at), len(nodes.worth) - 1, at)
+            at = nodes.right.take(at) - (value < nodes.threshold.take(at))
+        return at
+
+
+def decode_models(models: pa.StructArray, names: Sequence[str]) -> list[Forest]:
+    """Decode a batch of models in one go, for rows whose predictors have the given names."""
+    trees = pc.struct_field(models, "trees")
+    nodes, roots, splits = _decode_trees(trees.flatten(), names)
+    ends = np.cumsum(list_lengths(trees))
+    base_scores, bases = (pc.struct_field(models, name).to_pylist() for name in ("base_score", "base_predictor"))
+    return [
+        Forest(
+            base_score if base is None or base in names else np.nan,
+            names.index(base) if base in names else None,
+            roots[start:end],
+            int(splits[start:end].max(initial=0)).bit_length(),
+            nodes,
+        )
+        for base_score, base, start, end in zip(base_scores, bases, [0, *ends], ends)
+    ]
+
+
+def _decode_trees(trees: pa.StructArray, names: Sequence[str]) -> tuple[Nodes, np.ndarray, np.ndarray]:
+    """The nodes, and each tree's root and number of splits."""
     predictors, thresholds, leaves = (pc.struct_field(trees, name) for name in ("predictors", "thresholds", "leaves"))
-    splits = _lengths(predictors)
+    splits = list_lengths(predictors)
     sizes = 2 * splits + 1
     roots = np.cumsum(sizes) - sizes
     tree = np.repeat(np.arange(len(trees)), sizes)
     place = np.arange(len(tree)) - roots[tree]
-
-    def element(lists: pa.ListArray, index: np.ndarray) -> pa.Array:
-        lengths = _lengths(lists)
-        absent = (index < 0) | (index >= lengths[tree]) | np.asarray(predictors.is_null())[tree]
-        found = pa.array(np.append((np.cumsum(lengths) - lengths)[tree] + index, 0), mask=np.append(absent, True))
-        return lists.flatten().take(found)
-
-    column = pc.index_in(element(predictors, place), pa.array(names)).fill_null(-1).to_numpy()
-    threshold = element(thresholds, place)
-    is_split = (column >= 0) & np.asarray(threshold.is_valid())
-    itself = np.arange(len(column))
-    return (
-        np.where(is_split, column, len(names)).astype(np.intp),
-        np.where(is_split, np.asarray(threshold), 1.0),
-        np.where(is_split, itself + np.append(place, 0) + 1, itself),
-        np.asarray(element(leaves, place - splits[tree])),
-        roots,
-        int(splits.max(initial=0)).bit_length(),
+    shapeless = np.asarray(predictors.is_null())[tree]
+
+    def elements(lists: pa.ListArray, flat: pa.Array, index: np.ndarray) -> pa.Array:
+        lengths = list_lengths(lists)
+        absent = shapeless | (index < 0) | (index >= lengths[tree])
+        offsets = (np.cumsum(lengths) - lengths)[tree] + index
+        return flat.take(pa.array(np.append(offsets, 0), mask=np.append(absent, True)))
+
+    predictor = elements(predictors, pc.index_in(predictors.flatten(), pa.array(names)), place)
+    threshold = elements(thresholds, thresholds.flatten(), place)
+    is_split = np.asarray(predictor.is_valid()) & np.asarray(threshold.is_valid())
+    nodes = Nodes(
+        np.asarray(predictor.fill_null(0), np.intp),
+        np.where(is_split, np.asarray(threshold), -np.inf),
+        is_split,
+        np.arange(len(is_split)) + is_split * (np.append(place, 0) + 2),
+        np.asarray(elements(leaves, leaves.flatten(), place - splits[tree])),
     )
-
-
-def _lengths(lists: pa.ListArray) -> np.ndarray:
-    return lists.value_lengths().fill_null(0).to_numpy().astype(np.intp)
+    return nodes, roots, splits
 
 
 def registry_trees(names: Sequence[str], predictors: np.ndarray, cuts: np.ndarray, leaves: np.ndarray) -> pa.Array:

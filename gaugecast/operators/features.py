@@ -4,7 +4,7 @@ Training, forecasting, serving and the streams all take their predictors from ``
 definitions cannot drift apart. Offsets count rows, not days; the quality gate is what rules out holes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from pyspark.sql.types import NumericType, StructType
 
 from gaugecast.functions.dates import in_span
 from gaugecast.functions.labels import all_labels
-from gaugecast.functions.windows import GAUGE_DAYS, IN_DATE_ORDER, WHOLE_RECORD, trailing
+from gaugecast.functions.rolling import RollingStatistics
+from gaugecast.functions.windows import GAUGE_DAYS, IN_DATE_ORDER, WHOLE_RECORD, count_between
 from gaugecast.operators.readings import WEATHER
 from gaugecast.relational import GAUGE, GAUGE_DAY, derive, project, top_rows
 
@@ -31,49 +32,40 @@ LABELS = ("target_flow_next_day", TARGET, "is_high_flow")
 _TEMP_MEAN = "(tmax_c + tmin_c) / 2"
 
 
-def _definitions(memory: int, series: str) -> tuple[dict[str, str], dict[str, str], list[str]]:
-    """The window values needed, the predictors made from them, and the conditions under which none is null."""
-    windowed = {}
+def _definitions(memory: int, rolling: RollingStatistics) -> tuple[dict[str, str], list[str]]:
+    """The predictors, and the few conditions under which none of them is null."""
     predictors = {column: column for column in WEATHER} | {"flow_t": "flow_cfs", PERSISTENCE: "log1p(flow_cfs)"}
-    ready = ["flow_cfs > -1", f"{' + '.join(WEATHER)} IS NOT NULL"]
-
-    def rolling(function: str, name: str, value: str, rows: int) -> str:
-        """An aggregate that is null unless all its rows have a value. Each window value is computed once."""
-        for needed in ("count", function):
-            windowed[f"_{needed}_{name}_{rows}"] = f"{needed}({value}) {trailing(rows, series)}"
-        return f"if(_count_{name}_{rows} = {rows}, _{function}_{name}_{rows}, NULL)"
-
+    ready = ["flow_cfs > -1"]
     for lag in (lag for lag in LAGS if lag <= memory):
-        windowed[f"_lag_{lag}"] = f"lag(flow_cfs, {lag}) OVER ({series})"
-        predictors |= {f"flow_lag_{lag}": f"_lag_{lag}", f"log_flow_lag_{lag}": f"log1p(_lag_{lag})"}
-        ready.append(f"_lag_{lag} > -1")
+        flow = rolling.lag("flow_cfs", lag)
+        predictors |= {f"flow_lag_{lag}": flow, f"log_flow_lag_{lag}": f"log1p({flow})"}
+        ready.append(f"{flow} > -1")
 
     windows = [rows for rows in WINDOWS if rows <= memory]
     for rows in windows:
         predictors |= {
-            f"flow_roll_mean_{rows}d": f"{rolling('sum', 'flow', 'flow_cfs', rows)} / {rows}",
-            f"flow_roll_std_{rows}d": rolling("stddev_samp", "flow", "flow_cfs", rows),
-            f"flow_roll_min_{rows}d": rolling("min", "flow", "flow_cfs", rows),
-            f"flow_roll_max_{rows}d": rolling("max", "flow", "flow_cfs", rows),
-            f"precip_sum_{rows}d": rolling("sum", "precip", "precip_mm", rows),
-            f"precip_mean_{rows}d": f"{rolling('sum', 'precip', 'precip_mm', rows)} / {rows}",
+            f"flow_roll_mean_{rows}d": rolling.mean("flow_cfs", rows),
+            f"flow_roll_std_{rows}d": rolling.deviation("flow_cfs", rows),
+            f"flow_roll_min_{rows}d": rolling.extreme("least", "flow_cfs", rows),
+            f"flow_roll_max_{rows}d": rolling.extreme("greatest", "flow_cfs", rows),
+            f"precip_sum_{rows}d": rolling.total("precip_mm", rows),
+            f"precip_mean_{rows}d": rolling.mean("precip_mm", rows),
         }
-    ready += [f"_count_{name}_{rows} = {rows}" for name in ("flow", "precip") for rows in windows[-1:]]
+    ready.append(rolling.is_unbroken("flow_cfs + precip_mm", max(windows, default=1)))
 
-    predictors |= {"temp_mean_c": _TEMP_MEAN, "temp_range_c": "tmax_c - tmin_c"}
     windows = [rows for rows in TEMPERATURE_WINDOWS if rows <= memory]
-    for rows in windows:
-        predictors[f"temp_mean_roll_{rows}d"] = f"{rolling('sum', 'temp', _TEMP_MEAN, rows)} / {rows}"
-    ready += [f"_count_temp_{rows} = {rows}" for rows in windows[-1:]]
+    predictors |= {"temp_mean_c": _TEMP_MEAN, "temp_range_c": "tmax_c - tmin_c"}
+    predictors |= {f"temp_mean_roll_{rows}d": rolling.mean(_TEMP_MEAN, rows) for rows in windows}
+    ready.append(rolling.is_unbroken(_TEMP_MEAN, max(windows, default=1)))
 
     angle = "2 * pi() * dayofyear(obs_date) / 365.25D"
-    predictors |= {"day_of_year_sin": f"sin({angle})", "day_of_year_cos": f"cos({angle})", "month_no": "month(obs_date)"}
-    return windowed, predictors, ready
+    season = {"day_of_year_sin": f"sin({angle})", "day_of_year_cos": f"cos({angle})", "month_no": "month(obs_date)"}
+    return predictors | season, ready
 
 
 def predictor_names(memory: int = FULL_MEMORY) -> list[str]:
     """The predictors that look back no more than ``memory`` rows."""
-    return list(_definitions(memory, GAUGE_DAYS)[1])
+    return list(_definitions(memory, RollingStatistics(GAUGE_DAYS))[0])
 
 
 PREDICTORS = tuple(predictor_names())
@@ -85,36 +77,42 @@ def predictors_in(schema: StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, NumericType) and field.name not in excluded]
 
 
-def with_predictors(readings: DataFrame, memory: int = FULL_MEMORY, series: str = GAUGE_DAYS) -> DataFrame:
+def with_predictors(
+    readings: DataFrame, memory: int = FULL_MEMORY, series: str = GAUGE_DAYS, only: Collection[str] | None = None
+) -> DataFrame:
     """Add the predictors and the next-day target to every reading, null where they cannot be computed.
 
-    ``ready`` says that no predictor is null and ``complete`` that the target is known as well. Both rest on a few
-    counts and lags, so for a query that needs few predictors Spark prunes the other window aggregates.
+    ``ready`` says that no predictor is null and ``complete`` that the target is known as well. Neither needs the
+    rolling statistics themselves, so asking for ``only`` a few predictors makes the pass much cheaper.
     """
-    windowed, predictors, ready = _definitions(memory, series)
-    given = readings.columns
-    all_ready = f"coalesce({' AND '.join(ready)}, false)"
-    return project(
-        project(readings, "*", **windowed, _next=f"lead(flow_cfs) OVER ({series})"),
-        *given,
-        **{name: sql for name, sql in predictors.items() if name not in given},
-        target_flow_next_day="_next",
-        target_log_flow_next_day="log1p(_next)",
-        ready=all_ready,
-        complete=f"{all_ready} AND coalesce(_next > -1, false)",
-    )
+    rolling = RollingStatistics(series)
+    predictors, ready = _definitions(memory, rolling)
+    given, next_flow = readings.columns, rolling.lag("flow_cfs", -1)
+    columns = {name: sql for name, sql in predictors.items() if name not in given and (only is None or name in only)} | {
+        "target_flow_next_day": next_flow,
+        TARGET: f"log1p({next_flow})",
+        "ready": f"({' AND '.join(ready)}) IS TRUE",
+        "complete": f"({' AND '.join(ready)} AND {next_flow} > -1) IS TRUE",
+    }
+    for step in rolling.steps_for(columns.values()):
+        readings = project(readings, "*", **step)
+    return project(readings, *given, **columns)
 
 
 def with_complete(readings: DataFrame) -> DataFrame:
     """Add only ``complete``: whether the reading has a row in the feature matrix."""
-    return with_predictors(readings).selectExpr(*readings.columns, "complete")
+    return with_predictors(readings, only=()).selectExpr(*readings.columns, "complete")
+
+
+def feature_rows(readings: DataFrame, *predictors: str) -> DataFrame:
+    """The readings that have a row in the feature matrix, with the target and only the named predictors."""
+    return with_predictors(readings, only=predictors).where("complete").drop("ready", "complete")
 
 
 def predictors_where(readings: DataFrame, wanted: str) -> DataFrame:
     """``with_predictors`` for the readings that meet a condition, at the cost of only those and their neighbours."""
-    neighbours = f"OVER ({GAUGE_DAYS} ROWS BETWEEN 1 PRECEDING AND {FULL_MEMORY} FOLLOWING)"
-    marked = derive(readings, _wanted=f"coalesce({wanted}, false)")
-    needed = derive(marked, _needed=f"max(_wanted) {neighbours}").where("_needed")
+    marked = derive(readings, _wanted=f"({wanted}) IS TRUE")
+    needed = derive(marked, _needed=f"{count_between('_wanted', 1, FULL_MEMORY)} > 0").where("_needed")
     return with_predictors(needed).where("_wanted").drop("_wanted", "_needed")
 
 

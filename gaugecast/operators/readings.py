@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gaugecast.functions.dates import utc_date
 from gaugecast.functions.labels import first_label
 from gaugecast.functions.numbers import finite, nan_to_null
-from gaugecast.relational import GAUGE_DAY, aggregate, derive, project, require_columns
+from gaugecast.relational import GAUGE_DAY, aggregate, derive, newest_per_key, project, require_columns
 
 WEATHER = ("precip_mm", "tmax_c", "tmin_c")
 MEASURES = ("flow_cfs", *WEATHER)
@@ -19,38 +19,36 @@ IS_ESTIMATED = "coalesce(contains(qualifier, 'ESTIMATED') OR contains(qualifier,
 IS_PROVISIONAL = "approval_status <=> 'Provisional'"
 
 
-def current_measures(clean: Callable[[str], str]) -> dict[str, str]:
-    """Aggregates that pick the cleaned measures of a day's newest delivery."""
-    return {column: f"max_by({clean(column)}, reading_id)" for column in MEASURES}
+def with_finite_measures(readings: DataFrame) -> DataFrame:
+    """Turn non-finite measures into nulls, as features and statistics need them."""
+    return derive(readings, **{column: finite(column) for column in MEASURES})
 
 
-def current_readings(loads: DataFrame, *columns: str, **derived: str) -> DataFrame:
-    """Each day's newest delivery: its measures, non-finite ones as nulls, and any further columns asked for.
+def newest_deliveries(loads: DataFrame) -> DataFrame:
+    """Each day's newest delivery as it was sent, but with null for NaN.
 
-    The shuffle is by gauge and date and follows a partial aggregation, so a gauge that is reloaded over and over
+    The shuffle is by gauge and date and carries only each task's winners, so a gauge that is reloaded over and over
     is spread evenly and shrinks to its calendar before anything is grouped by gauge alone.
     """
+    return derive(newest_per_key(loads, GAUGE_DAY, "reading_id"), **{column: nan_to_null(column) for column in MEASURES})
+
+
+def current_readings(loads: DataFrame, *columns: str) -> DataFrame:
+    """The finite measures of each day's newest delivery, and any further columns of it."""
     require_columns(loads, [*REQUIRED_COLUMNS, *columns])
-    further = {column: column for column in columns} | derived
-    picked = {name: f"max_by({sql}, reading_id)" for name, sql in further.items()}
-    return aggregate(loads, GAUGE_DAY, **current_measures(finite), **picked)
+    measures = {column: finite(column) for column in MEASURES}
+    return project(newest_per_key(loads, GAUGE_DAY, "reading_id"), *GAUGE_DAY, *columns, **measures)
 
 
-def with_finite_measures(readings: DataFrame) -> DataFrame:
-    """Turn non-finite measures into nulls, as features and statistics need them."""
-    return derive(readings, **{column: finite(column) for column in MEASURES})
+def current_measures(clean: Callable[[str], str]) -> dict[str, str]:
+    """The same choice as aggregates, for passes that also summarise a day's other deliveries."""
+    return {column: f"max_by({clean(column)}, reading_id)" for column in MEASURES}
 
 
 def compacted_readings(loads: DataFrame) -> DataFrame:
-    """Each day's newest delivery as it was sent, but for NaN, with the number of deliveries that it replaces."""
-    values = current_measures(nan_to_null) | {column: f"max_by({column}, reading_id)" for column in PROVENANCE}
-    return aggregate(
-        loads,
-        GAUGE_DAY,
-        reading_id="max(reading_id)",
-        **{column: values[column] for column in READING_VALUES},
-        deliveries="count(DISTINCT reading_id)",
-    )
+    """Each day's newest delivery, with the number of distinct deliveries that it stands for."""
+    deliveries = aggregate(loads, GAUGE_DAY, deliveries="count(DISTINCT reading_id)")
+    return newest_deliveries(loads).selectExpr(*GAUGE_DAY, "reading_id", *READING_VALUES).join(deliveries, GAUGE_DAY)
 
 
 def fetched_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -72,24 +70,23 @@ def fetched_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
 
 def revised_flows(loads: DataFrame) -> DataFrame:
     """The days whose current flow differs from the one first published."""
-    days = aggregate(
+    delivery = project(
         loads,
-        GAUGE_DAY,
-        first_flow_cfs=f"min_by({finite('flow_cfs')}, reading_id)",
-        current_flow_cfs=f"max_by({finite('flow_cfs')}, reading_id)",
-        first_status="min_by(approval_status, reading_id)",
-        current_status="max_by(approval_status, reading_id)",
-        marked_revised="max_by(coalesce(contains(qualifier, 'REVISED'), false), reading_id)",
-        first_load="min_by(loaded_at, reading_id)",
-        current_load="max_by(loaded_at, reading_id)",
+        *GAUGE_DAY,
+        "reading_id",
+        delivery=f"""named_struct(
+            'flow', {finite("flow_cfs")}, 'status', approval_status, 'load_date', {utc_date("loaded_at")},
+            'marked', contains(qualifier, 'REVISED') IS TRUE)""",
     )
-    return days.where("first_flow_cfs IS DISTINCT FROM current_flow_cfs").selectExpr(
+    days = aggregate(delivery, GAUGE_DAY, first="min_by(delivery, reading_id)", current="max_by(delivery, reading_id)")
+    return project(
+        days.where("first.flow IS DISTINCT FROM current.flow"),
         *GAUGE_DAY,
-        "first_flow_cfs",
-        "current_flow_cfs",
-        "current_flow_cfs - first_flow_cfs AS change_cfs",
-        "first_status",
-        "current_status",
-        "marked_revised",
-        f"datediff({utc_date('current_load')}, {utc_date('first_load')}) AS days_later",
+        first_flow_cfs="first.flow",
+        current_flow_cfs="current.flow",
+        change_cfs="current.flow - first.flow",
+        first_status="first.status",
+        current_status="current.status",
+        marked_revised="current.marked",
+        days_later="datediff(current.load_date, first.load_date)",
     )

@@ -1,74 +1,94 @@
 """Applying each gauge's registered models to its feature rows.
 
-Models are never broadcast, since the registry grows with the network, and never joined to rows, which would copy
-the trees once per day. Rows and models meet in a cogroup, where each model is decoded once.
+The registry grows with the network, and joining a model to every row would copy its trees once per day. So a model
+is joined to the first of its rows only, and each task streams through its sorted rows, decoding every model once.
+Rows that come from the feature windows are already partitioned that way and are not shuffled again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from gaugecast.functions.labels import first_label
 from gaugecast.functions.numbers import finite
 from gaugecast.functions.skill import ERROR, SE_MODEL, SE_PERSISTENCE, STRICT_METRICS
-from gaugecast.kernels.columns import matrix
-from gaugecast.kernels.forest import model_output
+from gaugecast.kernels.columns import list_lengths
+from gaugecast.kernels.forest import decode_models
 from gaugecast.operators.features import PERSISTENCE, PREDICTORS, TARGET, missing_predictors, newest_predictors
 from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project
 
 MODEL_IDENTITY = ("run_id", "model_version")
-MODEL_PARTS = ("base_score", "base_predictor", "trees")
+MODEL_COLUMNS = (*MODEL_IDENTITY, "base_score", "base_predictor", "trees")
 SCORE_ERRORS = {"error": ERROR, "se_model": SE_MODEL, "se_persistence": SE_PERSISTENCE}
 FORECAST_CFS = finite("expm1(prediction)")
 VERSIONS_PER_GROUP = 16
 
 
-def apply_models(rows: DataFrame, models: DataFrame, keep: Sequence[str], by: Sequence[str] = GAUGE) -> DataFrame:
-    """Score every row with every model that shares its ``by`` columns.
+def apply_models(
+    rows: DataFrame, models: DataFrame, keep: Sequence[str], by: Sequence[str] = GAUGE, several: bool = False
+) -> DataFrame:
+    """Score every row with the model that shares its ``by`` columns, or with each of ``several`` such models.
 
     Returns the ``keep`` columns, the model's ``run_id`` and ``model_version``, and ``prediction`` in log flow,
-    null unless finite. A row without a model comes back once, with nulls. The caller bounds the groups.
+    null unless finite. A row without a model comes back once, with nulls.
     """
     keep, names = list(keep), [name for name in PREDICTORS if name in rows.columns]
+    model, model_keys = f"struct({', '.join(MODEL_COLUMNS)})", [f"{column} AS model_{column}" for column in by]
+    if several:
+        models = aggregate(models, model_keys, models=f"collect_list({model})")
+    else:
+        models = project(models, *model_keys, models=f"array({model})")
+    packed = project(rows, *dict.fromkeys([*by, "obs_date", *keep]), inputs=f"array({', '.join(names)})")
+    packed = derive(packed, place=f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY obs_date)")
+    on_first_row = F.expr(" AND ".join([*(f"{column} = model_{column}" for column in by), "place = 1"]))
+    # Trees compress so well that Spark would take a large registry for small enough to broadcast.
+    joined = packed.join(models.hint("merge"), on_first_row, "left")
+    ordered = joined.repartition(*by).sortWithinPartitions(*by, "place").selectExpr(*keep, "place", "inputs", "models")
+
     schema = StructType([rows.schema[column] for column in keep]).toNullable()
     schema = schema.add("run_id", StringType()).add("model_version", LongType()).add("prediction", DoubleType())
-    arrow_schema = to_arrow_schema(schema)
-
-    def score(group: pa.Table, group_models: pa.Table) -> pa.Table:
-        kept, size = group.select(keep).columns, len(group)
-        if not size or not len(group_models):
-            return pa.Table.from_arrays([*kept, *[pa.nulls(size)] * 3], schema=arrow_schema)
-        values, scored = matrix(group, names), []
-        for at in range(len(group_models)):
-            output = model_output(group_models.slice(at, 1), names, values)
-            identity = [pa.repeat(group_models[column][at], size) for column in MODEL_IDENTITY]
-            prediction = pa.array(output, mask=~np.isfinite(output))
-            scored.append(pa.Table.from_arrays([*kept, *identity, prediction], schema=arrow_schema))
-        return pa.concat_tables(scored)
-
-    inputs = rows.selectExpr(*dict.fromkeys([*by, *keep, *names]))
-    # Fresh names for the models' keys keep the two sides apart even when one is derived from the other.
-    model_keys = {f"model_{column}": column for column in by}
-    models = project(models, *MODEL_IDENTITY, *MODEL_PARTS, **model_keys)
-    return inputs.groupBy(*by).cogroup(models.groupBy(*model_keys)).applyInArrow(score, schema)
-
-
-def score_features(features: DataFrame, models: DataFrame, by: Sequence[str] = GAUGE) -> DataFrame:
-    """Forecast, actual, baseline and errors for every feature row and every model of its gauge."""
+    return ordered.mapInArrow(lambda batches: _score_batches(batches, names, keep), schema)
+
+
+def _score_batches(batches: Iterator[pa.RecordBatch], names: list[str], keep: list[str]) -> Iterator[pa.RecordBatch]:
+    serving = []
+    for batch in filter(len, batches):
+        values = np.asarray(batch["inputs"].flatten(), float).reshape(len(batch), -1)
+        models, n_models, place = batch["models"].flatten(), list_lengths(batch["models"]), batch["place"].to_numpy()
+        decoded = zip(*(models.field(name).to_pylist() for name in MODEL_IDENTITY), decode_models(models, names))
+        pieces = []
+        for start, end in pairwise(sorted({0, *np.flatnonzero(place == 1), len(batch)})):
+            if place[start] == 1:
+                serving = list(islice(decoded, n_models[start]))
+            for run_id, version, forest in serving or [(None, None, None)]:
+                output = forest.output(values[start:end]) if forest else np.full(end - start, np.nan)
+                pieces.append((np.arange(start, end), run_id, version, output))
+        positions, run_ids, versions, outputs = zip(*pieces)
+        piece_of_row, output = np.arange(len(pieces)).repeat(list(map(len, positions))), np.concatenate(outputs)
+        scored = batch.select(keep).take(np.concatenate(positions))
+        scored = scored.append_column("run_id", pa.array(run_ids, pa.string()).take(piece_of_row))
+        scored = scored.append_column("model_version", pa.array(versions, pa.int64()).take(piece_of_row))
+        yield scored.append_column("prediction", pa.array(output, mask=~np.isfinite(output)))
+
+
+def score_features(features: DataFrame, models: DataFrame, by: Sequence[str] = GAUGE, several: bool = False) -> DataFrame:
+    """Forecast, actual, baseline and errors for every feature row that has a model."""
     rows = derive(features, actual=TARGET, persistence=PERSISTENCE)
-    scored = apply_models(rows, models, [*GAUGE_DAY, "actual", "persistence"], by).where("run_id IS NOT NULL")
+    scored = apply_models(rows, models, [*GAUGE_DAY, "actual", "persistence"], by, several).where("run_id IS NOT NULL")
     return project(scored, *GAUGE_DAY, *MODEL_IDENTITY, "prediction", "actual", "persistence", **SCORE_ERRORS)
 
 
 def holdout_metrics(holdout: DataFrame, versions: DataFrame) -> DataFrame:
     """The metrics of every version on its gauge's hold-out. A gauge's versions are spread over tasks in blocks."""
+    group = ["gauge_id", "block"]
     versions = derive(versions, block=f"model_version div {VERSIONS_PER_GROUP}")
-    blocks = versions.select("gauge_id", "block").distinct()
-    return version_metrics(score_features(holdout.join(blocks, GAUGE), versions, ["gauge_id", "block"]))
+    rows = holdout.join(versions.select(*group).distinct(), GAUGE)
+    return version_metrics(score_features(rows, versions, group, several=True))
 
 
 def version_metrics(scored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from gaugecast.functions.labels import rows_of
 from gaugecast.functions.numbers import clip, double, finite
 from gaugecast.functions.skill import METRICS, STRICT_METRICS, USABLE, rolling_pi
 from gaugecast.functions.windows import IN_DATE_ORDER, SO_FAR
-from gaugecast.operators.readings import IS_ESTIMATED, IS_PROVISIONAL, current_readings
+from gaugecast.operators.readings import IS_ESTIMATED, IS_PROVISIONAL, newest_deliveries
 from gaugecast.operators.scoring import SCORE_ERRORS
 from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, newest_per_key, project, top_rows
 
@@ -60,7 +60,7 @@ def monthly_skill(scores: DataFrame) -> DataFrame:
 
 def provenance_skill(scores: DataFrame, loads: DataFrame) -> DataFrame:
     """Skill on estimated or ice-affected, provisional and ordinary days."""
-    readings = current_readings(loads, estimated=IS_ESTIMATED, provisional=IS_PROVISIONAL)
+    readings = project(newest_deliveries(loads), *GAUGE_DAY, estimated=IS_ESTIMATED, provisional=IS_PROVISIONAL)
     return aggregate(
         scores.where(USABLE).join(readings, GAUGE_DAY),
         ["gauge_id", "estimated", "provisional"],

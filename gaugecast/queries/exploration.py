@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.operators import exploration
-from gaugecast.operators.features import feature_matrix
+from gaugecast.operators.features import PERSISTENCE, feature_rows
 from gaugecast.queries.inputs import readings
 from gaugecast.sources.inputs import read_input
 
@@ -37,12 +37,12 @@ def flow_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow, rain and temperature predictors ranked by their correlation with each gauge's next-day log flow."""
-    return exploration.correlation_ranking(feature_matrix(readings(spark, data_dir)))
+    return exploration.correlation_ranking(feature_rows(readings(spark, data_dir), *exploration.FLOW_DRIVERS))
 
 
 def persistence_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's against tomorrow's log flow on a grid, which shows how closely a gauge follows the diagonal."""
-    return exploration.today_against_tomorrow(feature_matrix(readings(spark, data_dir)))
+    return exploration.today_against_tomorrow(feature_rows(readings(spark, data_dir), PERSISTENCE))
 
 
 def rain_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,15 +44,8 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
 
 
 def newest_per_key(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """For each key, the row that is highest in ``order``. Rows that tie must be copies of each other.
-
-    Both forms drop superseded rows before the shuffle. ``max_by`` column by column lets Spark prune the columns
-    that nobody reads and, if the rest are numbers, aggregate without sorting.
-    """
-    if len(order) > 1:
-        return top_rows(frame, keys, ", ".join(f"{term} DESC" for term in order), 1)
-    others = [column for column in frame.columns if column not in keys]
-    return aggregate(frame, keys, **{column: f"max_by({column}, {order[0]})" for column in others})
+    """For each key, the whole row that is highest in ``order``. Superseded rows are dropped before the shuffle."""
+    return top_rows(frame, keys, ", ".join(f"{term} DESC" for term in order), 1)
 
 
 def top_rows(frame: DataFrame, keys: Sequence[str], order: str, count: int, rank: str | None = None) -> DataFrame:
