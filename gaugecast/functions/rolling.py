@@ -1,25 +1,25 @@
 """Rolling statistics without sliding frames.
 
 Spark aggregates a sliding frame anew for every row, which makes wide frames the dearest part of a feature build.
-Here a window is merged from lags instead: a week from single rows, and a longer window from whole weeks plus the
-rows left over. Unlike differences of running sums this loses no precision after a wild value, and a missing value
-makes exactly the windows that hold it null.
+Here a window is merged from lags instead: a short block from single rows, and a longer window from whole blocks
+plus the rows left over. Unlike differences of running sums this loses no precision after a wild value, and a
+missing value makes exactly the windows that hold it null.
 """
 
 import re
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from gaugecast.functions.windows import count_between
 
-_BLOCK_ROWS = 7
 _STEP_COLUMN = re.compile(r"\b_rolling_\d+\b")
 
 
 class RollingStatistics:
     """Expressions over the trailing rows of a series. They refer to helper columns, which ``steps_for`` defines."""
 
-    def __init__(self, series: str):
-        self._series = series
+    def __init__(self, series: str, block: int):
+        self._series, self._block = series, block
         self._names: dict[str, str] = {}
 
     def lag(self, value: str, rows: int) -> str:
@@ -28,7 +28,7 @@ class RollingStatistics:
 
     def total(self, value: str, rows: int) -> str:
         """The sum."""
-        return self._column(" + ".join(self._parts(rows, value, lambda: self.total(value, _BLOCK_ROWS))))
+        return self._column(" + ".join(self._parts(rows, value, lambda: self.total(value, self._block))))
 
     def mean(self, value: str, rows: int) -> str:
         """The mean."""
@@ -36,7 +36,7 @@ class RollingStatistics:
 
     def extreme(self, function: str, value: str, rows: int) -> str:
         """The ``least`` or ``greatest`` value."""
-        parts = self._parts(rows, value, lambda: self.extreme(function, value, _BLOCK_ROWS))
+        parts = self._parts(rows, value, lambda: self.extreme(function, value, self._block))
         return self._column(f"if({self.total(value, rows)} IS NULL, NULL, {function}({', '.join(parts)}))")
 
     def deviation(self, value: str, rows: int) -> str:
@@ -53,6 +53,7 @@ class RollingStatistics:
         definitions = {name: sql for sql, name in self._names.items()}
         steps: list[dict[str, str]] = []
 
+        @cache
         def place(name: str) -> int:
             step = 1 + max(map(place, _STEP_COLUMN.findall(definitions[name])), default=-1)
             steps.extend({} for _ in range(len(steps), step + 1))
@@ -65,16 +66,16 @@ class RollingStatistics:
 
     def _squares(self, value: str, rows: int) -> str:
         """Squared distances from the mean: those within the blocks, plus those of each part's own mean."""
-        means = self._parts(rows, value, lambda: self.mean(value, _BLOCK_ROWS))
-        within = self._parts(rows, None, lambda: self._squares(value, _BLOCK_ROWS))
-        sizes = [_BLOCK_ROWS] * len(within) + [1] * len(means)
+        means = self._parts(rows, value, lambda: self.mean(value, self._block))
+        within = self._parts(rows, None, lambda: self._squares(value, self._block))
+        sizes = [self._block] * len(within) + [1] * len(means)
         between = [f"{size} * pow({mean} - {self.mean(value, rows)}, 2)" for size, mean in zip(sizes, means)]
         return self._column(" + ".join(within + between))
 
     def _parts(self, rows: int, of_row: str | None, of_block: Callable[[], str]) -> list[str]:
         """A figure for each block of the window, then one for each row left over."""
-        in_blocks = rows - rows % _BLOCK_ROWS if rows > _BLOCK_ROWS else 0
-        blocks = [self.lag(of_block(), start) for start in range(0, in_blocks, _BLOCK_ROWS)]
+        in_blocks = rows - rows % self._block if rows > self._block else 0
+        blocks = [self.lag(of_block(), start) for start in range(0, in_blocks, self._block)]
         return blocks + [self.lag(of_row, start) for start in range(in_blocks, rows) if of_row]
 
     def _column(self, sql: str) -> str:

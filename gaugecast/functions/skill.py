@@ -5,8 +5,6 @@ river. The persistence index (PI) compares it with "tomorrow equals today": belo
 doing nothing.
 """
 
-from gaugecast.functions.windows import trailing
-
 ERROR = "(prediction - actual)"
 SE_MODEL = f"({ERROR} * {ERROR})"
 SE_PERSISTENCE = "((actual - persistence) * (actual - persistence))"
@@ -22,10 +20,3 @@ LOWER_IS_BETTER = ("rmse", "mae")
 
 # A model is not judged on the days it managed: one missing prediction voids every metric.
 STRICT_METRICS = {name: f"if(count(prediction) = count(*), {metric}, NULL)" for name, metric in METRICS.items()}
-
-
-def rolling_pi(rows: int) -> str:
-    """PI over a gauge's trailing rows, as a ratio of sums; null unless the window is full and every row usable."""
-    window = trailing(rows)
-    full = f"count({SE_MODEL} + {SE_PERSISTENCE}) {window} = {rows}"
-    return f"if({full}, 1 - try_divide(sum({SE_MODEL}) {window}, sum({SE_PERSISTENCE}) {window}), NULL)"

@@ -11,16 +11,12 @@ SO_FAR = f"OVER ({GAUGE_DAYS} ROWS UNBOUNDED PRECEDING)"
 WHOLE_RECORD = f"OVER ({GAUGE_DAYS} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
-def trailing(rows: int, series: str = GAUGE_DAYS) -> str:
-    """The given number of rows, ending with the current one."""
-    return f"OVER ({series} ROWS {rows - 1} PRECEDING)"
-
-
 def count_between(condition: str, preceding: int, following: int = 0, series: str = GAUGE_DAYS) -> str:
     """How many rows around the current one meet a condition.
 
     Spark aggregates a sliding frame anew for every row, but extends a running one. The difference of two running
     counts therefore costs the same however wide the frame is.
     """
+    last, before_first = f"{following} FOLLOWING" if following else "CURRENT ROW", f"{preceding + 1} PRECEDING"
     running = f"count_if({condition}) OVER ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return f"({running} {f'{following} FOLLOWING' if following else 'CURRENT ROW'}) - {running} {preceding + 1} PRECEDING))"
+    return f"({running} {last}) - {running} {before_first}))"

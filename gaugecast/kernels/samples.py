@@ -4,12 +4,22 @@ A record's values are replaced by their ranks among its distinct ``levels``. A s
 of small integers, which sorts quickly, with ``len(levels)`` wherever it has no value.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 PSI_BINS = 10
 LEAST_SHARE = 1e-6
 
 
+class Stability(NamedTuple):
+    """The sizes of both sides and their PSI, which is NaN where a side is too small."""
+
+    n_current: np.ndarray
+    n_reference: np.ndarray
+    psi: np.ndarray
+
+
 def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values other than NaN, and each value's rank among them."""
     levels = np.unique(values[~np.isnan(values)])
@@ -22,34 +32,43 @@ def round9(values: np.ndarray) -> np.ndarray:
 
 
 def interpolate(levels: np.ndarray, ordered: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The values at fractional positions of sorted samples."""
+    """The values at fractional positions of sorted samples; NaN where a sample has no value."""
+    levels = np.append(levels, np.nan)
     lower = levels[np.take_along_axis(ordered, np.floor(positions).astype(int), axis=1)]
     upper = levels[np.take_along_axis(ordered, np.ceil(positions).astype(int), axis=1)]
     return lower + (upper - lower) * (positions % 1)
 
 
-def count_below(samples: np.ndarray, ranks: np.ndarray | int) -> np.ndarray:
-    """How many values of each sample lie below its rank."""
-    return np.bitwise_count(np.packbits(samples < np.reshape(np.int32(ranks), (-1, 1)), axis=1)).sum(axis=1, dtype=int)
+def sample_sizes(ordered: np.ndarray, absent: int) -> np.ndarray:
+    """The number of values in each sorted sample, as a column."""
+    return np.where(ordered[:, -1] == absent, (ordered == absent).argmax(axis=1), ordered.shape[1])[:, None]
+
+
+def counts_below(ordered: np.ndarray, ranks: np.ndarray | int) -> np.ndarray:
+    """How many values of each sorted sample lie below each of its ranks.
+
+    Lifting every line above the one before makes the whole matrix one sorted sequence, which is searched once.
+    """
+    line = np.arange(len(ordered))[:, None]
+    return np.searchsorted((ordered + (line << 32)).ravel(), ranks + (line << 32)) - line * ordered.shape[1]
 
 
-def stability_index(levels: np.ndarray, reference: np.ndarray, current: np.ndarray, min_values: int) -> np.ndarray:
-    """The PSI of each current sample over the deciles of its reference sample; NaN if either is too small."""
+def stability_index(levels: np.ndarray, reference: np.ndarray, current: np.ndarray, min_reference: int = 1) -> Stability:
+    """The PSI of each sorted current sample over the deciles of its sorted reference sample."""
     absent = len(levels)
-    psi = np.full(len(reference), np.nan)
-    n_reference, n_current = count_below(reference, absent), count_below(current, absent)
-    enough = np.minimum(n_reference, n_current) >= max(min_values, 1)
-    reference, current, n_reference, n_current = reference[enough], current[enough], n_reference[enough], n_current[enough]
-    reference.sort()
-    edges = round9(interpolate(levels, reference, np.arange(PSI_BINS + 1) * (n_reference[:, None] - 1) / PSI_BINS)).T
+    n_current, n_reference = sample_sizes(current, absent), sample_sizes(reference, absent)
+    last = np.maximum(n_reference - 1, 0)
+    edges = round9(interpolate(levels, reference, np.arange(PSI_BINS + 1) * last / PSI_BINS))
     # An edge equal to the lowest or highest cuts nothing. Like a repeated edge, it leaves a bin that adds zero.
-    cuts = np.select([edges == edges[0], edges == edges[-1]], [0, absent], np.searchsorted(round9(levels), edges))[1:-1]
-    expected, seen = (
-        np.maximum(np.diff([*(count_below(side, cut) for cut in cuts), size], axis=0, prepend=0) / size, LEAST_SHARE)
-        for side, size in ((reference, n_reference), (current, n_current))
+    inner = edges[:, 1:-1]
+    cuts = np.where(inner == edges[:, -1:], absent, np.searchsorted(round9(levels), inner)) * (inner > edges[:, :1])
+    seen, expected = (
+        np.maximum(np.diff(counts_below(side, cuts), prepend=0, append=size) / np.maximum(size, 1), LEAST_SHARE)
+        for side, size in ((current, n_current), (reference, n_reference))
     )
-    psi[enough] = ((seen - expected) * np.log(seen / expected)).sum(axis=0)
-    return psi
+    psi = ((seen - expected) * np.log(seen / expected)).sum(axis=1)
+    measurable = (n_current > 0) & (n_reference >= max(min_reference, 1))
+    return Stability(n_current[:, 0], n_reference[:, 0], np.where(measurable[:, 0], psi, np.nan))
 
 
 def draw_positions(random: np.random.Generator, population: int, size: int, count: int) -> np.ndarray:

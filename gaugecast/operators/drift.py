@@ -3,31 +3,24 @@
 Drift is evidence, not a reason to retrain: a wet spring drifts the inputs while the model stays sound.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.config import DEFAULTS, MonitorLimits
-from gaugecast.functions.dates import date_literal
+from gaugecast.functions.dates import in_span
 from gaugecast.functions.labels import first_label, rows_of, text_literal
 from gaugecast.functions.numbers import double, round9, sorted_quantile
 from gaugecast.functions.skill import ERROR, METRICS
 from gaugecast.kernels.columns import matrix, nullable
 from gaugecast.kernels.samples import LEAST_SHARE, PSI_BINS, draw_positions, ranked, stability_index
 from gaugecast.kernels.seasons import seasonal_psi
-from gaugecast.operators.seasons import (
-    IN_WINDOW,
-    Window,
-    in_season,
-    newest_sides,
-    seasonal_sides,
-    with_newest_window,
-    with_windows,
-)
+from gaugecast.operators.seasons import IN_WINDOW, in_season, newest_sides, with_newest_window
 from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project, spread
 
 # Faults that pass every range check: for each, the columns it hits and what it makes of a value.
@@ -121,11 +114,6 @@ def _with_share(wide: DataFrame, limits: MonitorLimits) -> DataFrame:
     return derive(shared, dataset_drift=f"drift_share >= {double(limits.drift_alarm_share)}")
 
 
-def _one_row_each(psi: DataFrame, keys: Sequence[str], limits: MonitorLimits) -> DataFrame:
-    columns = {f"psi_{column}": f"max(psi) FILTER (WHERE column_name = '{column}')" for column in limits.psi_limits}
-    return _with_share(aggregate(psi, keys, **columns), limits)
-
-
 def input_drift(sides: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
     """Per gauge and watched column of ``newest_sides``: the newest window against its seasonal reference."""
     psi = _watched_psi(sides, ["gauge_id", "as_of"], limits)
@@ -158,27 +146,63 @@ def error_shift(scores: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) ->
     return derive(errors, large_sides=large_sides).where("large_sides = 2").drop("large_sides")
 
 
+def _window_psi(
+    readings: DataFrame,
+    columns: Sequence[str],
+    ends_of: Callable[[pa.Table], ArrayLike],
+    widths: Sequence[int],
+    limits: MonitorLimits,
+) -> DataFrame:
+    """Each column's side sizes and PSI for many windows per gauge, every window against its own seasonal reference.
+
+    References overlap heavily, so they are cut from the record in place rather than copied out as rows. ``ends_of``
+    gives the end dates for a gauge's record. The PSI is null if the reference is too small or the window empty.
+    """
+    figures = {"n_current": "BIGINT", "n_reference": "BIGINT", "psi": "DOUBLE"}
+
+    def measure(record: pa.Table) -> pa.Table:
+        record = record.sort_by("obs_date")
+        days, ends, tables = record["obs_date"].to_numpy(), np.asarray(ends_of(record), "datetime64[D]"), []
+        for width in widths:
+            keys = {"gauge_id": record["gauge_id"][0], "width_days": pa.scalar(width, pa.int32())}
+            table = {name: pa.repeat(key, len(ends)) for name, key in keys.items()} | {"window_end": ends}
+            for column, values in zip(columns, matrix(record, columns)):
+                measured = seasonal_psi(days, values, ends, width, limits)
+                table |= {f"{figure}_{column}": nullable(result) for figure, result in zip(figures, measured)}
+            tables.append(pa.table(table))
+        return pa.concat_tables(tables)
+
+    results = ", ".join(f"{figure}_{column} {kind}" for column in columns for figure, kind in figures.items())
+    schema = f"gauge_id BIGINT, width_days INT, window_end DATE, {results}"
+    return spread(readings, GAUGE).groupBy("gauge_id").applyInArrow(measure, schema)
+
+
+def _measurable_drift(days: DataFrame, ends_of: Callable[[pa.Table], ArrayLike], limits: MonitorLimits) -> DataFrame:
+    columns = list(limits.psi_limits)
+    psi = _window_psi(days, columns, ends_of, [limits.drift_window_days], limits)
+    measurable = (f"n_current_{column} >= {limits.min_values} AND psi_{column} IS NOT NULL" for column in columns)
+    psi = psi.where(" AND ".join(measurable)).select("gauge_id", "window_end", *(f"psi_{column}" for column in columns))
+    return _with_share(psi, limits)
+
+
 def flow_drift_by_width(
     readings: DataFrame, end: date, widths: Sequence[int] = WINDOW_WIDTHS, limits: MonitorLimits = DEFAULTS.monitor
 ) -> DataFrame:
     """The PSI of flow over windows of several widths that all end on one date."""
-    windows = {f"{days}": Window(date_literal(end), days) for days in widths}
-    sides = seasonal_sides(with_windows(readings.where(f"obs_date <= {date_literal(end)}"), "width_days", windows), limits)
-    values = side_values(sides, ["gauge_id", "width_days"], ["flow_cfs"])
+    flows = readings.where(in_span("obs_date", None, end)).select(*GAUGE_DAY, "flow_cfs")
     return project(
-        with_psi(values.where(f"size(current) > 0 AND size(reference) >= {limits.min_values}"), 1, 1),
-        *("gauge_id", "width_days", "n_current", "n_reference", "psi"),
-        drifted=f"psi >= {double(limits.psi_limits['flow_cfs'])}",
+        _window_psi(flows, ["flow_cfs"], lambda _: [end], widths, limits).where("psi_flow_cfs IS NOT NULL"),
+        "gauge_id",
+        "width_days",
+        **{figure: f"{figure}_flow_cfs" for figure in ("n_current", "n_reference", "psi")},
+        drifted=f"psi_flow_cfs >= {double(limits.psi_limits['flow_cfs'])}",
     )
 
 
 def drift_at(readings: DataFrame, ends: Sequence[date], limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
     """The drift test for the windows that end on the given dates, wherever every column can be measured."""
-    windows = {date_literal(end): Window(date_literal(end), limits.drift_window_days) for end in ends}
-    rows = readings.where(f"obs_date <= {date_literal(max(ends))}")
-    keys = ["gauge_id", "window_end"]
-    psi = _watched_psi(seasonal_sides(with_windows(rows, "window_end", windows), limits), keys, limits)
-    return _one_row_each(psi, keys, limits).where("drift_share IS NOT NULL")
+    days = readings.where(in_span("obs_date", None, max(ends))).select(*GAUGE_DAY, *limits.psi_limits)
+    return _measurable_drift(days, lambda _: ends, limits)
 
 
 def limit_calibration(sweep: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
@@ -203,21 +227,9 @@ def limit_calibration(sweep: DataFrame, limits: MonitorLimits = DEFAULTS.monitor
 
 def daily_drift(readings: DataFrame, judged: str = "true", limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
     """The drift test as of every day that meets the condition ``judged`` and on which it can be measured."""
-    columns = list(limits.psi_limits)
-
-    def measure(record: pa.Table) -> pa.Table:
-        record = record.sort_by("obs_date")
-        days, rows = record["obs_date"].to_numpy(), np.flatnonzero(record["judged"])
-        psi = {
-            f"psi_{column}": nullable(seasonal_psi(days, values, rows, limits))
-            for column, values in zip(columns, matrix(record, columns))
-        }
-        return pa.table({"gauge_id": record["gauge_id"].take(rows), "as_of": record["obs_date"].take(rows), **psi})
-
-    schema = f"gauge_id BIGINT, as_of DATE, {', '.join(f'psi_{column} DOUBLE' for column in columns)}"
-    records = spread(project(readings, *GAUGE_DAY, *columns, judged=f"({judged}) IS TRUE"), GAUGE)
-    measured = records.groupBy("gauge_id").applyInArrow(measure, schema)
-    return _with_share(measured, limits).where("drift_share IS NOT NULL")
+    days = project(readings, *GAUGE_DAY, *limits.psi_limits, judged=f"({judged}) IS TRUE")
+    measured = _measurable_drift(days, lambda record: record["obs_date"].filter(record["judged"]), limits)
+    return measured.withColumnRenamed("window_end", "as_of")
 
 
 def drift_under_faults(
@@ -244,7 +256,7 @@ def drift_by_baseline(readings: DataFrame, limits: MonitorLimits = DEFAULTS.moni
     """Each gauge's newest window against the same season, against the months just before, and against all history."""
     baselines = {
         "seasonal": in_season(limits),
-        "calendar": f"datediff(window_first, obs_date) < {CALENDAR_BASELINE_DAYS}",
+        "calendar": f"datediff(window_start, obs_date) < {CALENDAR_BASELINE_DAYS}",
         "unlimited": "true",
     }
     by_baseline = (
@@ -253,7 +265,9 @@ def drift_by_baseline(readings: DataFrame, limits: MonitorLimits = DEFAULTS.moni
     )
     sides = with_newest_window(readings, limits.drift_window_days).selectExpr("*", rows_of(*by_baseline))
     psi = _watched_psi(sides.where("side IS NOT NULL"), ["gauge_id", "baseline"], limits)
-    return _one_row_each(psi, ["gauge_id", "baseline", "reference_rows AS n_reference"], limits).drop("dataset_drift")
+    columns = {f"psi_{column}": f"max(psi) FILTER (WHERE column_name = '{column}')" for column in limits.psi_limits}
+    wide = aggregate(psi, ["gauge_id", "baseline"], n_reference="max(reference_rows)", **columns)
+    return _with_share(wide, limits).drop("dataset_drift")
 
 
 def chance_alarm_rates(
@@ -272,7 +286,7 @@ def chance_alarm_rates(
         random = np.random.default_rng([seed, gauge % 2**64])
         # The first values of a sample in random order are a smaller sample.
         first, second = np.split(ranks[draw_positions(random, population, max(sizes, default=0), 2 * draws)], 2)
-        psi = [stability_index(levels, first[:, :size], second[:, :size], 1) for size in sizes]
+        psi = [stability_index(levels, np.sort(first[:, :size]), np.sort(second[:, :size])).psi for size in sizes]
         return pa.table(
             {
                 "gauge_id": np.full(len(sizes), gauge, np.int64),

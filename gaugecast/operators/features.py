@@ -15,7 +15,7 @@ from gaugecast.functions.labels import all_labels
 from gaugecast.functions.rolling import RollingStatistics
 from gaugecast.functions.windows import GAUGE_DAYS, IN_DATE_ORDER, WHOLE_RECORD, count_between
 from gaugecast.operators.readings import WEATHER
-from gaugecast.relational import GAUGE, GAUGE_DAY, derive, project, top_rows
+from gaugecast.relational import GAUGE, GAUGE_DAY, derive, project, project_rolling, top_rows
 
 # Lags and window lengths, in rows.
 LAGS = (1, 2, 3, 7, 14, 30)
@@ -29,6 +29,7 @@ TARGET = "target_log_flow_next_day"
 PERSISTENCE = "log_flow_t"
 LABELS = ("target_flow_next_day", TARGET, "is_high_flow")
 
+_WEEK = 7
 _TEMP_MEAN = "(tmax_c + tmin_c) / 2"
 
 
@@ -65,7 +66,7 @@ def _definitions(memory: int, rolling: RollingStatistics) -> tuple[dict[str, str
 
 def predictor_names(memory: int = FULL_MEMORY) -> list[str]:
     """The predictors that look back no more than ``memory`` rows."""
-    return list(_definitions(memory, RollingStatistics(GAUGE_DAYS))[0])
+    return list(_definitions(memory, RollingStatistics(GAUGE_DAYS, _WEEK))[0])
 
 
 PREDICTORS = tuple(predictor_names())
@@ -73,7 +74,7 @@ PREDICTORS = tuple(predictor_names())
 
 def predictors_in(schema: StructType) -> list[str]:
     """The predictors of a feature table: its numeric columns, without keys and labels."""
-    excluded = {*GAUGE_DAY, *LABELS, "row_no"}
+    excluded = {*GAUGE_DAY, *LABELS}
     return [field.name for field in schema if isinstance(field.dataType, NumericType) and field.name not in excluded]
 
 
@@ -85,7 +86,7 @@ def with_predictors(
     ``ready`` says that no predictor is null and ``complete`` that the target is known as well. Neither needs the
     rolling statistics themselves, so asking for ``only`` a few predictors makes the pass much cheaper.
     """
-    rolling = RollingStatistics(series)
+    rolling = RollingStatistics(series, _WEEK)
     predictors, ready = _definitions(memory, rolling)
     given, next_flow = readings.columns, rolling.lag("flow_cfs", -1)
     columns = {name: sql for name, sql in predictors.items() if name not in given and (only is None or name in only)} | {
@@ -94,9 +95,7 @@ def with_predictors(
         "ready": f"({' AND '.join(ready)}) IS TRUE",
         "complete": f"({' AND '.join(ready)} AND {next_flow} > -1) IS TRUE",
     }
-    for step in rolling.steps_for(columns.values()):
-        readings = project(readings, "*", **step)
-    return project(readings, *given, **columns)
+    return project_rolling(readings, rolling, *given, **columns)
 
 
 def with_complete(readings: DataFrame) -> DataFrame:

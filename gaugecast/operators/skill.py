@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from gaugecast.config import DEFAULTS
 from gaugecast.functions.labels import rows_of
 from gaugecast.functions.numbers import clip, double, finite
-from gaugecast.functions.skill import METRICS, STRICT_METRICS, USABLE, rolling_pi
-from gaugecast.functions.windows import IN_DATE_ORDER, SO_FAR
+from gaugecast.functions.rolling import RollingStatistics
+from gaugecast.functions.skill import METRICS, SE_MODEL, SE_PERSISTENCE, STRICT_METRICS, USABLE
+from gaugecast.functions.windows import GAUGE_DAYS, IN_DATE_ORDER, SO_FAR
 from gaugecast.operators.readings import IS_ESTIMATED, IS_PROVISIONAL, newest_deliveries
 from gaugecast.operators.scoring import SCORE_ERRORS
-from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, newest_per_key, project, top_rows
+from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, newest_per_key, project, project_rolling, top_rows
 
 SCORE_VALUES = ("prediction", "actual", "persistence")
 CALIBRATION_WINDOWS = (30, 60, 90)
@@ -70,9 +71,23 @@ def provenance_skill(scores: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def with_rolling_pi(scores: DataFrame, **windows: int) -> DataFrame:
+    """Add, under each given name, the PI over that many of the gauge's trailing scores.
+
+    It is a ratio of sums, since a mean of daily ratios would be ruled by days on which persistence happens to be
+    exact. It is null unless the window is full and every score in it is usable.
+    """
+    rolling = RollingStatistics(GAUGE_DAYS, block=10)
+    columns = {
+        name: f"1 - try_divide({rolling.total(SE_MODEL, rows)}, {rolling.total(SE_PERSISTENCE, rows)})"
+        for name, rows in windows.items()
+    }
+    return project_rolling(scores, rolling, *scores.columns, **columns)
+
+
 def rolling_skill(scores: DataFrame, rows: int = DEFAULTS.monitor.pi_window_rows) -> DataFrame:
     """Each day's ``pi`` over the gauge's trailing scores."""
-    return project(scores, *GAUGE_DAY, pi=rolling_pi(rows))
+    return with_rolling_pi(scores, pi=rows).select(*GAUGE_DAY, "pi")
 
 
 def newest_window_figures(rows: int) -> dict[str, str]:
@@ -97,7 +112,7 @@ def false_alarm_rates(
 
     It is measured on the same overlapping windows as the alarm; separate blocks would understate it.
     """
-    wide = project(scores, *GAUGE_DAY, **{f"pi_{rows}": rolling_pi(rows) for rows in windows})
+    wide = with_rolling_pi(scores, **{f"pi_{rows}": rows for rows in windows})
     # Looking back past nulls here, before the lengths become rows, lets all of them share one sort.
     wide = derive(wide, **{f"before_{rows}": f"lag(pi_{rows}) IGNORE NULLS {IN_DATE_ORDER}" for rows in windows})
     by_length = rows_of(*({"window_rows": f"{rows}", "pi": f"pi_{rows}", "before": f"before_{rows}"} for rows in windows))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.functions.numbers import magnitude_band
+from gaugecast.functions.rolling import RollingStatistics
 
 GAUGE = ["gauge_id"]
 GAUGE_DAY = ["gauge_id", "obs_date"]
@@ -38,6 +39,13 @@ def project(frame: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
     return frame.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in columns.items()))
 
 
+def project_rolling(frame: DataFrame, rolling: RollingStatistics, /, *kept: str, **columns: str) -> DataFrame:
+    """``project`` for expressions built from rolling statistics."""
+    for step in rolling.steps_for(columns.values()):
+        frame = project(frame, "*", **step)
+    return project(frame, *kept, **columns)
+
+
 def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by key expressions and compute named SQL aggregates."""
     return frame.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))

@@ -20,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A century of one gauge's days stays in the window operator's plain in-memory buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
+    # The steps of a job share much generated code, more than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a call site for every expression costs more than building these wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
