@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime, timedelta
+from functools import cache
 from itertools import count
 from pathlib import Path
 
@@ -23,6 +24,7 @@ class Stopped(Exception):
     """Stands for an application that was stopped halfway."""
 
 
+@cache
 def arrow_schema(name: str) -> pa.Schema:
     """The declared schema of an input table."""
     columns = INPUT_SCHEMAS[name].replace(":", "").replace("TIMESTAMP", "TIMESTAMPTZ")
