@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from gaugecast.sources.files import read_text
 from gaugecast.streaming import readings, replay, scores, service
 from gaugecast.streaming.runner import Pace
 
+log = logging.getLogger("gaugecast")
+
 STREAMS = {
     "pages": readings.follow_pages,
     "loads": readings.follow_loads,
@@ -34,9 +37,9 @@ def _instant(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
-def _tune(ws: Workspace, options: argparse.Namespace) -> DataFrame:
-    strategies = (GridSearch(), RandomSearch(n_trials=options.trials), BayesianSearch(n_trials=options.trials))
-    return tuning.tune(ws, options.now, [strategy for strategy in strategies if strategy.name in options.methods])
+def _tune(ws: Workspace, args: argparse.Namespace) -> DataFrame:
+    strategies = (GridSearch(), RandomSearch(n_trials=args.trials), BayesianSearch(n_trials=args.trials))
+    return tuning.tune(ws, args.now, [strategy for strategy in strategies if strategy.name in args.methods])
 
 
 def _registry(ws: Workspace, _: argparse.Namespace) -> DataFrame:
@@ -44,87 +47,129 @@ def _registry(ws: Workspace, _: argparse.Namespace) -> DataFrame:
     return version_history(*tables).orderBy(["gauge_id", "model_version"], ascending=[True, False])
 
 
+def _gauge_ids(text: str) -> list[int] | None:
+    return None if text == "all" else [int(gauge) for gauge in text.split(",")]
+
+
+class Job(NamedTuple):
+    """A subcommand: what it does, how to run it, and the options that it takes beyond the common ones."""
+
+    summary: str
+    run: Callable[[Workspace, argparse.Namespace], DataFrame]
+    options: Sequence[str] = ()
+
+
+_METHODS = [strategy.name for strategy in tuning.ALL_STRATEGIES]
+COMMON_OPTIONS = ("--input", "--output", "--config", "--now", "--show")
+OPTIONS = {
+    "--input": {"required": True, "help": "folder of the input tables"},
+    "--output": {"required": True, "help": "folder of the written tables"},
+    "--config": {"help": "TOML file that overrides limits"},
+    "--now": {"type": _instant, "help": "run time, by default the present; repeat it to resume a run"},
+    "--show": {"type": int, "default": 20, "help": "rows of the result to print"},
+    "--start": {"type": date.fromisoformat, "help": "first date; open by default"},
+    "--end": {"type": date.fromisoformat, "help": "last date; open by default"},
+    "--cut": {"type": date.fromisoformat, "required": True, "help": "first date that is not history"},
+    "--since": {"type": _instant, "required": True, "help": "when the table was built or last refreshed"},
+    "--memory": {"type": int, "default": FULL_MEMORY, "help": "longest lag or window, in rows"},
+    "--drift": {"action": argparse.BooleanOptionalAction, "default": True, "help": "judge drift and events"},
+    "--settings": {"help": "file of tree settings, such as builtin:crippled.json"},
+    "--gauges": {"type": _gauge_ids, "required": True, "help": "gauge ids separated by commas, or 'all'"},
+    "--methods": {"nargs": "+", "choices": _METHODS, "default": _METHODS},
+    "--trials": {"type": int, "default": RandomSearch.n_trials, "help": "budget of a random or Bayesian search"},
+    "--ticks": {"type": int, "default": 1, "help": "dates per micro-batch"},
+    "--files-per-batch": {"type": int, "help": "most files per micro-batch"},
+    "--interval": {"help": "keep running with this trigger, such as '1 minute'"},
+    "stream": {"choices": STREAMS},
+}
+
+JOBS = {
+    "daily": Job(
+        "run everything from ingest to retraining",
+        lambda ws, args: daily.run_daily(ws, args.now, args.settings),
+        ["--settings"],
+    ),
+    "ingest": Job("build the raw daily table from landed documents", lambda ws, _: ingest.ingest(ws)),
+    "merge": Job("ingest, then upsert the fetched days into the history", lambda ws, _: ingest.ingest_and_merge(ws)),
+    "compact": Job("reduce the appended loads to one row per gauge and day", lambda ws, _: ingest.compact(ws)),
+    "validate": Job("run the quality gate", lambda ws, args: quality.validate(ws, args.now.date())),
+    "quarantine": Job("set out-of-range readings apart", lambda ws, _: quality.quarantine(ws)),
+    "features": Job("build the feature table", lambda ws, args: features.build_features(ws, args.memory), ["--memory"]),
+    "refresh": Job(
+        "apply newer loads to the feature table",
+        lambda ws, args: features.refresh_features(ws, args.since),
+        ["--since"],
+    ),
+    "forecast": Job("forecast tomorrow's flow for every gauge", lambda ws, _: forecast.forecast(ws)),
+    "serve": Job("answer the landed forecast requests", lambda ws, _: forecast.serve(ws)),
+    "score": Job(
+        "score a span with the champions",
+        lambda ws, args: forecast.score_span(ws, args.start, args.end),
+        ["--start", "--end"],
+    ),
+    "monitor": Job(
+        "score, measure, decide and log",
+        lambda ws, args: monitor.monitor(ws, args.now, args.start, args.end, args.drift),
+        ["--start", "--end", "--drift"],
+    ),
+    "decide": Job("log decisions on recorded monitoring passes", lambda ws, _: monitor.log_recorded_passes(ws)),
+    "retrain": Job(
+        "fit, register and gate a candidate for every gauge",
+        lambda ws, args: retrain.retrain(ws, args.now, args.settings),
+        ["--settings"],
+    ),
+    "registry": Job("list the newest model versions; changes nothing", _registry),
+    "rollback": Job(
+        "return to the last earlier version that passed the gate",
+        lambda ws, args: retrain.rollback(ws, args.now, args.gauges),
+        ["--gauges"],
+    ),
+    "tune": Job("search tree settings and save the best", _tune, ["--methods", "--trials"]),
+    "compare-searches": Job("compare past searches", lambda ws, _: tuning.compare_past_searches(ws)),
+    "select-settings": Job(
+        "store each gauge's best past settings for retraining",
+        lambda ws, args: tuning.select_gauge_settings(ws, args.now),
+    ),
+    "backtest": Job(
+        "train once on history and score all days after it",
+        lambda ws, args: experiments.backtest_healthy_model(ws, args.cut),
+        ["--cut"],
+    ),
+    "replay": Job(
+        "replay past days through the monitor",
+        lambda ws, args: replay.replay(ws, args.cut, args.now, args.ticks),
+        ["--cut", "--ticks"],
+    ),
+    "stream": Job(
+        "run a streaming job",
+        lambda ws, args: STREAMS[args.stream](ws, Pace(args.files_per_batch, args.interval)),
+        ["stream", "--files-per-batch", "--interval"],
+    ),
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job."""
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", required=True, help="folder of the input tables")
-    common.add_argument("--output", required=True, help="folder of the written tables")
-    common.add_argument("--config", help="TOML file that overrides limits")
-    common.add_argument("--now", type=_instant, default=datetime.now(UTC), help="run time; repeat it to resume a run")
-    common.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
-    span = argparse.ArgumentParser(add_help=False)
-    span.add_argument("--start", type=date.fromisoformat, help="first date; open by default")
-    span.add_argument("--end", type=date.fromisoformat, help="last date; open by default")
-    settings = argparse.ArgumentParser(add_help=False)
-    settings.add_argument("--settings", help="file of tree settings, such as builtin:crippled.json")
-
     parser = argparse.ArgumentParser(prog="gaugecast", description="River flow forecasting and monitoring on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-
-    def job(
-        name: str, summary: str, run: Callable[[Workspace, argparse.Namespace], DataFrame], *shared: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary, parents=[common, *shared])
-        command.set_defaults(run=run)
-        return command
-
-    job("daily", "run everything from ingest to retraining", lambda ws, o: daily.run_daily(ws, o.now, o.settings), settings)
-    job("ingest", "build the raw daily table from landed documents", lambda ws, o: ingest.ingest(ws))
-    job("merge", "ingest, then upsert the fetched days into the history", lambda ws, o: ingest.ingest_and_merge(ws))
-    job("compact", "reduce the appended loads to one row per gauge and day", lambda ws, o: ingest.compact(ws))
-    job("validate", "run the quality gate", lambda ws, o: quality.validate(ws, o.now.date()))
-    job("quarantine", "set out-of-range readings apart", lambda ws, o: quality.quarantine(ws))
-    job("forecast", "forecast tomorrow's flow for every gauge", lambda ws, o: forecast.forecast(ws))
-    job("serve", "answer the landed forecast requests", lambda ws, o: forecast.serve(ws))
-    job("score", "score a span with the champions", lambda ws, o: forecast.score_span(ws, o.start, o.end), span)
-    job("decide", "log decisions on recorded monitoring passes", lambda ws, o: monitor.log_recorded_passes(ws))
-    job("retrain", "fit, register and gate candidates", lambda ws, o: retrain.retrain(ws, o.now, o.settings), settings)
-    job("registry", "list the newest model versions; changes nothing", _registry)
-    job("compare-searches", "compare past searches", lambda ws, o: tuning.compare_past_searches(ws))
-    job("select-settings", "store each gauge's best past settings", lambda ws, o: tuning.select_gauge_settings(ws, o.now))
-
-    command = job("features", "build the feature table", lambda ws, o: features.build_features(ws, o.memory))
-    command.add_argument("--memory", type=int, default=FULL_MEMORY, help="longest lag or window, in rows")
-
-    command = job("refresh", "apply newer loads to the feature table", lambda ws, o: features.refresh_features(ws, o.since))
-    command.add_argument("--since", type=_instant, required=True, help="when the table was built or last refreshed")
-
-    command = job("monitor", "score, measure, decide and log", lambda ws, o: monitor.monitor(ws, o.now, o.start, o.end, o.drift), span)
-    command.add_argument("--drift", action=argparse.BooleanOptionalAction, default=True, help="judge drift and events")
-
-    command = job("rollback", "return to the last good version", lambda ws, o: retrain.rollback(ws, o.now, o.gauges))
-    scope = command.add_mutually_exclusive_group(required=True)
-    scope.add_argument("--gauges", type=int, nargs="+", metavar="ID", help="the gauges to roll back")
-    scope.add_argument("--all", action="store_true", help="roll back every gauge")
-
-    command = job("tune", "search tree settings and save the best", _tune)
-    methods = [strategy.name for strategy in tuning.ALL_STRATEGIES]
-    command.add_argument("--methods", nargs="+", choices=methods, default=methods)
-    command.add_argument("--trials", type=int, default=RandomSearch.n_trials, help="of the random and Bayesian searches")
-
-    command = job("backtest", "train once and score what follows", lambda ws, o: experiments.backtest_healthy_model(ws, o.cut))
-    command.add_argument("--cut", type=date.fromisoformat, required=True, help="first date that is not trained on")
-
-    command = job("replay", "replay history through the monitor", lambda ws, o: replay.replay(ws, o.start, o.now, o.ticks))
-    command.add_argument("--start", type=date.fromisoformat, required=True, help="first replayed date")
-    command.add_argument("--ticks", type=int, default=1, help="dates per micro-batch")
-
-    command = job("stream", "run a streaming job", lambda ws, o: STREAMS[o.stream](ws, Pace(o.files_per_batch, o.interval)))
-    command.add_argument("stream", choices=STREAMS)
-    command.add_argument("--files-per-batch", type=int)
-    command.add_argument("--interval", help="keep running with this trigger, such as '1 minute'")
+    for name, job in JOBS.items():
+        command = commands.add_parser(name, help=job.summary, description=job.summary)
+        for option in (*COMMON_OPTIONS, *job.options):
+            command.add_argument(option, **OPTIONS[option])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
-    options = build_parser().parse_args(arguments)
+    args = build_parser().parse_args(arguments)
+    args.now = args.now or datetime.now(UTC)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("gaugecast").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"gaugecast {options.job}")
-    config = Config.from_toml(read_text(spark, options.config)) if options.config else DEFAULTS
-    result = options.run(Workspace(spark, options.input, options.output, config), options)
+    log.setLevel(logging.INFO)
+    log.info("running %s with --now %s", args.job, args.now.isoformat())
+    spark = SparkSession.getActiveSession() or build_session(f"gaugecast {args.job}")
+    config = Config.from_toml(read_text(spark, args.config)) if args.config else DEFAULTS
+    result = JOBS[args.job].run(Workspace(spark, args.input, args.output, config), args)
     if result.isEmpty():
-        print(f"{options.job}: nothing to report")
+        print(f"{args.job}: nothing to report")
     else:
-        result.show(options.show, truncate=40)
+        result.show(args.show, truncate=40)

@@ -42,7 +42,8 @@ class Forest(NamedTuple):
             output += values[:, self.base_predictor]
         step = max(1, _CELLS_PER_STEP // max(1, len(self.roots)))
         for start in range(0, len(values), step):
-            output[start : start + step] += self.nodes.worth.take(self._leaves(values[start : start + step])).sum(axis=1)
+            part = slice(start, start + step)
+            output[part] += self.nodes.worth.take(self._leaves(values[part])).sum(axis=1)
         return output
 
     def _leaves(self, values: np.ndarray) -> np.ndarray:

@@ -53,7 +53,9 @@ def counts_below(ordered: np.ndarray, ranks: np.ndarray | int) -> np.ndarray:
     return np.searchsorted((ordered + (line << 32)).ravel(), ranks + (line << 32)) - line * ordered.shape[1]
 
 
-def stability_index(levels: np.ndarray, reference: np.ndarray, current: np.ndarray, min_reference: int = 1) -> Stability:
+def stability_index(
+    levels: np.ndarray, reference: np.ndarray, current: np.ndarray, min_reference: int = 1
+) -> Stability:
     """The PSI of each sorted current sample over the deciles of its sorted reference sample."""
     absent = len(levels)
     n_current, n_reference = sample_sizes(current, absent), sample_sizes(reference, absent)

@@ -34,6 +34,7 @@ WINDOW_WIDTHS = (7, 14, 30, 60, 90)
 CALENDAR_BASELINE_DAYS = 180
 SKETCH_ACCURACY = 10_000
 
+_SIDES = ("current", "reference")
 _HAS_OUTCOME = "prediction IS NOT NULL AND actual IS NOT NULL"
 
 
@@ -47,14 +48,13 @@ def side_values(sides: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 
     The arrays hold days of one gauge, about a thousand for a seasonal reference, so the calendar bounds them.
     """
-    side_names = ("current", "reference")
     gathered = {
         f"{side}_{column}": f"collect_list({column}) FILTER (WHERE side = '{side}')"
-        for side in side_names
+        for side in _SIDES
         for column in columns
     }
     wide = aggregate(sides, keys, reference_rows="count_if(side = 'reference')", **gathered)
-    by_column = ({"column_name": f"'{column}'"} | {side: f"{side}_{column}" for side in side_names} for column in columns)
+    by_column = ({"column_name": f"'{column}'"} | {side: f"{side}_{column}" for side in _SIDES} for column in columns)
     return wide.selectExpr(*keys, "reference_rows", rows_of(*by_column))
 
 
@@ -320,7 +320,7 @@ def network_drift(readings: DataFrame, limits: MonitorLimits = DEFAULTS.monitor)
         current="count(value) FILTER (WHERE side = 'current')",
         reference="count(value) FILTER (WHERE side = 'reference')",
     )
-    term = _psi_term(*(f"try_divide({side}, sum({side}) OVER (PARTITION BY column_name))" for side in ("current", "reference")))
+    term = _psi_term(*(f"try_divide({side}, sum({side}) OVER (PARTITION BY column_name))" for side in _SIDES))
     enough = f"least(sum(current), sum(reference)) >= {limits.min_values}"
     return aggregate(
         derive(bins, term=term),

@@ -24,7 +24,7 @@ _PER_GAUGE = "OVER (PARTITION BY gauge_id)"
 def overview(loads: DataFrame) -> DataFrame:
     """Each record's span, missing values, flow statistics and provisional tail."""
     return aggregate(
-        derive(current_readings(loads, "approval_status"), provisional=IS_PROVISIONAL),
+        current_readings(derive(loads, provisional=IS_PROVISIONAL), "provisional"),
         GAUGE,
         n_rows="count(*)",
         first_date="min(obs_date)",
@@ -52,7 +52,7 @@ def label_counts(loads: DataFrame) -> DataFrame:
 def estimated_by_month(loads: DataFrame) -> DataFrame:
     """The share of days per calendar month on which flow was estimated or ice-affected."""
     return aggregate(
-        derive(current_readings(loads, "qualifier"), estimated=IS_ESTIMATED),
+        current_readings(derive(loads, estimated=IS_ESTIMATED), "estimated"),
         ["gauge_id", _MONTH],
         n_days="count(*)",
         estimated_days="count_if(estimated)",

@@ -89,7 +89,8 @@ def with_predictors(
     rolling = RollingStatistics(series, _WEEK)
     predictors, ready = _definitions(memory, rolling)
     given, next_flow = readings.columns, rolling.lag("flow_cfs", -1)
-    columns = {name: sql for name, sql in predictors.items() if name not in given and (only is None or name in only)} | {
+    columns = {
+        **{name: predictors[name] for name in (predictors if only is None else only) if name not in given},
         "target_flow_next_day": next_flow,
         TARGET: f"log1p({next_flow})",
         "ready": f"({' AND '.join(ready)}) IS TRUE",

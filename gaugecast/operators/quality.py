@@ -9,13 +9,16 @@ from gaugecast.functions.dates import date_literal, utc_date
 from gaugecast.functions.labels import all_labels, first_label, rows_of, text_literal
 from gaugecast.functions.numbers import double, nan_to_null
 from gaugecast.functions.windows import IN_DATE_ORDER, SO_FAR, WHOLE_RECORD
-from gaugecast.operators.readings import MEASURES, REQUIRED_COLUMNS, current_measures
+from gaugecast.operators.readings import MEASURES, REQUIRED_COLUMNS, newest_deliveries
 from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, missing_columns, project
 
-# What the checks need to know of a record, apart from its recent nulls.
+GAUGE_LOAD = ["gauge_id", "load_date"]
+_BITMAP_KEY = [*GAUGE_LOAD, "word"]
+_BITMAPS = ("readings", "late", "incomplete", "out_of_range")
+
+# What the checks need to know of a record, apart from its recent nulls and its duplicates.
 _RECORD_FIGURES = {
     "n_rows": "count(*)",
-    "duplicates": "sum(duplicates)",
     "first_date": "min(obs_date)",
     "last_date": "max(obs_date)",
     "first_missing": "min(if(datediff(obs_date, previous_date) > 1, date_add(previous_date, 1), NULL))",
@@ -23,6 +26,7 @@ _RECORD_FIGURES = {
     "max_flow": "max(flow_cfs)",
     "max_tmax": "max(tmax_c)",
     "min_tmin": "min(tmin_c)",
+    **{f"null_{column}": f"count_if({column} IS NULL)" for column in MEASURES},
 }
 _PREVIOUS_DATE = f"lag(obs_date) {IN_DATE_ORDER}"
 _LATER_ROWS = f"count(*) {WHOLE_RECORD} - row_number() {IN_DATE_ORDER}"
@@ -35,32 +39,47 @@ _VERDICT_FIGURES = {
 }
 
 
-def days_to_check(loads: DataFrame) -> DataFrame:
-    """Current readings as the gate sees them: infinities stay, and ``duplicates`` counts repeats within a load."""
-    repeats = "count(*) - count(DISTINCT loaded_at)"
-    return aggregate(loads, GAUGE_DAY, **current_measures(nan_to_null), duplicates=repeats)
+def repeated_days(rows: DataFrame, *load: str) -> DataFrame:
+    """The days that come more than once in one load, with their number of ``duplicates``.
+
+    ``load`` names the columns that tell loads apart; without any, all rows are one load.
+    """
+    return aggregate(rows, [*GAUGE_DAY, *load], duplicates="count(*) - 1").where("duplicates > 0")
+
 
+def _with_duplicates(frame: DataFrame, repeats: DataFrame, keys: list[str]) -> DataFrame:
+    totals = aggregate(repeats, keys, duplicates="sum(duplicates)")
+    return derive(frame.join(totals, keys, "left"), duplicates="coalesce(duplicates, 0)")
 
-def record_profile(days: DataFrame, limits: QualityLimits = DEFAULTS.quality) -> DataFrame:
-    """The figures that the checks judge, for each gauge's whole record, in one pass."""
+
+def _record_figures(days: DataFrame, limits: QualityLimits) -> DataFrame:
     days = derive(days, previous_date=_PREVIOUS_DATE, is_recent=f"{_LATER_ROWS} < {limits.recent_rows}")
     return aggregate(
         days,
         GAUGE,
         **_RECORD_FIGURES,
-        **{f"null_{column}": f"count_if({column} IS NULL)" for column in MEASURES},
         **{f"recent_null_{column}": f"count_if(is_recent AND {column} IS NULL)" for column in MEASURES},
     )
 
 
+def record_profile(days: DataFrame, repeats: DataFrame, limits: QualityLimits = DEFAULTS.quality) -> DataFrame:
+    """The figures that the checks judge, for each gauge's whole record. ``days`` keep their infinite values."""
+    return _with_duplicates(_record_figures(days, limits), repeats, GAUGE)
+
+
+def days_with_duplicates(loads: DataFrame) -> DataFrame:
+    """The newest deliveries, each with the number of times that its day was repeated within a load."""
+    return _with_duplicates(newest_deliveries(loads), repeated_days(loads, "loaded_at"), GAUGE_DAY)
+
+
 def running_profile(days: DataFrame, limits: QualityLimits = DEFAULTS.quality) -> DataFrame:
-    """The same figures as they stood on each day of each record, with the date of the row before."""
+    """The figures as they stood on each of ``days_with_duplicates``, with the date of the row before."""
     so_far = project(
         derive(days, previous_date=_PREVIOUS_DATE),
         *GAUGE_DAY,
         "previous_date",
+        duplicates=f"sum(duplicates) {SO_FAR}",
         **{name: f"{figure} {SO_FAR}" for name, figure in _RECORD_FIGURES.items()},
-        **{f"null_{column}": f"count_if({column} IS NULL) {SO_FAR}" for column in MEASURES},
     )
     return derive(
         so_far,
@@ -128,7 +147,8 @@ def quality_verdicts(
             **{name: f"CAST(NULL AS {kind})" for name, kind in _VERDICT_FIGURES.items()},
             reason=text_literal(f"missing required columns: {', '.join(missing)}"),
         )
-    judged = apply_checks(record_profile(days_to_check(loads), limits), gauges, date_literal(check_date), limits)
+    profile = record_profile(newest_deliveries(loads), repeated_days(loads, "loaded_at"), limits)
+    judged = apply_checks(profile, gauges, date_literal(check_date), limits)
     return judged.selectExpr("gauge_id", "passed", "failed_check", *_VERDICT_FIGURES, "reason")
 
 
@@ -153,7 +173,7 @@ def null_shares(loads: DataFrame, limits: QualityLimits = DEFAULTS.quality) -> D
             for column in MEASURES
         )
     )
-    profile = record_profile(days_to_check(loads), limits)
+    profile = _record_figures(newest_deliveries(loads), limits)
     counts = project(profile, "gauge_id", "n_rows", by_column, recent_rows=f"least(n_rows, {limits.recent_rows})")
     return project(
         counts,
@@ -193,22 +213,34 @@ def range_violations(offending: DataFrame, limits: QualityLimits = DEFAULTS.qual
     return project(by_rule, *GAUGE_DAY, "rule", "reading_id", bad_value=f"CASE rule {value_of_rule} END")
 
 
-def load_checks(loads: DataFrame, limits: QualityLimits = DEFAULTS.quality) -> DataFrame:
-    """Late, incomplete and out-of-range deliveries per gauge and load date. Works on a stream as on a batch."""
-    flagged = project(
-        loads,
-        "reading_id",
-        *GAUGE_DAY,
-        load_date=utc_date("loaded_at"),
-        incomplete=" OR ".join(f"{nan_to_null(column)} IS NULL" for column in MEASURES),
-        out_of_range=" OR ".join(_broken_ranges(limits).values()),
-    )
-    return aggregate(
-        flagged.dropDuplicates(["reading_id"]),
-        ["gauge_id", "load_date"],
-        n_readings="count(*)",
-        newest_date="max(obs_date)",
-        n_late=f"count_if(datediff(load_date, obs_date) > {limits.max_stale_days})",
-        n_incomplete="count_if(incomplete)",
-        n_out_of_range="count_if(out_of_range)",
+def delivery_bitmaps(loads: DataFrame, limits: QualityLimits = DEFAULTS.quality) -> DataFrame:
+    """Which deliveries were seen, late, incomplete and out of range: one bit each, in words of 64 reading ids.
+
+    Setting a bit twice changes nothing, so bitmaps count every delivery once however often and however far apart
+    it arrives, without a row of state per delivery.
+    """
+    flags = {
+        "readings": "true",
+        "late": f"datediff(load_date, obs_date) > {limits.max_stale_days}",
+        "incomplete": " OR ".join(f"{nan_to_null(column)} IS NULL" for column in MEASURES),
+        "out_of_range": " OR ".join(_broken_ranges(limits).values()),
+    }
+    bits = project(
+        derive(loads, load_date=utc_date("loaded_at"), word="shiftright(reading_id, 6)"),
+        *_BITMAP_KEY,
+        newest_date="obs_date",
+        **{name: f"if({flags[name]}, shiftleft(1L, int(reading_id & 63)), 0L)" for name in _BITMAPS},
     )
+    return merged_bitmaps(bits)
+
+
+def merged_bitmaps(bitmaps: DataFrame) -> DataFrame:
+    """One row per word."""
+    merged = {name: f"bit_or({name})" for name in _BITMAPS}
+    return aggregate(bitmaps, _BITMAP_KEY, newest_date="max(newest_date)", **merged)
+
+
+def load_counts(bitmaps: DataFrame) -> DataFrame:
+    """The numbers of all, late, incomplete and out-of-range deliveries per gauge and load date."""
+    counts = {f"n_{name}": f"sum(bit_count({name}))" for name in _BITMAPS}
+    return aggregate(bitmaps, GAUGE_LOAD, newest_date="max(newest_date)", **counts)

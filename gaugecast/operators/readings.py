@@ -24,31 +24,27 @@ def with_finite_measures(readings: DataFrame) -> DataFrame:
     return derive(readings, **{column: finite(column) for column in MEASURES})
 
 
-def newest_deliveries(loads: DataFrame) -> DataFrame:
-    """Each day's newest delivery as it was sent, but with null for NaN.
+def newest_deliveries(loads: DataFrame, *columns: str, clean: Callable[[str], str] = nan_to_null) -> DataFrame:
+    """The measures of each day's newest delivery, with null for NaN, and any further columns of it.
 
     The shuffle is by gauge and date and carries only each task's winners, so a gauge that is reloaded over and over
     is spread evenly and shrinks to its calendar before anything is grouped by gauge alone.
     """
-    return derive(newest_per_key(loads, GAUGE_DAY, "reading_id"), **{column: nan_to_null(column) for column in MEASURES})
+    wanted = list(dict.fromkeys([*REQUIRED_COLUMNS, *columns]))
+    require_columns(loads, wanted)
+    newest = newest_per_key(loads.selectExpr(*wanted), GAUGE_DAY, "reading_id")
+    return project(newest, *GAUGE_DAY, *columns, **{column: clean(column) for column in MEASURES})
 
 
 def current_readings(loads: DataFrame, *columns: str) -> DataFrame:
-    """The finite measures of each day's newest delivery, and any further columns of it."""
-    require_columns(loads, [*REQUIRED_COLUMNS, *columns])
-    measures = {column: finite(column) for column in MEASURES}
-    return project(newest_per_key(loads, GAUGE_DAY, "reading_id"), *GAUGE_DAY, *columns, **measures)
-
-
-def current_measures(clean: Callable[[str], str]) -> dict[str, str]:
-    """The same choice as aggregates, for passes that also summarise a day's other deliveries."""
-    return {column: f"max_by({clean(column)}, reading_id)" for column in MEASURES}
+    """The newest deliveries with null for infinities too. Nearly everything starts from these."""
+    return newest_deliveries(loads, *columns, clean=finite)
 
 
 def compacted_readings(loads: DataFrame) -> DataFrame:
     """Each day's newest delivery, with the number of distinct deliveries that it stands for."""
     deliveries = aggregate(loads, GAUGE_DAY, deliveries="count(DISTINCT reading_id)")
-    return newest_deliveries(loads).selectExpr(*GAUGE_DAY, "reading_id", *READING_VALUES).join(deliveries, GAUGE_DAY)
+    return newest_deliveries(loads, "reading_id", *PROVENANCE).join(deliveries, GAUGE_DAY)
 
 
 def fetched_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:

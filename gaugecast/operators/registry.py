@@ -131,7 +131,8 @@ def head_to_head(metrics: DataFrame, is_candidate: str, is_champion: str) -> Dat
 def contenders(versions: DataFrame, moves: DataFrame) -> DataFrame:
     """The newest version and the serving one, for the gauges where these differ."""
     numbers = _with_serving(aggregate(versions, GAUGE, newest="max(model_version)"), moves)
-    wanted = project(numbers.where("newest IS DISTINCT FROM serving"), "gauge_id", model_version="explode(array(newest, serving))")
+    contested = numbers.where("newest IS DISTINCT FROM serving")
+    wanted = project(contested, "gauge_id", model_version="explode(array(newest, serving))")
     return versions.join(wanted, GAUGE_VERSION, "left_semi")
 
 

@@ -48,7 +48,9 @@ def apply_models(
     on_first_row = F.expr(" AND ".join([*(f"{column} = model_{column}" for column in by), "place = 1"]))
     # Trees compress so well that Spark would take a large registry for small enough to broadcast.
     joined = packed.join(models.hint("merge"), on_first_row, "left")
-    ordered = joined.repartition(*by).sortWithinPartitions(*by, "place").selectExpr(*keep, "place", "inputs", "models")
+    ordered = joined.repartition(*by).sortWithinPartitions(*by, "place")
+    # Spark's Arrow writer takes quadratic time over a run of null lists, but not over empty ones.
+    ordered = project(ordered, *keep, "place", "inputs", models="coalesce(models, array())")
 
     schema = StructType([rows.schema[column] for column in keep]).toNullable()
     schema = schema.add("run_id", StringType()).add("model_version", LongType()).add("prediction", DoubleType())
@@ -76,7 +78,9 @@ def _score_batches(batches: Iterator[pa.RecordBatch], names: list[str], keep: li
         yield scored.append_column("prediction", pa.array(output, mask=~np.isfinite(output)))
 
 
-def score_features(features: DataFrame, models: DataFrame, by: Sequence[str] = GAUGE, several: bool = False) -> DataFrame:
+def score_features(
+    features: DataFrame, models: DataFrame, by: Sequence[str] = GAUGE, several: bool = False
+) -> DataFrame:
     """Forecast, actual, baseline and errors for every feature row that has a model."""
     rows = derive(features, actual=TARGET, persistence=PERSISTENCE)
     scored = apply_models(rows, models, [*GAUGE_DAY, "actual", "persistence"], by, several).where("run_id IS NOT NULL")

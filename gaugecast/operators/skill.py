@@ -18,19 +18,19 @@ SCORE_VALUES = ("prediction", "actual", "persistence")
 CALIBRATION_WINDOWS = (30, 60, 90)
 
 
-def clean_scores(log: DataFrame) -> DataFrame:
-    """Logged scores with non-finite numbers as nulls."""
-    return project(log, *GAUGE_DAY, "score_id", "run_id", **{column: finite(column) for column in SCORE_VALUES})
+def clean_scores(log: DataFrame, *columns: str) -> DataFrame:
+    """Logged scores with non-finite numbers as nulls, and any further columns of them."""
+    return project(log, *GAUGE_DAY, "score_id", *columns, **{column: finite(column) for column in SCORE_VALUES})
 
 
-def current_scores(log: DataFrame) -> DataFrame:
+def current_scores(log: DataFrame, *columns: str) -> DataFrame:
     """The newest score of each gauge and day, with its errors."""
-    return derive(newest_per_key(clean_scores(log), GAUGE_DAY, "score_id"), **SCORE_ERRORS)
+    return derive(newest_per_key(clean_scores(log, *columns), GAUGE_DAY, "score_id"), **SCORE_ERRORS)
 
 
 def run_metrics(log: DataFrame) -> DataFrame:
     """The metrics of every model run over the days that it scored and whose outcome is known."""
-    days = newest_per_key(clean_scores(log), [*GAUGE_DAY, "run_id"], "score_id")
+    days = newest_per_key(clean_scores(log, "run_id"), [*GAUGE_DAY, "run_id"], "score_id")
     return aggregate(
         days.where("actual IS NOT NULL AND persistence IS NOT NULL"),
         ["gauge_id", "run_id"],
@@ -61,10 +61,11 @@ def monthly_skill(scores: DataFrame) -> DataFrame:
 
 def provenance_skill(scores: DataFrame, loads: DataFrame) -> DataFrame:
     """Skill on estimated or ice-affected, provisional and ordinary days."""
-    readings = project(newest_deliveries(loads), *GAUGE_DAY, estimated=IS_ESTIMATED, provisional=IS_PROVISIONAL)
+    flags = {"estimated": IS_ESTIMATED, "provisional": IS_PROVISIONAL}
+    readings = newest_deliveries(derive(loads, **flags), *flags)
     return aggregate(
         scores.where(USABLE).join(readings, GAUGE_DAY),
-        ["gauge_id", "estimated", "provisional"],
+        ["gauge_id", *flags],
         n_days="count(*)",
         rmse=METRICS["rmse"],
         pi=METRICS["pi"],
@@ -115,9 +116,9 @@ def false_alarm_rates(
     wide = with_rolling_pi(scores, **{f"pi_{rows}": rows for rows in windows})
     # Looking back past nulls here, before the lengths become rows, lets all of them share one sort.
     wide = derive(wide, **{f"before_{rows}": f"lag(pi_{rows}) IGNORE NULLS {IN_DATE_ORDER}" for rows in windows})
-    by_length = rows_of(*({"window_rows": f"{rows}", "pi": f"pi_{rows}", "before": f"before_{rows}"} for rows in windows))
+    by_length = ({"window_rows": f"{rows}", "pi": f"pi_{rows}", "before": f"before_{rows}"} for rows in windows)
     figures = aggregate(
-        wide.selectExpr("gauge_id", by_length).where("pi IS NOT NULL"),
+        wide.selectExpr("gauge_id", rows_of(*by_length)).where("pi IS NOT NULL"),
         ["gauge_id", "window_rows"],
         n_windows="count(*)",
         quantiles=f"percentile(pi, array(0.5D, 0D, 0.01D, 0.05D, {double(quantile)}))",

@@ -20,7 +20,8 @@ TRIALS_PER_BLOCK = 65_536
 
 def with_cv_rmse(trials: DataFrame, folds: int = DEFAULTS.split.folds) -> DataFrame:
     """Add each trial's score, the mean of its fold errors. It is null unless every fold has a finite error."""
-    mean = f"aggregate(fold_rmse, 0D, (total, error) -> total + {finite('error')}, total -> {round9(f'total / {folds}')})"
+    add, divide = f"(total, error) -> total + {finite('error')}", f"total -> {round9(f'total / {folds}')}"
+    mean = f"aggregate(fold_rmse, 0D, {add}, {divide})"
     return derive(trials, cv_rmse=f"if(array_size(fold_rmse) = {folds}, {mean}, NULL)")
 
 

@@ -120,6 +120,11 @@ LAYOUTS = {
     "daily_flows": TableLayout(
         f"{_DAY}, page_id BIGINT, record_no INT, {_FLOW}", _GAUGE_DAY, precedence=("page_id", "record_no")
     ),
+    "load_bitmaps": TableLayout(
+        "gauge_id BIGINT, load_date DATE, word BIGINT, newest_date DATE, readings BIGINT, late BIGINT, "
+        "incomplete BIGINT, out_of_range BIGINT",
+        ("gauge_id", "load_date", "word"),
+    ),
     "load_checks": TableLayout(
         "gauge_id BIGINT, load_date DATE, n_readings BIGINT, newest_date DATE, n_late BIGINT, n_incomplete BIGINT, "
         "n_out_of_range BIGINT",
@@ -148,4 +153,5 @@ LAYOUTS = {
         ("hour_start",),
     ),
     "replay_landing": TableLayout(INPUT_SCHEMAS["daily_readings"]),
+    "replay_days": TableLayout(f"{_DAY}, flow_cfs DOUBLE, {_WEATHER}, duplicates BIGINT"),
 }

@@ -20,12 +20,14 @@ def seasonal_sides(days: str, windows: str = NEWEST_WINDOW) -> str:
         SELECT gauge_id, label, min(obs_date) AS lo, max(obs_date) AS hi FROM current GROUP BY ALL
     ), seasons AS (
         SELECT DISTINCT lo, hi, (dayofyear(day) - 1 + unnest(range(-7, 8)) + 365) % 365 + 1 AS day_of_year
-        FROM (SELECT lo, hi, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS day FROM (SELECT DISTINCT lo, hi FROM spans))
+        FROM (SELECT lo, hi, unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS day
+            FROM (SELECT DISTINCT lo, hi FROM spans))
     )
     SELECT 'current' AS side, * FROM current
     UNION ALL
     SELECT 'reference', label, days.*
-    FROM spans JOIN seasons USING (lo, hi) JOIN days ON days.gauge_id = spans.gauge_id AND dayofyear(obs_date) = day_of_year
+    FROM spans JOIN seasons USING (lo, hi) JOIN days
+        ON days.gauge_id = spans.gauge_id AND dayofyear(obs_date) = day_of_year
     WHERE obs_date < lo AND obs_date >= lo - INTERVAL 10 YEAR
     """
 
@@ -38,7 +40,8 @@ def drift_figures(sides: str, columns: tuple[str, ...] = MEASURES, min_current:
         FROM ({sides}) UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(columns)}))
     ), sizes AS MATERIALIZED (
         SELECT gauge_id, label, column_name, count(value) FILTER (side = 'current') AS n_current,
-            count(value) FILTER (side = 'reference') AS n_reference, count(*) FILTER (side = 'reference') AS reference_rows,
+            count(value) FILTER (side = 'reference') AS n_reference,
+                count(*) FILTER (side = 'reference') AS reference_rows,
             list_sort(list_distinct(list_transform(
                 quantile_cont(value, {[k / 10 for k in range(11)]}) FILTER (side = 'reference'),
                 lambda edge: round(edge, 9)))) AS edges
@@ -53,7 +56,8 @@ def drift_figures(sides: str, columns: tuple[str, ...] = MEASURES, min_current:
         GROUP BY gauge_id, label, column_name, bin
     ), judged AS (
         SELECT * EXCLUDE (edges), {_LIMIT} AS psi_limit, psi >= psi_limit AS drifted
-        FROM sizes LEFT JOIN (SELECT gauge_id, label, column_name, sum((c - r) * ln(c / r)) AS psi FROM shares GROUP BY ALL)
+        FROM sizes LEFT JOIN (SELECT gauge_id, label, column_name, sum((c - r) * ln(c / r)) AS psi FROM shares
+            GROUP BY ALL)
             USING (gauge_id, label, column_name)
     )
     SELECT *, CASE WHEN count(psi) OVER together = 4 THEN avg(drifted::INT) OVER together END AS drift_share,
@@ -106,7 +110,9 @@ HALF_YEARLY_DRIFT = _measured_windows(
     "window_end",
 )
 
-DAILY_DRIFT = _measured_windows("SELECT gauge_id, obs_date AS label, obs_date AS last_day, 90 AS width FROM days", "as_of")
+DAILY_DRIFT = _measured_windows(
+    "SELECT gauge_id, obs_date AS label, obs_date AS last_day, 90 AS width FROM days", "as_of"
+)
 
 LIMIT_CALIBRATION = f"""
 SELECT gauge_id, column_name, count(*) AS n_windows, max(psi) AS max_psi, {_LIMIT} AS psi_limit,
@@ -122,7 +128,8 @@ SELECT gauge_id, scenario AS label, side, tmin_c,
     if(side = 'current' AND scenario = 'tmax_minus_15', tmax_c - 15, tmax_c) AS tmax_c,
     if(side = 'current' AND scenario = 'precip_times_5', precip_mm * 5, precip_mm) AS precip_mm,
     if(side = 'current' AND scenario = 'flow_times_10', flow_cfs * 10, flow_cfs) AS flow_cfs
-FROM (SELECT *, unnest(['clean', 'tmax_minus_15', 'precip_times_5', 'flow_times_10']) AS scenario FROM ({_NEWEST_SIDES}))
+FROM (SELECT *, unnest(['clean', 'tmax_minus_15', 'precip_times_5', 'flow_times_10']) AS scenario
+    FROM ({_NEWEST_SIDES}))
 """
 
 DRIFT_UNDER_FAULTS = f"""

@@ -39,7 +39,8 @@ WITH flows AS (
     SELECT gauge_id, month(obs_date)::INT AS month_no, flow_cfs FROM ({CURRENT_READINGS}) WHERE flow_cfs IS NOT NULL
 ), boxes AS (
     SELECT gauge_id, month_no, quantile_cont(flow_cfs, 0.25) AS q1, median(flow_cfs) AS median_flow,
-        quantile_cont(flow_cfs, 0.75) AS q3, round(q1 - 1.5 * (q3 - q1), 9) AS low, round(q3 + 1.5 * (q3 - q1), 9) AS high
+        quantile_cont(flow_cfs, 0.75) AS q3, round(q1 - 1.5 * (q3 - q1), 9) AS low,
+            round(q3 + 1.5 * (q3 - q1), 9) AS high
     FROM flows GROUP BY gauge_id, month_no
 )
 SELECT gauge_id, month_no, count(*) AS n_days, q1, median_flow, q3,
@@ -74,7 +75,8 @@ FROM (
 
 TODAY_AGAINST_TOMORROW = f"""
 SELECT gauge_id, today_bin, tomorrow_bin, count(*) AS n_days
-FROM (SELECT gauge_id, {_binned("today_bin", "log_flow_t", 55)}, {_binned("tomorrow_bin", "target_log_flow_next_day", 55)}
+FROM (SELECT gauge_id, {_binned("today_bin", "log_flow_t", 55)},
+    {_binned("tomorrow_bin", "target_log_flow_next_day", 55)}
     FROM ({FEATURE_MATRIX}) WINDOW together AS (PARTITION BY gauge_id))
 GROUP BY ALL
 """
@@ -83,7 +85,8 @@ RAIN_RESPONSE = f"""
 WITH kept AS (
     SELECT *, row_number() OVER (PARTITION BY gauge_id ORDER BY obs_date) - 1 AS i, count(*) OVER gauge AS n,
         round(quantile_cont(precip_mm, 0.99) OVER gauge, 9) AS heavy
-    FROM ({CURRENT_READINGS}) WHERE flow_cfs IS NOT NULL AND precip_mm IS NOT NULL WINDOW gauge AS (PARTITION BY gauge_id)
+    FROM ({CURRENT_READINGS}) WHERE flow_cfs IS NOT NULL AND precip_mm IS NOT NULL
+        WINDOW gauge AS (PARTITION BY gauge_id)
 ), events AS (
     SELECT e.gauge_id, e.i, eve.flow_cfs AS base, unnest(range(-2, 8))::INT AS row_offset
     FROM kept e JOIN kept eve ON eve.gauge_id = e.gauge_id AND eve.i = e.i - 1

@@ -62,10 +62,13 @@ ALL_FEATURE_ROWS = all_feature_rows(CURRENT_READINGS)
 
 FEATURE_MATRIX = feature_matrix(CURRENT_READINGS)
 
-SEVEN_DAY_FEATURES = feature_matrix(CURRENT_READINGS, [name for name in PREDICTORS if "14" not in name and "30" not in name])
+SEVEN_DAY_FEATURES = feature_matrix(
+    CURRENT_READINGS, [name for name in PREDICTORS if "14" not in name and "30" not in name]
+)
 
 INCOMPLETE_ROWS = f"""
-SELECT gauge_id, obs_date, missing_predictors, target_log_flow_next_day IS NULL AS target_unknown, place <= 30 AS warm_up
+SELECT gauge_id, obs_date, missing_predictors, target_log_flow_next_day IS NULL AS target_unknown,
+    place <= 30 AS warm_up
 FROM ({ALL_FEATURE_ROWS}) WHERE len(missing_predictors) > 0 OR target_unknown
 """
 

@@ -30,7 +30,8 @@ def follow_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required fields that each landed document lacks, to catch upstream schema changes."""
-    return missing_source_fields(read_input(spark, data_dir, "flow_pages"), read_input(spark, data_dir, "weather_responses"))
+    pages, responses = (read_input(spark, data_dir, name) for name in ("flow_pages", "weather_responses"))
+    return missing_source_fields(pages, responses)
 
 
 def ingest_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:

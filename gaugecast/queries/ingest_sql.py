@@ -8,7 +8,8 @@ _VALUES = "flow_cfs, approval_status, qualifier, last_modified, precip_mm, tmax_
 
 def real_date(text: str) -> str:
     """The date, if the text is exactly a real yyyy-MM-dd date."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001' THEN try_cast({text} AS DATE) END"
+    well_formed = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} > '0001'"
+    return f"CASE WHEN {well_formed} THEN try_cast({text} AS DATE) END"
 
 
 def _documents(table: str) -> str:
@@ -84,16 +85,19 @@ WITH checked AS (
     SELECT 'flow' AS feed, page_id AS document_id, gauge_id, json_type(document) = 'OBJECT' AS readable,
         CASE WHEN json_type(document, '$.features') = 'ARRAY'
             THEN list_filter(['time', 'value'], lambda name: list_contains(list_transform(
-                json_extract(document, '$.features[*]'), lambda record: json_exists(record, '$.properties.' || name)), false))
+                json_extract(document, '$.features[*]'), lambda record: json_exists(record, '$.properties.' || name)),
+                    false))
             ELSE ['features'] END AS missing
     FROM ({_documents("flow_pages")})
     UNION ALL
     SELECT 'weather', response_id, gauge_id, json_type(document) = 'OBJECT',
-        list_filter({list(_WEATHER_ARRAYS)}, lambda name: json_type(document, '$.daily.' || name) IS DISTINCT FROM 'ARRAY')
+        list_filter({list(_WEATHER_ARRAYS)}, lambda name: json_type(document,
+            '$.daily.' || name) IS DISTINCT FROM 'ARRAY')
     FROM ({_documents("weather_responses")})
 )
 SELECT feed, document_id, gauge_id,
-    CASE WHEN readable IS NOT TRUE THEN 'unreadable' WHEN len(missing) > 0 THEN 'missing_fields' ELSE 'ok' END AS verdict,
+    CASE WHEN readable IS NOT TRUE THEN 'unreadable' WHEN len(missing) > 0 THEN 'missing_fields'
+        ELSE 'ok' END AS verdict,
     CASE WHEN readable THEN missing ELSE [] END AS missing_fields
 FROM checked
 """

@@ -44,12 +44,14 @@ SELECT pass_id, status, CASE status
     WHEN 'data_quality' THEN quality_reason
     WHEN 'system' THEN if(nonfinite_predictions > 0, nonfinite_predictions || ' non-finite predictions',
         'model age unknown (tracking store unreachable)')
-    WHEN 'model_stale' THEN printf('deployed model is %.0f days old (limit 30)', round_even({finite("model_age_days")}, 0))
+    WHEN 'model_stale' THEN printf('deployed model is %.0f days old (limit 30)',
+        round_even({finite("model_age_days")}, 0))
     WHEN 'insufficient_history' THEN 'fewer than 90 scored days: no PI computed'
     WHEN 'performance_drift' THEN printf('rolling PI %.3f < 0.000 (worse than persistence)', {finite("pi")})
     WHEN 'anomaly' THEN printf('flow %.2f is %sx the seasonal 99th percentile; performance still healthy',
         {finite("flow_cfs")}, regexp_replace(printf('%.2f', {finite("times_p99")}), '0$', ''))
-    ELSE printf('%.0f%% of watched columns drifted; performance still healthy', round_even({finite("100 * drift_share")}, 0))
+    ELSE printf('%.0f%% of watched columns drifted; performance still healthy',
+        round_even({finite("100 * drift_share")}, 0))
     END AS reason
 FROM ({DECIDED_PASSES}) WHERE status != 'ok'
 """
@@ -69,7 +71,8 @@ WITH passes AS (
 ), weeks AS (
     SELECT gauge_id, week_start, count(*) AS n_passes, coalesce(sum(unusable), 0)::BIGINT AS nonfinite_predictions,
         median(seconds) AS median_duration_s,
-        sum(rows_scored) FILTER (seconds > 0) / sum(seconds) FILTER (seconds > 0 AND rows_scored IS NOT NULL) AS rows_per_s,
+        sum(rows_scored) FILTER (seconds > 0)
+            / sum(seconds) FILTER (seconds > 0 AND rows_scored IS NOT NULL) AS rows_per_s,
         max(age) AS max_model_age_days, count(*) - count(age) AS unknown_age_passes
     FROM passes GROUP BY ALL
 )
@@ -94,7 +97,8 @@ def _monitoring_pass(features: str, verdicts: str) -> str:
         count(*) - count(prediction) AS nonfinite_predictions FROM fresh GROUP BY gauge_id)
     JOIN ({rolling_pi(OVERLAID_SCORES)}) USING (gauge_id, obs_date)
     JOIN ({flow_anomalies(WATCHED_FEATURES)}) USING (gauge_id, obs_date)
-    JOIN (SELECT DISTINCT gauge_id, drift_share FROM ({drift_figures(seasonal_sides(WATCHED_FEATURES))})) USING (gauge_id)
+    JOIN (SELECT DISTINCT gauge_id, drift_share FROM ({drift_figures(seasonal_sides(WATCHED_FEATURES))}))
+        USING (gauge_id)
     JOIN (SELECT gauge_id, passed AS quality_passed FROM ({verdicts})) USING (gauge_id)
     JOIN ({CHAMPION_STATES}) USING (gauge_id)
     """
@@ -105,7 +109,8 @@ MONITORING_PASS = _monitoring_pass(FEATURE_MATRIX, QUALITY_VERDICTS)
 DAILY_REPORT = f"""
 WITH history AS MATERIALIZED (
     SELECT *, coalesce(copies - 1, 0) AS repeats, DATE '2026-09-01' AS check_date FROM ({MERGED_READINGS})
-    LEFT JOIN (SELECT gauge_id, obs_date, count(*) AS copies FROM ({RAW_DAILY_TABLE}) GROUP BY ALL) USING (gauge_id, obs_date)
+    LEFT JOIN (SELECT gauge_id, obs_date, count(*) AS copies FROM ({RAW_DAILY_TABLE}) GROUP BY ALL)
+        USING (gauge_id, obs_date)
 ), gate AS MATERIALIZED ({quality_verdicts("FROM history")}),
 passing AS MATERIALIZED (SELECT {FINITE_MEASURES} FROM history SEMI JOIN (FROM gate WHERE passed) USING (gauge_id)),
 forecasts AS MATERIALIZED ({next_day_forecasts(all_feature_rows("FROM passing"))}),
@@ -113,7 +118,8 @@ decisions AS (
     FROM ({_monitoring_pass(feature_matrix("FROM passing"), "FROM gate")})
     SEMI JOIN (FROM forecasts WHERE outcome IN ('ok', 'nonfinite')) USING (gauge_id)
 )
-SELECT gauge_id, failed_check, as_of_date, outcome, predicted_flow_cfs, pi, if(passed, status, 'data_quality') AS status,
+SELECT gauge_id, failed_check, as_of_date, outcome, predicted_flow_cfs, pi,
+    if(passed, status, 'data_quality') AS status,
     if(passed, action, 'reject_input') AS action, coalesce(decisions.action = 'retrain', false) AS retrain
 FROM gate LEFT JOIN forecasts USING (gauge_id) LEFT JOIN decisions USING (gauge_id)
 """

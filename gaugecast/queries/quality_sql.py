@@ -4,6 +4,9 @@ from gaugecast.queries.ingest_sql import real_date
 from gaugecast.queries.inputs_sql import MEASURES, NEWEST_DELIVERIES
 
 _REQUEST_RANGES = {"flow_cfs": "0 AND 100000", "precip_mm": "0 AND 500", "tmax_c": "-60 AND 60", "tmin_c": "-60 AND 60"}
+_NULL_CHECKS = " ".join(
+    f"WHEN avg(({column} IS NULL)::INT) FILTER (recency <= 365) > 0.01 THEN 'null_{column}'" for column in MEASURES
+)
 
 DAYS_WITH_DUPLICATES = f"""
 SELECT * FROM ({NEWEST_DELIVERIES}) JOIN (
@@ -28,7 +31,7 @@ def quality_verdicts(days: str) -> str:
             CASE WHEN n_rows < coalesce(max(min_rows), 25000) THEN 'row_count'
                 WHEN duplicates > 0 THEN 'duplicate_dates'
                 WHEN missing_days > 0 THEN 'missing_days'
-                {" ".join(f"WHEN avg(({m} IS NULL)::INT) FILTER (recency <= 365) > 0.01 THEN 'null_{m}'" for m in MEASURES)}
+                {_NULL_CHECKS}
                 WHEN stale_days > 3 THEN 'stale'
                 WHEN bool_or(flow_cfs < 0) THEN 'negative_flow'
                 WHEN bool_or(flow_cfs > 100000) THEN 'flow_too_high'

@@ -15,7 +15,8 @@ LEFT JOIN ({CHAMPIONS}) USING (gauge_id) LEFT JOIN (SELECT run_id, started_at FR
 
 VERSION_HISTORY = f"""
 SELECT v.gauge_id, v.model_version, coalesce(v.model_version = m.model_version, false) AS is_champion,
-    run_id[:8] AS run_prefix, {finite("test_pi")} AS test_pi, {finite("test_rmse")} AS test_rmse, promoted, promotion_reason
+    run_id[:8] AS run_prefix, {finite("test_pi")} AS test_pi, {finite("test_rmse")} AS test_rmse, promoted,
+        promotion_reason
 FROM model_versions v LEFT JOIN ({LAST_MOVES}) m USING (gauge_id) LEFT JOIN training_runs USING (run_id)
 QUALIFY row_number() OVER (PARTITION BY v.gauge_id ORDER BY v.model_version DESC) <= 10
 """
@@ -29,7 +30,8 @@ GROUP BY v.gauge_id, m.model_version
 """
 
 HOLDOUT_METRICS = f"""
-SELECT gauge_id, model_version, count(*) AS n_test, count(*) - count(prediction) AS nonfinite_predictions, {STRICT_METRICS}
+SELECT gauge_id, model_version, count(*) AS n_test, count(*) - count(prediction) AS nonfinite_predictions,
+    {STRICT_METRICS}
 FROM ({model_outputs(f"SELECT * FROM ({SPLIT_FEATURES}) WHERE split_name = 'test'", "FROM model_versions")})
 WHERE run_id IS NOT NULL GROUP BY gauge_id, model_version
 """

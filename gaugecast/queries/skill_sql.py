@@ -20,7 +20,8 @@ def rolling_pi(scores: str, rows: int = 90) -> str:
     return f"""
     SELECT gauge_id, obs_date,
         CASE WHEN count(prediction + actual + persistence) OVER recent = {rows}
-            THEN 1 - sum((prediction - actual) ** 2) OVER recent / nullif(sum((actual - persistence) ** 2) OVER recent, 0)
+            THEN 1 - sum((prediction - actual) ** 2) OVER recent
+                / nullif(sum((actual - persistence) ** 2) OVER recent, 0)
         END AS pi
     FROM ({scores}) WINDOW recent AS (PARTITION BY gauge_id ORDER BY obs_date ROWS {rows - 1} PRECEDING)
     """
@@ -30,7 +31,8 @@ def _skill_by(keys: str) -> str:
     return f"""
     SELECT * REPLACE (coalesce(n_usable, 0) AS n_usable), coalesce(nse > 0 AND pi < 0, false) AS nse_misleads
     FROM (SELECT {keys}, count(*) AS n_scored FROM ({CURRENT_SCORES}) GROUP BY ALL)
-    NATURAL LEFT JOIN (SELECT {keys}, count(*) AS n_usable, {NSE} AS nse, {PI} AS pi FROM ({_USABLE_SCORES}) GROUP BY ALL)
+    NATURAL LEFT JOIN (SELECT {keys}, count(*) AS n_usable, {NSE} AS nse, {PI} AS pi FROM ({_USABLE_SCORES})
+        GROUP BY ALL)
     """
 
 
@@ -48,7 +50,8 @@ WHERE actual IS NOT NULL AND persistence IS NOT NULL GROUP BY ALL
 PERSISTENCE_METRICS = f"""
 SELECT gauge_id, count(*) AS n_pairs, {RMSE} AS rmse, {MAE} AS mae, {NSE} AS nse
 FROM (SELECT gauge_id, ln(1 + flow_cfs) AS prediction, ln(1 + next_flow) AS actual
-    FROM (SELECT *, lead(flow_cfs) OVER (PARTITION BY gauge_id ORDER BY obs_date) AS next_flow FROM ({CURRENT_READINGS}))
+    FROM (SELECT *, lead(flow_cfs) OVER (PARTITION BY gauge_id ORDER BY obs_date) AS next_flow
+        FROM ({CURRENT_READINGS}))
     WHERE flow_cfs > -1 AND next_flow > -1)
 GROUP BY ALL
 """
@@ -69,7 +72,8 @@ FALSE_ALARM_RATES = " UNION ALL ".join(
     f"""
     SELECT gauge_id, {rows} AS window_rows, count(*) AS n_windows, median(pi) AS median_pi, min(pi) AS min_pi,
         quantile_cont(pi, 0.01) AS p01, quantile_cont(pi, 0.05) AS p05, avg((pi < 0)::INT) AS share_below_zero,
-        count(*) FILTER (pi < 0 AND previous >= 0) AS episodes_below_zero, greatest(-1, least(0, p01)) AS suggested_threshold
+        count(*) FILTER (pi < 0 AND previous >= 0) AS episodes_below_zero,
+            greatest(-1, least(0, p01)) AS suggested_threshold
     FROM (SELECT *, lag(pi, 1, 0) OVER (PARTITION BY gauge_id ORDER BY obs_date) AS previous
         FROM ({rolling_pi(CURRENT_SCORES, rows)}) WHERE pi IS NOT NULL)
     GROUP BY gauge_id

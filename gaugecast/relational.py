@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from gaugecast.functions.numbers import magnitude_band
 from gaugecast.functions.rolling import RollingStatistics
@@ -11,6 +12,7 @@ from gaugecast.functions.rolling import RollingStatistics
 GAUGE = ["gauge_id"]
 GAUGE_DAY = ["gauge_id", "obs_date"]
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _COMBINED = {"sum": "{} + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
@@ -52,7 +54,14 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
 
 
 def newest_per_key(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
-    """For each key, the whole row that is highest in ``order``. Superseded rows are dropped before the shuffle."""
+    """For each key, the whole row that is highest in ``order``. Rows that tie must be copies of each other.
+
+    Superseded rows are dropped before the shuffle. Rows of fixed width can be aggregated in a hash table; others
+    must be sorted, and then a limit per key is the faster way.
+    """
+    if len(order) == 1 and all(isinstance(field.dataType, _FIXED_WIDTH) for field in frame.schema):
+        picked = {name: f"max_by({name}, {order[0]})" for name in frame.columns if name not in keys}
+        return aggregate(frame, keys, **picked)
     return top_rows(frame, keys, ", ".join(f"{term} DESC" for term in order), 1)
 
 
@@ -109,5 +118,6 @@ def spread(frame: DataFrame, keys: Sequence[str], tasks_per_core: int = 2) -> Da
     kept, and it grows with both the cluster and the configured shuffle width.
     """
     spark = frame.sparkSession
-    width = max(tasks_per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(width, *keys)
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A count equal to the shuffle width would be dropped as redundant, and the partitions merged after all.
+    return frame.repartition(max(tasks_per_core * spark.sparkContext.defaultParallelism, shuffle_width + 1), *keys)

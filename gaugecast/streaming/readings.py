@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from gaugecast.functions.dates import in_span
 from gaugecast.functions.windows import IN_DATE_ORDER, WHOLE_RECORD
 from gaugecast.operators.documents import parse_flow_pages, unusable_documents, wanted_records
 from gaugecast.operators.features import HISTORY_ROWS, with_predictors
-from gaugecast.operators.quality import load_checks
-from gaugecast.operators.readings import MEASURES, with_finite_measures
+from gaugecast.operators.quality import GAUGE_LOAD, delivery_bitmaps, load_counts, merged_bitmaps
+from gaugecast.operators.readings import MEASURES, PROVENANCE, with_finite_measures
 from gaugecast.plans.workspace import Workspace
 from gaugecast.relational import GAUGE, GAUGE_DAY, derive, newest_per_key, top_rows
 from gaugecast.session import cached, run_together
@@ -32,10 +33,19 @@ def follow_pages(ws: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
 
 
 def follow_loads(ws: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep ``load_checks`` current as loads land."""
-    checks = ws.table("load_checks")
-    counts = load_checks(landing(ws, "daily_readings", pace), ws.config.quality)
-    run_stream(ws, "loads", counts, checks.upsert, pace, stateful=True)
+    """Keep ``load_checks`` current as loads land. ``load_bitmaps`` remembers which deliveries are counted."""
+    seen, checks = ws.table("load_bitmaps"), ws.table("load_checks")
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        with cached(delivery_bitmaps(batch, ws.config.quality)) as bitmaps:
+            if seen.exists():
+                # As constants, the batch's dates let the scan skip the files of all other load dates.
+                span = in_span("load_date", *bitmaps.selectExpr("min(load_date)", "max(load_date)").first())
+                earlier = seen.read().where(span).join(bitmaps, GAUGE_LOAD, "left_semi")
+                bitmaps = merged_bitmaps(bitmaps.unionByName(earlier))
+            checks.upsert(load_counts(seen.upsert(bitmaps, tag)), tag)
+
+    run_stream(ws, "loads", landing(ws, "daily_readings", pace).drop(*PROVENANCE), handle, pace)
     return checks.read()
 
 

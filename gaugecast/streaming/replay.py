@@ -10,15 +10,15 @@ from gaugecast.functions.windows import IN_DATE_ORDER
 from gaugecast.operators.drift import daily_drift
 from gaugecast.operators.events import flow_anomalies
 from gaugecast.operators.features import predictors_where, with_complete
-from gaugecast.operators.quality import apply_checks, days_to_check, running_profile
+from gaugecast.operators.quality import apply_checks, days_with_duplicates, running_profile
 from gaugecast.operators.readings import with_finite_measures
 from gaugecast.operators.registry import champion_ages
 from gaugecast.operators.scoring import score_features
 from gaugecast.operators.skill import rolling_skill
-from gaugecast.plans.monitor import log_decisions, quality_signals, record_scores
+from gaugecast.plans.monitor import log_decisions, quality_signals, record_scores, start_prediction_history
 from gaugecast.plans.workspace import Workspace
 from gaugecast.relational import GAUGE, GAUGE_DAY, derive, project
-from gaugecast.session import cached
+from gaugecast.session import cut_lineage, run_together
 from gaugecast.sources.files import glob_escaped
 from gaugecast.streaming.runner import run_stream
 
@@ -26,60 +26,68 @@ from gaugecast.streaming.runner import run_stream
 def replay(ws: Workspace, first_date: date, now: datetime, ticks_per_batch: int = 1) -> DataFrame:
     """Land the readings from ``first_date`` on in date order, monitor them as a stream, and return the decisions.
 
-    Earlier readings are history. Every signal of a day is computed from what was known at its tick, so
-    ``ticks_per_batch`` changes only the speed. A rerun goes on after the last date that was landed.
+    Earlier readings are history, and are reduced to one row per day just once. Every signal of a day is computed
+    from what was known at its tick, so ``ticks_per_batch`` changes only the speed. A workspace holds one replay: a
+    rerun goes on after the last date that was landed.
     """
-    landed, loads = ws.table("replay_landing"), ws.input("daily_readings")
-    history = loads.where(f"obs_date < {date_literal(first_date)}")
+    loads, landed, known = ws.input("daily_readings"), ws.table("replay_landing"), ws.table("replay_days")
 
     def handle(batch: DataFrame, tag: str) -> None:
         # A landing that was cut short leaves files behind, and its days land again.
         finished = [write.name for write in landed.finished_writes()]
-        ticks = batch.where(batch.folder.isin(finished)).drop("folder")
+        ticks = known.append(days_with_duplicates(batch.where(batch.folder.isin(finished))), tag)
         if first_tick := ticks.selectExpr("min(obs_date)").first()[0]:
-            earlier = history.union(landed.read().where(f"obs_date < {date_literal(first_tick)}"))
-            _monitor_ticks(ws, earlier.union(ticks), first_date, first_tick, now, tag)
+            _monitor_ticks(ws, known.read(), first_date, first_tick, now, tag)
 
     def work_off() -> None:
         days = ws.spark.readStream.schema(landed.layout.schema).parquet(f"{glob_escaped(landed.path)}/*")
         run_stream(ws, "replay", derive(days, folder="split_part(_metadata.file_path, '/', -2)"), handle)
 
-    pending = loads.where(in_span("obs_date", first_date, None)).select("obs_date").distinct()
+    is_replayed = in_span("obs_date", first_date, None)
+    all_dates, landed_dates = (rows.select("obs_date").distinct() for rows in (loads.where(is_replayed), landed.read()))
+    pending, *_ = run_together(
+        ws.spark,
+        all_dates.subtract(landed_dates).collect,
+        lambda: known.append(days_with_duplicates(loads.where(f"NOT {is_replayed}")), "history"),
+        lambda: start_prediction_history(ws),
+    )
     if landed.exists():
         work_off()
-        pending = pending.where(pending.obs_date > landed.read().selectExpr("max(obs_date)").first()[0])
-    for dates in batched(sorted(row.obs_date for row in pending.collect()), ticks_per_batch):
-        landed.append(loads.where(in_span("obs_date", dates[0], dates[-1])))
+    for dates in batched(sorted(row.obs_date for row in pending), ticks_per_batch):
+        landed.append(loads.where(loads.obs_date.isin(*dates)))
         work_off()
 
-    predictions = project(ws.table("prediction_history").read(), "gauge_id", "prediction", as_of="obs_date")
+    scores = ws.table("prediction_history").read().where(is_replayed)
+    predictions = project(scores, "gauge_id", "prediction", as_of="obs_date")
     return ws.table("alerts").read().where("origin = 'replay'").join(predictions, ["gauge_id", "as_of"])
 
 
-def _monitor_ticks(ws: Workspace, loads: DataFrame, first_date: date, first_tick: date, now: datetime, tag: str) -> None:
+def _monitor_ticks(ws: Workspace, days: DataFrame, first_date: date, first_tick: date, now: datetime, tag: str) -> None:
     """Score and judge the days whose outcome, the next reading, arrives with these ticks."""
-    limits, champions = ws.config.monitor, ws.champions()
-    is_due = f"obs_date >= {date_literal(first_date)} AND lead(obs_date) {IN_DATE_ORDER} >= {date_literal(first_tick)}"
-    with cached(derive(days_to_check(loads), due=is_due)) as days:
-        readings = with_finite_measures(days)
-        scores = record_scores(ws, score_features(predictors_where(readings, "due").where("complete"), champions), tag)
-        watched = with_complete(readings).where("complete")
-        # A day is judged by the record as it stands when its outcome arrives.
-        arrivals = running_profile(days, ws.config.quality).where(in_span("obs_date", first_tick, None))
-        verdicts = apply_checks(arrivals, ws.input("gauges"), "obs_date", ws.config.quality)
-        signals = scores.join(champion_ages(champions, ws.registry("training_runs"), now).drop("run_id"), GAUGE)
-        for daily_signal in (
-            rolling_skill(ws.table("prediction_history").read(), limits.pi_window_rows),
-            quality_signals(verdicts, "previous_date AS obs_date"),
-            flow_anomalies(watched, "due", limits),
-            daily_drift(watched, "due", limits).withColumnRenamed("as_of", "obs_date"),
-        ):
-            signals = signals.join(daily_signal, GAUGE_DAY, "left")
-        signals = derive(
-            signals,
-            as_of="obs_date",
-            logged_at=instant_literal(now),
-            rows_scored="1",
-            nonfinite_predictions="int(prediction IS NULL)",
-        )
-        log_decisions(ws, signals, "replay", tag)
+    next_date = f"lead(obs_date) {IN_DATE_ORDER}"
+    is_due = f"obs_date >= {date_literal(first_date)} AND {next_date} >= {date_literal(first_tick)}"
+    readings, limits, champions = derive(with_finite_measures(days), due=is_due), ws.config.monitor, ws.champions()
+    watched = with_complete(readings).where("complete")
+    # A day is judged by the record as it stands when its outcome arrives.
+    arrivals = running_profile(days, ws.config.quality).where(in_span("obs_date", first_tick, None))
+    verdicts = apply_checks(arrivals, ws.input("gauges"), "obs_date", ws.config.quality)
+    data_signals = (
+        flow_anomalies(watched, "due", limits)
+        .join(quality_signals(verdicts, "previous_date AS obs_date"), GAUGE_DAY)
+        .join(daily_drift(watched, "due", limits).withColumnRenamed("as_of", "obs_date"), GAUGE_DAY, "left")
+        .join(champion_ages(champions, ws.registry("training_runs"), now), GAUGE)
+    )
+    scores, data_signals = run_together(
+        ws.spark,
+        lambda: record_scores(ws, score_features(predictors_where(readings, "due").where("complete"), champions), tag),
+        lambda: cut_lineage(data_signals),
+    )
+    skill = rolling_skill(ws.table("prediction_history").read(), limits.pi_window_rows)
+    signals = derive(
+        scores.join(data_signals, GAUGE_DAY).join(skill.where(in_span("obs_date", first_date, None)), GAUGE_DAY),
+        as_of="obs_date",
+        logged_at=instant_literal(now),
+        rows_scored="1",
+        nonfinite_predictions="int(prediction IS NULL)",
+    )
+    log_decisions(ws, signals, "replay", tag)

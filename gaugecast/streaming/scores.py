@@ -24,8 +24,9 @@ def follow_settlements(ws: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
         obs_date="date_sub(obs_date, 1)",
         outcome=f"log1p({finite('flow_cfs')})",
     )
+    logged = clean_scores(landing(ws, "prediction_log", pace), "run_id")
     days = aggregate(
-        clean_scores(landing(ws, "prediction_log", pace)).unionByName(outcomes, allowMissingColumns=True),
+        logged.unionByName(outcomes, allowMissingColumns=True),
         GAUGE_DAY,
         run_id="max_by(run_id, score_id)",
         prediction="max_by(prediction, score_id)",
@@ -50,5 +51,5 @@ def follow_skill(ws: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
         windows = aggregate(advanced_tails(triggers, batch, newest), GAUGE, **figures)
         triggers.upsert(derive(windows, retrain=f"(pi < {double(limits.pi_threshold)}) IS TRUE"), tag)
 
-    run_stream(ws, "skill", clean_scores(landing(ws, "prediction_log", pace)).drop("run_id"), handle, pace)
+    run_stream(ws, "skill", clean_scores(landing(ws, "prediction_log", pace)), handle, pace)
     return triggers.read().drop("tail")

@@ -182,5 +182,6 @@ def _signals() -> list[dict]:
 
 def _trials() -> list[dict]:
     errors = [None, [0.3] * 5, [0.1] * 4, [0.2] * 5, [0.1, nan, 0.1, 0.1, 0.1], [0.2] * 5, [0.1, None, 0.1, 0.1, inf]]
-    searched = [make.trial(SOUND, f"run-{SOUND}-100", 40_000 * at, folds, max_depth=at) for at, folds in enumerate(errors)]
+    run_id = f"run-{SOUND}-100"
+    searched = [make.trial(SOUND, run_id, 40_000 * at, folds, max_depth=at) for at, folds in enumerate(errors)]
     return [*searched, make.trial(HOLES, "unknown-run", 0, [0.5] * 5), make.trial(CONSTANT, "failed-run", 0, [])]

@@ -7,7 +7,14 @@ import pandas as pd
 import pytest
 
 from gaugecast.config import SplitSizes
-from gaugecast.operators.features import PREDICTORS, TARGET, feature_matrix, predictor_names, predictors_in, with_predictors
+from gaugecast.operators.features import (
+    PREDICTORS,
+    TARGET,
+    feature_matrix,
+    predictor_names,
+    predictors_in,
+    with_predictors,
+)
 from gaugecast.operators.splits import split_features, with_split
 from gaugecast.plans.features import build_features, refresh_features
 from gaugecast.plans.workspace import Workspace
@@ -25,7 +32,8 @@ def test_rolling_predictors_equal_a_fresh_computation_even_after_a_wild_value(wo
     for days in (3, 7, 14, 30):
         np.testing.assert_array_equal(found[f"flow_lag_{days}"], flow.shift(days))
         for name, statistic in statistics.items():
-            np.testing.assert_allclose(found[f"flow_roll_{name}_{days}d"], flow.rolling(days).apply(statistic), rtol=1e-12)
+            expected = flow.rolling(days).apply(statistic)
+            np.testing.assert_allclose(found[f"flow_roll_{name}_{days}d"], expected, rtol=1e-12)
     np.testing.assert_allclose(found[TARGET], np.log1p(flow.shift(-1)))
 
 
@@ -41,7 +49,8 @@ def test_ready_means_that_no_predictor_is_null(spark, network, memory, n_predict
 def test_the_written_table_keeps_provenance_and_names_its_own_predictors(workspace):
     stored = build_features(workspace(daily_readings=make.record(1, 45, qualifier="ICE")))
     assert predictors_in(stored.schema) == list(PREDICTORS)
-    assert sorted((row.obs_date, row.qualifier) for row in stored.collect()) == [(day, "ICE") for day in make.dates(45)[30:-1]]
+    rows = sorted(stored.select("obs_date", "qualifier").collect())
+    assert rows == [(day, "ICE") for day in make.dates(45)[30:-1]]
 
 
 def test_a_refreshed_table_equals_a_rebuild_and_a_second_refresh_finds_nothing(spark, network):
@@ -57,6 +66,12 @@ def test_split_sizes_for_long_and_short_records(workspace):
     ws = workspace(daily_readings=[row for rows in (1, 2, 20, 25, 100) for row in make.record(rows, rows + 31)])
     split = with_split(feature_matrix(ws.readings()), sizes)
     counts = split.groupBy("gauge_id").pivot("split_name", ["train", "purge", "test"]).count().fillna(0)
-    assert sorted(map(tuple, counts.collect())) == [(1, 0, 0, 1), (2, 0, 1, 1), (20, 0, 1, 19), (25, 0, 5, 20), (100, 70, 10, 20)]
+    assert sorted(map(tuple, counts.collect())) == [
+        (1, 0, 0, 1),
+        (2, 0, 1, 1),
+        (20, 0, 1, 19),
+        (25, 0, 5, 20),
+        (100, 70, 10, 20),
+    ]
     direct = split_features(ws.readings(), "train", sizes)
     assert_same_rows(direct.toArrow(), split.where("split_name = 'train'").select(direct.columns).toArrow())

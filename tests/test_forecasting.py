@@ -37,4 +37,5 @@ def test_gauges_without_scores_are_reported_with_the_cause(workspace):
         champion_moves=[make.move(1, 1), make.move(3, 1)],
     )
     assert sorted(row.obs_date.day for row in score_span(ws, start=date(2026, 8, 27)).collect()) == [27, 28, 29]
-    assert dict(ws.table("unscored_gauges").read().collect()) == {2: "no_champion", 3: "no_rows_in_span", 4: "no_champion"}
+    causes = dict(ws.table("unscored_gauges").read().collect())
+    assert causes == {2: "no_champion", 3: "no_rows_in_span", 4: "no_champion"}

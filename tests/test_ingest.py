@@ -16,11 +16,12 @@ from tests.comparing import assert_same_rows, run_sql
 @pytest.fixture
 def landed(workspace):
     days = [{"time": day, "value": "70"} for day in ("2026-08-29", "2026-08-30", "2026-08-31", "someday")]
+    weather = make.weather_payload(["2026-08-30"], [9], [20], [10])
     # The cut-off payloads are made up for the test.
     return workspace(
         daily_readings=make.record(1, 5, precip_mm=1.0),
         flow_pages=[make.page(1, 7, make.flow_payload(days)), make.page(1, 6, '{"features": [')],
-        weather_responses=[make.response(1, make.weather_payload(["2026-08-30"], [9], [20], [10])), make.response(1, "{")],
+        weather_responses=[make.response(1, weather), make.response(1, "{")],
     )
 
 

@@ -84,12 +84,12 @@ def test_a_restarted_daily_run_retrains_only_marked_gauges_and_doubles_nothing(w
         "decide",
         "retrain",
         "registry",
-        "rollback --all",
+        "rollback --gauges all",
         "tune --methods random --trials 2",
         "compare-searches",
         "select-settings",
         "backtest --cut 2020-01-01",
-        "replay --start 2026-08-01",
+        "replay --cut 2026-08-01",
         "stream skill --files-per-batch 1",
     ],
 )
@@ -102,5 +102,6 @@ def test_every_command_reports_empty_tables_without_failing(workspace, capsys, j
 def test_the_command_line_passes_on_the_run_time_and_the_configuration(workspace, tmp_path, capsys):
     ws = workspace(daily_readings=make.record(1, 5))
     (config := tmp_path / "limits.toml").write_text("[quality]\ndefault_min_rows = 5")
-    main(["validate", "--input", ws.input_dir, "--output", ws.output_dir, "--config", str(config), "--now", "2026-09-09"])
+    folders = ["--input", ws.input_dir, "--output", ws.output_dir]
+    main(["validate", *folders, "--config", str(config), "--now", "2026-09-09"])
     assert "the newest reading is 10 days old" in capsys.readouterr().out

@@ -77,11 +77,13 @@ def test_seasonal_psi_around_leap_days_year_ends_and_holes(patchy_record, width,
     ends = [date(2024, 2, 29), date(2024, 5, 28), date(2024, 12, 31), date(2025, 1, 1), date(2025, 3, 30)]
     ends += [date(2000, 1, 1), date(2030, 1, 1), days[0], days[1999], days[2000], *days[::611]]
     limits = MonitorLimits(reference_pad_days=pad, reference_years=years, min_values=5)
-    found = seasonal_psi(np.array(days, "M8[D]"), np.array([*patchy_record.values()]), np.array(ends, "M8[D]"), width, limits)
+    values = np.array([*patchy_record.values()])
+    known = {day: value for day, value in patchy_record.items() if value >= 0}
+    found = seasonal_psi(np.array(days, "M8[D]"), values, np.array(ends, "M8[D]"), width, limits)
     for end, *figures in zip(ends, *found):
         window = [day for day in days if 0 <= (end - day).days < width]
         earlier = brute_force.seasonal_reference(days, window[0], window[-1], pad, years) if window else []
-        current, reference = ([patchy_record[day] for day in side if patchy_record[day] >= 0] for side in (window, earlier))
+        current, reference = ([known[day] for day in side if day in known] for side in (window, earlier))
         psi = brute_force.psi(reference, current) if current and len(reference) >= 5 else nan
         assert figures == pytest.approx([len(current), len(reference), psi], nan_ok=True), end
 

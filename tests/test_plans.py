@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gaugecast.operators.features import feature_matrix, features_in_span
+from gaugecast.operators.readings import current_readings
 from gaugecast.operators.requests import answer_requests
 from gaugecast.operators.scoring import score_features
 from gaugecast.plans.workspace import Workspace
 from gaugecast.queries import drift, events, exploration, features, monitoring, quality, registry, skill, tuning
+from gaugecast.sources.inputs import read_input
 
 
 def plan(frame: DataFrame) -> str:
@@ -64,10 +66,12 @@ def test_no_cross_join_single_task_or_row_by_row_python(spark, network, query):
     assert not re.findall("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan(query(spark, network)))
 
 
-def test_features_stay_in_the_jvm_and_superseded_rows_go_before_the_shuffle(spark, network):
-    text = plan(feature_matrix(Workspace.scratch(spark, network).readings()))
-    assert "Arrow" not in text and "qualifier" not in text
-    assert re.search(r"Exchange hashpartitioning\(gauge_id, obs_date.*\n.*WindowGroupLimit.*Partial", text)
+@pytest.mark.parametrize(("kept", "reducer"), [([], "partial_max_by"), (["qualifier"], "WindowGroupLimit.*Partial")])
+def test_features_stay_in_the_jvm_and_superseded_rows_go_before_the_shuffle(spark, network, kept, reducer):
+    readings = current_readings(read_input(spark, network, "daily_readings"), *kept)
+    text = plan(feature_matrix(readings, keep=kept))
+    assert "Arrow" not in text and "approval_status" not in text
+    assert re.search(rf"Exchange hashpartitioning\(gauge_id, obs_date.*\n.*{reducer}", text)
 
 
 def test_scoring_shuffles_no_feature_row(spark, network):

@@ -25,8 +25,8 @@ from tests.comparing import run_sql
 
 
 def rolled_pi(scores: pd.DataFrame, rows: int) -> pd.Series:
-    model, baseline = (((scores[name] - scores.actual) ** 2).rolling(rows).sum() for name in ("prediction", "persistence"))
-    return 1 - model / baseline
+    model, baseline = ((scores[name] - scores.actual) ** 2 for name in ("prediction", "persistence"))
+    return 1 - model.rolling(rows).sum() / baseline.rolling(rows).sum()
 
 
 def test_held_out_forecasts_beat_persistence_and_come_from_the_saved_models(workspace):
@@ -85,12 +85,14 @@ def test_candidates_meet_the_champion_on_todays_holdout(spark, network, query):
     for gauge, row in candidates.items():
         assert row.champion_pi == pytest.approx(champion_pi.get(gauge))
         assert row.candidate_version == newest.get(gauge, 0) + 1
-        holds_up = row.candidate_pi is not None and (row.champion_pi is None or row.candidate_pi >= row.champion_pi - 0.02)
-        assert row.promoted == holds_up
+        bar = -np.inf if row.champion_pi is None else row.champion_pi - 0.02
+        assert row.promoted == (row.candidate_pi is not None and row.candidate_pi >= bar)
 
 
 def test_a_stop_leaves_the_champion_a_rerun_promotes_once_and_a_bad_candidate_never_serves(workspace, stop_before):
-    ws = workspace(daily_readings=make.record(1, 800), model_versions=[make.version(1, 4)], champion_moves=[make.move(1, 4)])
+    ws = workspace(
+        daily_readings=make.record(1, 800), model_versions=[make.version(1, 4)], champion_moves=[make.move(1, 4)]
+    )
     stop_before("training_runs")
     with pytest.raises(Stopped):
         retrain(ws, NOW)
@@ -100,13 +102,17 @@ def test_a_stop_leaves_the_champion_a_rerun_promotes_once_and_a_bad_candidate_ne
     assert (good.model_version, good.promoted, good.champion_version, good.n_estimators) == (5, "true", 4, 300)
     bad = retrain(ws, NOW, CRIPPLED_SETTINGS).first()
     assert (bad.model_version, bad.promoted, bad.settings_source) == (6, "false", CRIPPLED_SETTINGS)
-    assert bad.test_pi < 0 and bad.champion_pi == pytest.approx(good.test_pi) and bad.promotion_reason.startswith("loses")
+    assert bad.test_pi < 0 and bad.champion_pi == pytest.approx(good.test_pi)
+    assert bad.promotion_reason.startswith("loses")
     assert sorted(row.model_version for row in ws.registry("model_versions").collect()) == [4, 5, 6]
     assert forecast(ws).first().run_id == good.run_id
 
 
 def test_a_gauges_own_selected_settings_take_precedence(workspace):
-    trials = [make.trial(1, "search", 0, [0.3] * 5, max_depth=9), make.trial(1, "search", 1, [0.2] * 5, max_depth=2, n_estimators=7)]
+    trials = [
+        make.trial(1, "search", 0, [0.3] * 5, max_depth=9),
+        make.trial(1, "search", 1, [0.2] * 5, max_depth=2, n_estimators=7),
+    ]
     ws = workspace(daily_readings=make.record(1, 500) + make.record(2, 500), tuning_trials=trials)
     select_gauge_settings(ws, NOW)
     runs = by_gauge(retrain(ws, NOW + timedelta(1)))
