@@ -90,7 +90,10 @@ JOBS = {
         ["--settings"],
     ),
     "ingest": Job("build the raw daily table from landed documents", lambda ws, _: ingest.ingest(ws)),
-    "merge": Job("ingest, then upsert the fetched days into the history", lambda ws, _: ingest.ingest_and_merge(ws)),
+    "merge": Job(
+        "ingest, then upsert the fetched days into the history that all later jobs read",
+        lambda ws, args: ingest.ingest_and_merge(ws, args.now),
+    ),
     "compact": Job("reduce the appended loads to one row per gauge and day", lambda ws, _: ingest.compact(ws)),
     "validate": Job("run the quality gate", lambda ws, args: quality.validate(ws, args.now.date())),
     "quarantine": Job("set out-of-range readings apart", lambda ws, _: quality.quarantine(ws)),

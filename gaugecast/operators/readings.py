@@ -53,7 +53,7 @@ def fetched_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     The fetched flow and its provenance always win. Weather arrives separately and may lag, so a fetched day that
     has none keeps the stored weather.
     """
-    previous = project(stored, *GAUGE_DAY, stored=f"struct({', '.join(READING_VALUES)})")
+    previous = project(stored, *GAUGE_DAY, "reading_id", stored=f"struct({', '.join(READING_VALUES)})")
     no_weather = f"coalesce({', '.join(WEATHER)}) IS NULL"
     merged = derive(
         fetched.join(previous, GAUGE_DAY, "left"),
@@ -61,7 +61,7 @@ def fetched_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     )
     same = " AND ".join(f"{column} <=> stored.{column}" for column in READING_VALUES)
     change = first_label({"inserted": "stored IS NULL", "unchanged": same}, "updated")
-    return project(merged, *GAUGE_DAY, *READING_VALUES, change=change)
+    return project(merged, *GAUGE_DAY, "reading_id", *READING_VALUES, change=change)
 
 
 def revised_flows(loads: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def answer_requests(
     """
     demand = aggregate(requests, GAUGE, n_groups=f"ceil(count(*) / {requests_per_group})")
     rows = derive(_newest_rows(requests, limits).join(demand, GAUGE), salt="pmod(xxhash64(request_id), n_groups)")
-    models = derive(champions.join(demand, GAUGE), salt="explode(sequence(0L, n_groups - 1))")
+    models = derive(champions.join(demand, GAUGE, "left"), salt="explode(sequence(0L, n_groups - 1))")
     scored = apply_models(rows, models, [*REQUEST, "refusal", "obs_date"], by=["gauge_id", "salt"])
     failures = {"no_model": "run_id IS NULL", "nonfinite": f"{FORECAST_CFS} IS NULL"}
     answer = {"as_of_date": "obs_date", "predicted_flow_cfs": f"bround({FORECAST_CFS}, 1)", "run_id": "run_id"}

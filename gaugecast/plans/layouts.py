@@ -25,6 +25,10 @@ _SEARCH_RESULT = (
     "test_mae DOUBLE, test_nse DOUBLE, test_pi DOUBLE, efficiency DOUBLE"
 )
 
+_CSV = {"file_format": "csv", "options": {"header": "true", "escape": '"'}}
+# A model is a row of up to megabytes. Readers decode a row group at a time, so these are kept small.
+_FEW_MODELS_PER_ROW_GROUP = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+
 
 def _numbers(*names: str) -> str:
     return ", ".join(f"{name} {'INT' if name in ('month_no', 'is_high_flow') else 'DOUBLE'}" for name in names)
@@ -43,7 +47,7 @@ LAYOUTS = {
     "quarantined_pages": TableLayout(f"{INPUT_SCHEMAS['flow_pages']}, problem STRING", ("page_id",)),
     "quarantined_responses": TableLayout(f"{INPUT_SCHEMAS['weather_responses']}, problem STRING", ("response_id",)),
     "undated_records": TableLayout(_RECORD),
-    "reading_history": TableLayout(f"{_DAY}, {_FLOW}, {_WEATHER}, change STRING", _GAUGE_DAY),
+    "reading_history": TableLayout(f"{_READING}, loaded_at TIMESTAMP, change STRING", _GAUGE_DAY),
     "compact_readings": TableLayout(
         f"{_READING}, deliveries BIGINT, obs_year INT", partitions={"obs_year": "year(obs_date)"}
     ),
@@ -87,7 +91,7 @@ LAYOUTS = {
         "predicted_flow_cfs DOUBLE, pi DOUBLE, status STRING, action STRING, retrain BOOLEAN"
     ),
     # Registry. These three continue the input tables of the same names.
-    "model_versions": TableLayout(f"{_SAVED_MODEL}, registered_at TIMESTAMP"),
+    "model_versions": TableLayout(f"{_SAVED_MODEL}, registered_at TIMESTAMP", options=_FEW_MODELS_PER_ROW_GROUP),
     "champion_moves": TableLayout(INPUT_SCHEMAS["champion_moves"]),
     "training_runs": TableLayout(
         f"{INPUT_SCHEMAS['training_runs']}, model_version BIGINT, n_train BIGINT, n_test BIGINT, {TREE_SETTINGS}, "
@@ -98,7 +102,7 @@ LAYOUTS = {
         "gauge_id BIGINT, from_version BIGINT, to_version BIGINT, rolled_back BOOLEAN, serving_version BIGINT"
     ),
     # Experiments and tuning
-    "experiment_models": TableLayout(f"experiment STRING, {_SAVED_MODEL}"),
+    "experiment_models": TableLayout(f"experiment STRING, {_SAVED_MODEL}", options=_FEW_MODELS_PER_ROW_GROUP),
     "backtest_scores": TableLayout(f"{_DAY}, {_SCORE}"),
     "backtest_false_alarms": TableLayout(
         "gauge_id BIGINT, window_rows INT, n_windows BIGINT, median_pi DOUBLE, min_pi DOUBLE, p01 DOUBLE, p05 DOUBLE, "
@@ -106,11 +110,11 @@ LAYOUTS = {
     ),
     "search_trials": TableLayout(f"{_SEARCH}, trial_no INT, {TREE_SETTINGS}, fold_rmse ARRAY<DOUBLE>, cv_rmse DOUBLE"),
     "search_results": TableLayout(_SEARCH_RESULT),
-    "tuning_comparison": TableLayout(f"{_SEARCH_RESULT}, selected BOOLEAN", file_format="csv"),
+    "tuning_comparison": TableLayout(f"{_SEARCH_RESULT}, selected BOOLEAN", **_CSV),
     "past_search_comparison": TableLayout(
         "run_id STRING, gauge_id BIGINT, tuning_method STRING, n_trials BIGINT, best_cv_rmse DOUBLE, "
         "best_trial_no INT, efficiency DOUBLE, duration_s DOUBLE, test_rmse DOUBLE, test_nse DOUBLE, test_pi DOUBLE",
-        file_format="csv",
+        **_CSV,
     ),
     "gauge_settings": TableLayout(
         "gauge_id BIGINT, run_id STRING, trial_no INT, tuning_method STRING, best_cv_rmse DOUBLE, test_rmse DOUBLE, "

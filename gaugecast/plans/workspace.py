@@ -13,7 +13,7 @@ from gaugecast.operators import registry
 from gaugecast.operators.readings import current_readings
 from gaugecast.plans.layouts import LAYOUTS
 from gaugecast.sources import files
-from gaugecast.sources.inputs import read_input
+from gaugecast.sources.inputs import read_delivered_columns, read_input
 from gaugecast.sources.tables import Table, TableLayout
 
 
@@ -46,16 +46,23 @@ class Workspace:
         return read_input(self.spark, self.input_dir, name)
 
     def has_input(self, name: str) -> bool:
-        """Whether an input table was delivered. A new deployment has no registry or prediction log yet."""
+        """Whether an input table was delivered. A new deployment has no readings, registry or scores yet."""
         return files.exists(self.spark, f"{self.input_dir}/{name}.parquet")
 
     def table(self, name: str, layout: TableLayout | None = None) -> Table:
         """A written table."""
         return Table(self.spark, f"{self.output_dir}/{name}", layout or LAYOUTS[name])
 
+    def loads(self, only_delivered_columns: bool = False) -> DataFrame:
+        """The stored readings: the merged history once a merge has made one, and until then the delivered loads."""
+        if (history := self.table("reading_history")).exists():
+            return history.read().drop("change").fillna({"reading_id": 0})
+        read = read_delivered_columns if only_delivered_columns else read_input
+        return read(self.spark, self.input_dir, "daily_readings")
+
     def readings(self) -> DataFrame:
         """The current reading of every gauge and day."""
-        return current_readings(self.input("daily_readings"))
+        return current_readings(self.loads())
 
     def registry(self, name: str) -> DataFrame:
         """A registry table: the delivered rows, if there are any, and those that jobs have added since."""

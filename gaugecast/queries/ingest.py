@@ -9,6 +9,7 @@ from gaugecast.operators.paging import page_chains
 from gaugecast.operators.readings import revised_flows
 from gaugecast.plans import ingest
 from gaugecast.plans.workspace import Workspace
+from gaugecast.queries import REPORT_TIME
 from gaugecast.relational import GAUGE, aggregate
 from gaugecast.sources.inputs import read_input
 
@@ -46,7 +47,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_fetched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after the fetched days are upserted into it, with what that did to each row."""
-    return ingest.ingest_and_merge(Workspace.scratch(spark, data_dir))
+    return ingest.ingest_and_merge(Workspace.scratch(spark, data_dir), REPORT_TIME)
 
 
 def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,7 @@ class TableLayout:
     """A table's columns and, for upserts, its key.
 
     Of rows with one key, the one written last wins, unless ``precedence`` gives expressions that decide first.
-    ``partitions`` maps the folder columns of a table that is only ever replaced to their expressions. CSV files
-    get a header.
+    ``partitions`` maps the folder columns of a table that is only ever replaced to their expressions.
     """
 
     schema: str
@@ -42,6 +41,7 @@ class TableLayout:
     precedence: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 class Write(NamedTuple):
@@ -135,7 +135,7 @@ class Table:
     def _scan(self, writes: list[Write]) -> DataFrame:
         schema = self.layout.schema + (f", _write_no BIGINT, {DELETED} BOOLEAN" if self.layout.keys else "")
         paths = [files.glob_escaped(write.path) for write in writes]
-        return self.spark.read.load(paths, self.layout.file_format, schema, header=True)
+        return self.spark.read.load(paths, self.layout.file_format, schema, **self.layout.options)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(f"{DELETED} IS NOT TRUE").drop("_write_no", DELETED) if self.layout.keys else rows
@@ -157,5 +157,5 @@ class Table:
         rows = rows.selectExpr(*columns)
         writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions) if partitions else rows.write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(write.path, self.layout.file_format, header=True)
+        writer.save(write.path, self.layout.file_format, **self.layout.options)
         return self._visible(self._scan([write]))

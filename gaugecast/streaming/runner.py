@@ -1,8 +1,9 @@
 """Starting a stream so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -61,19 +63,22 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(process)
-    with _state_on_disk(ws.spark):
+    # A run of a single batch has no further use for its state stores, so it releases them at once.
+    release = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"} if pace == CATCH_UP else {}
+    with _unless_set(ws.spark, _STATE_SETTINGS | release if stateful else {}):
         query = writer.start(checkpointLocation=f"{ws.output_dir}/checkpoints/{name}")
     query.awaitTermination()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies the settings as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for as long as a starting stream needs to copy them."""
+    with _STARTING:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

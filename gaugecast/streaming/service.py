@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from gaugecast.operators.decisions import decide
 from gaugecast.operators.requests import hourly_outcomes
 from gaugecast.plans.forecast import record_answers
 from gaugecast.plans.monitor import log_decisions
@@ -22,7 +23,9 @@ def follow_signals(ws: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
         return top_rows(decisions, GAUGE, "logged_at DESC, pass_id DESC", RECENT_ALERTS)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        decisions = log_decisions(ws, batch, "signals", tag).selectExpr("gauge_id", "logged_at", *_SHOWN)
+        logged_by_batch_job = ws.table("alerts").read().where("origin = 'decide'")
+        log_decisions(ws, batch.join(logged_by_batch_job, "pass_id", "left_anti"), "stream", tag)
+        decisions = decide(batch, ws.config.monitor).selectExpr("gauge_id", "logged_at", *_SHOWN)
         newest_first = f"sort_array(collect_list({tail_entry(decisions)}), false)"
         recent.upsert(aggregate(advanced_tails(recent, decisions, newest), GAUGE, tail=newest_first), tag)
 

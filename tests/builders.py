@@ -39,13 +39,19 @@ def arrow_schema(name: str) -> pa.Schema:
         return connection.sql(f"SET timezone = 'UTC'; CREATE TABLE t ({columns}); FROM t").to_arrow_table().schema
 
 
+def deliver(folder: str | Path, name: str, rows: list[dict] | pa.Table) -> None:
+    """Add a file to an input table."""
+    (table := Path(folder, f"{name}.parquet")).mkdir(parents=True, exist_ok=True)
+    rows = pa.Table.from_pylist(rows, arrow_schema(name)) if isinstance(rows, list) else rows
+    pq.write_table(rows, table / f"part-{next(_ids)}.parquet")
+
+
 def write_inputs(folder: Path, tables: dict[str, list[dict]], on_top_of: Path | None = None) -> str:
-    """Write every input table as a folder of files."""
+    """Write every input table, empty if no rows are given."""
     for name in INPUT_SCHEMAS:
-        (table := folder / f"{name}.parquet").mkdir()
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), arrow_schema(name)), table / "made-up.parquet")
+        deliver(folder, name, tables.get(name, []))
         if on_top_of:
-            pq.write_table(pq.read_table(on_top_of / f"{name}.parquet"), table / "sample.parquet")
+            deliver(folder, name, pq.read_table(on_top_of / f"{name}.parquet"))
     return str(folder)
 
 

@@ -1,7 +1,7 @@
 """Ingest, merging, compaction and page chains."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -9,7 +9,7 @@ from gaugecast.operators.paging import page_chains
 from gaugecast.plans.ingest import compact, compacted_span, ingest, ingest_and_merge
 from gaugecast.queries.ingest_sql import PAGE_CHAINS
 from tests import builders as make
-from tests.builders import Stopped
+from tests.builders import NOW, Stopped
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -35,22 +35,31 @@ def test_what_cannot_be_read_is_quarantined_with_its_payload(landed, caplog):
 
 
 def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_no_value(landed, stop_before):
-    merged = ingest_and_merge(landed, "first").orderBy("obs_date").collect()
+    merged = ingest_and_merge(landed, NOW).orderBy("obs_date").collect()
     assert [(row.change, row.precip_mm) for row in merged[2:]] == [
         ("kept", 1.0),
         ("updated", 1.0),
         ("updated", 9.0),
         ("inserted", None),
     ]
+    stored = sorted(landed.table("reading_history").read().collect())
     stop_before("reading_history")
     with pytest.raises(Stopped):
-        ingest_and_merge(landed, "second")
-    assert landed.table("reading_history").read().orderBy("obs_date").collect() == merged
-    again = ingest_and_merge(landed, "second").orderBy("obs_date").collect()
+        ingest_and_merge(landed, NOW + timedelta(1))
+    assert sorted(landed.table("reading_history").read().collect()) == stored
+    again = ingest_and_merge(landed, NOW + timedelta(1)).orderBy("obs_date").collect()
     assert [row[:-1] for row in again] == [row[:-1] for row in merged]
     assert {row.change for row in again} == {"kept", "unchanged"}
 
 
+def test_deliveries_after_a_merge_reach_the_history_with_the_next_one(landed):
+    ingest_and_merge(landed, NOW)
+    make.deliver(landed.input_dir, "daily_readings", make.record(1, 1, date(2026, 8, 27), flow_cfs=5.0))
+    ingest_and_merge(landed, NOW + timedelta(1))
+    flows = {row.obs_date.day: row.flow_cfs for row in landed.readings().collect()}
+    assert (len(flows), flows[27], flows[31]) == (6, 5.0, 70.0)
+
+
 def test_span_reads_are_closed_and_open_only_their_years(workspace):
     ws = workspace(daily_readings=make.record(1, 800))
     compact(ws)

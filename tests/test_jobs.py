@@ -5,8 +5,10 @@ from datetime import date, timedelta
 import pytest
 
 from gaugecast.cli import main
+from gaugecast.operators.readings import WEATHER
 from gaugecast.plans.daily import run_daily
 from gaugecast.plans.monitor import log_recorded_passes, monitor
+from gaugecast.plans.workspace import Workspace
 from tests import builders as make
 from tests.builders import NOW, Stopped, by_gauge
 
@@ -99,6 +101,20 @@ def test_every_command_reports_empty_tables_without_failing(workspace, capsys, j
     assert "nothing to report" in capsys.readouterr().out
 
 
+def test_a_new_deployment_gets_from_landed_documents_to_a_forecast(spark, tmp_path):
+    rows, ws = make.record(1, 520), Workspace(spark, str(tmp_path / "input"), str(tmp_path / "output"))
+    days = [row["obs_date"].isoformat() for row in rows]
+    flows = make.flow_payload([{"time": day, "value": row["flow_cfs"]} for day, row in zip(days, rows)])
+    weather = make.weather_payload(days, *([row[name] for row in rows] for name in WEATHER))
+    make.deliver(ws.input_dir, "gauges", [make.gauge_row(1)])
+    make.deliver(ws.input_dir, "flow_pages", [make.page(1, 1, flows)])
+    make.deliver(ws.input_dir, "weather_responses", [make.response(1, weather)])
+    for job in ("merge", "retrain", "forecast"):
+        main([job, "--input", ws.input_dir, "--output", ws.output_dir])
+    (forecast,) = ws.table("forecasts").read().collect()
+    assert (forecast.as_of_date, forecast.outcome) == (make.LAST_DAY, "ok")
+
+
 def test_the_command_line_passes_on_the_run_time_and_the_configuration(workspace, tmp_path, capsys):
     ws = workspace(daily_readings=make.record(1, 5))
     (config := tmp_path / "limits.toml").write_text("[quality]\ndefault_min_rows = 5")
