@@ -1,12 +1,11 @@
-"""Distribution drift by the population stability index (PSI), and the studies that calibrate its limits.
+"""Drift of inputs, outputs and errors against the same season in earlier years.
 
 Drift is evidence, not a reason to retrain: a wet spring drifts the inputs while the model stays sound.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
@@ -14,110 +13,32 @@ from pyspark.sql import functions as F
 
 from gaugecast.config import DEFAULTS, MonitorLimits
 from gaugecast.functions.dates import in_span
-from gaugecast.functions.labels import first_label, rows_of, text_literal
-from gaugecast.functions.numbers import double, round9, sorted_quantile
+from gaugecast.functions.labels import rows_of
+from gaugecast.functions.numbers import double
 from gaugecast.functions.skill import ERROR, METRICS
-from gaugecast.kernels.columns import matrix, nullable
-from gaugecast.kernels.samples import LEAST_SHARE, PSI_BINS, draw_positions, ranked, stability_index
-from gaugecast.kernels.seasons import seasonal_psi
-from gaugecast.operators.seasons import IN_WINDOW, in_season, newest_sides, with_newest_window
-from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project, spread
+from gaugecast.kernels.samples import PSI_BINS
+from gaugecast.operators.seasons import newest_sides
+from gaugecast.operators.stability import (
+    SIDES,
+    psi_term,
+    side_values,
+    watched_psi,
+    window_psi,
+    with_psi,
+    with_share,
+    with_verdicts,
+)
+from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project
 
-# Faults that pass every range check: for each, the columns it hits and what it makes of a value.
-SENSOR_FAULTS = {
-    "clean": {},
-    "tmax_minus_15": {"tmax_c": "value - 15"},
-    "precip_times_5": {"precip_mm": "value * 5"},
-    "flow_times_10": {"flow_cfs": "value * 10"},
-}
-WINDOW_WIDTHS = (7, 14, 30, 60, 90)
-CALENDAR_BASELINE_DAYS = 180
 SKETCH_ACCURACY = 10_000
 
-_SIDES = ("current", "reference")
 _HAS_OUTCOME = "prediction IS NOT NULL AND actual IS NOT NULL"
 
 
-def _psi_term(current_share: str, reference_share: str) -> str:
-    seen, expected = (f"greatest({share}, {double(LEAST_SHARE)})" for share in (current_share, reference_share))
-    return f"({seen} - {expected}) * ln({seen} / {expected})"
-
-
-def side_values(sides: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key and column, the non-null values of the ``current`` and the ``reference`` side, as arrays.
-
-    The arrays hold days of one gauge, about a thousand for a seasonal reference, so the calendar bounds them.
-    """
-    gathered = {
-        f"{side}_{column}": f"collect_list({column}) FILTER (WHERE side = '{side}')"
-        for side in _SIDES
-        for column in columns
-    }
-    wide = aggregate(sides, keys, reference_rows="count_if(side = 'reference')", **gathered)
-    by_column = ({"column_name": f"'{column}'"} | {side: f"{side}_{column}" for side in _SIDES} for column in columns)
-    return wide.selectExpr(*keys, "reference_rows", rows_of(*by_column))
-
-
-def with_psi(values: DataFrame, min_reference: int, min_current: int) -> DataFrame:
-    """Replace the two arrays by their sizes and their ``psi``, which is null if a side has too few values.
-
-    The reference's distinct inner deciles cut the bins, and a value on a cut goes up.
-    """
-    deciles = f"transform(sequence(0, {PSI_BINS}), k -> {sorted_quantile('reference', 'k', PSI_BINS)})"
-
-    def rounded(array: str) -> str:
-        return f"transform({array}, value -> {round9('value')})"
-
-    def running_counts(side: str) -> str:
-        below = f"transform(edges, edge -> size(filter({side}, value -> value < edge)))"
-        return f"array(0) || slice({below}, 2, greatest(size(edges) - 2, 0)) || array(size({side}))"
-
-    def share(side: str) -> str:
-        return f"({side}[bin] - {side}[bin - 1]) / n_{side}"
-
-    steps = derive(
-        values,
-        n_current="bigint(size(current))",
-        n_reference="bigint(size(reference))",
-        reference="sort_array(reference)",
-    )
-    steps = derive(
-        steps, edges=f"array_distinct({rounded(deciles)})", current=rounded("current"), reference=rounded("reference")
-    )
-    steps = derive(steps, current=running_counts("current"), reference=running_counts("reference"))
-    term = _psi_term(share("current"), share("reference"))
-    total = f"aggregate(sequence(1, size(current) - 1), 0D, (total, bin) -> total + {term})"
-    enough = f"n_current >= {max(min_current, 1)} AND n_reference >= {max(min_reference, 1)}"
-    return derive(steps, psi=f"if({enough}, {total}, NULL)").drop("current", "reference", "edges")
-
-
-def _watched_psi(sides: DataFrame, keys: Sequence[str], limits: MonitorLimits) -> DataFrame:
-    return with_psi(side_values(sides, keys, list(limits.psi_limits)), limits.min_values, limits.min_values)
-
-
-def _with_verdicts(psi: DataFrame, keys: Sequence[str], limits: MonitorLimits) -> DataFrame:
-    """Judge each column by its own limit, and each key by its share of drifted columns.
-
-    If any column cannot be measured, the share is null: an unknown must never read as a clean bill of health.
-    """
-    limit_of = " ".join(f"WHEN '{column}' THEN {double(limit)}" for column, limit in limits.psi_limits.items())
-    watched, together = len(limits.psi_limits), f"OVER (PARTITION BY {', '.join(keys)})"
-    judged = derive(derive(psi, psi_limit=f"CASE column_name {limit_of} END"), drifted="psi >= psi_limit")
-    share = f"if(count(psi) {together} = {watched}, count_if(drifted) {together} / {watched}, NULL)"
-    return derive(derive(judged, drift_share=share), dataset_drift=f"drift_share >= {double(limits.drift_alarm_share)}")
-
-
-def _with_share(wide: DataFrame, limits: MonitorLimits) -> DataFrame:
-    """The same share and alarm for rows that hold one ``psi_<column>`` per watched column."""
-    drifted = " + ".join(f"int(psi_{column} >= {double(limit)})" for column, limit in limits.psi_limits.items())
-    shared = derive(wide, drift_share=f"({drifted}) / {len(limits.psi_limits)}")
-    return derive(shared, dataset_drift=f"drift_share >= {double(limits.drift_alarm_share)}")
-
-
 def input_drift(sides: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
     """Per gauge and watched column of ``newest_sides``: the newest window against its seasonal reference."""
-    psi = _watched_psi(sides, ["gauge_id", "as_of"], limits)
-    return _with_verdicts(psi.drop("reference_rows"), GAUGE, limits)
+    psi = watched_psi(sides, ["gauge_id", "as_of"], limits)
+    return with_verdicts(psi.drop("reference_rows"), GAUGE, limits)
 
 
 def output_drift(scores: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
@@ -146,85 +67,12 @@ def error_shift(scores: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) ->
     return derive(errors, large_sides=large_sides).where("large_sides = 2").drop("large_sides")
 
 
-def _window_psi(
-    readings: DataFrame,
-    columns: Sequence[str],
-    ends_of: Callable[[pa.Table], ArrayLike],
-    widths: Sequence[int],
-    limits: MonitorLimits,
-) -> DataFrame:
-    """Each column's side sizes and PSI for many windows per gauge, every window against its own seasonal reference.
-
-    References overlap heavily, so they are cut from the record in place rather than copied out as rows. ``ends_of``
-    gives the end dates for a gauge's record. The PSI is null if the reference is too small or the window empty.
-    """
-    figures = {"n_current": "BIGINT", "n_reference": "BIGINT", "psi": "DOUBLE"}
-
-    def measure(record: pa.Table) -> pa.Table:
-        record = record.sort_by("obs_date")
-        days, ends, tables = record["obs_date"].to_numpy(), np.asarray(ends_of(record), "datetime64[D]"), []
-        for width in widths:
-            keys = {"gauge_id": record["gauge_id"][0], "width_days": pa.scalar(width, pa.int32())}
-            table = {name: pa.repeat(key, len(ends)) for name, key in keys.items()} | {"window_end": ends}
-            for column, values in zip(columns, matrix(record, columns)):
-                measured = seasonal_psi(days, values, ends, width, limits)
-                table |= {f"{figure}_{column}": nullable(result) for figure, result in zip(figures, measured)}
-            tables.append(pa.table(table))
-        return pa.concat_tables(tables)
-
-    results = ", ".join(f"{figure}_{column} {kind}" for column in columns for figure, kind in figures.items())
-    schema = f"gauge_id BIGINT, width_days INT, window_end DATE, {results}"
-    return spread(readings, GAUGE).groupBy("gauge_id").applyInArrow(measure, schema)
-
-
-def _measurable_drift(days: DataFrame, ends_of: Callable[[pa.Table], ArrayLike], limits: MonitorLimits) -> DataFrame:
-    columns = list(limits.psi_limits)
-    psi = _window_psi(days, columns, ends_of, [limits.drift_window_days], limits)
-    measurable = (f"n_current_{column} >= {limits.min_values} AND psi_{column} IS NOT NULL" for column in columns)
-    psi = psi.where(" AND ".join(measurable)).select("gauge_id", "window_end", *(f"psi_{column}" for column in columns))
-    return _with_share(psi, limits)
-
-
-def flow_drift_by_width(
-    readings: DataFrame, end: date, widths: Sequence[int] = WINDOW_WIDTHS, limits: MonitorLimits = DEFAULTS.monitor
-) -> DataFrame:
-    """The PSI of flow over windows of several widths that all end on one date."""
-    flows = readings.where(in_span("obs_date", None, end)).select(*GAUGE_DAY, "flow_cfs")
-    return project(
-        _window_psi(flows, ["flow_cfs"], lambda _: [end], widths, limits).where("psi_flow_cfs IS NOT NULL"),
-        "gauge_id",
-        "width_days",
-        **{figure: f"{figure}_flow_cfs" for figure in ("n_current", "n_reference", "psi")},
-        drifted=f"psi_flow_cfs >= {double(limits.psi_limits['flow_cfs'])}",
-    )
-
-
 def drift_at(readings: DataFrame, ends: Sequence[date], limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
     """The drift test for the windows that end on the given dates, wherever every column can be measured."""
     days = readings.where(in_span("obs_date", None, max(ends))).select(*GAUGE_DAY, *limits.psi_limits)
     return _measurable_drift(days, lambda _: ends, limits)
 
 
-def limit_calibration(sweep: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
-    """Each configured limit against the highest PSI that a gauge's ordinary windows reach."""
-    by_column = rows_of(
-        *(
-            {"column_name": f"'{column}'", "psi": f"psi_{column}", "configured": double(limit)}
-            for column, limit in limits.psi_limits.items()
-        )
-    )
-    return aggregate(
-        sweep.selectExpr("gauge_id", "dataset_drift", by_column),
-        ["gauge_id", "column_name"],
-        n_windows="count(*)",
-        max_psi="max(psi)",
-        psi_limit="max(configured)",
-        windows_drifted="count_if(psi >= configured)",
-        limit_holds="bool_and(psi < configured)",
-        windows_alarming="count_if(dataset_drift)",
-    )
-
-
 def daily_drift(readings: DataFrame, judged: str = "true", limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
     """The drift test as of every day that meets the condition ``judged`` and on which it can be measured."""
     days = project(readings, *GAUGE_DAY, *limits.psi_limits, judged=f"({judged}) IS TRUE")
@@ -232,74 +80,12 @@ def daily_drift(readings: DataFrame, judged: str = "true", limits: MonitorLimits
     return measured.withColumnRenamed("window_end", "as_of")
 
 
-def drift_under_faults(
-    readings: DataFrame,
-    faults: Mapping[str, Mapping[str, str]] = SENSOR_FAULTS,
-    limits: MonitorLimits = DEFAULTS.monitor,
-) -> DataFrame:
-    """What the drift test would say of each gauge's newest window under each sensor fault."""
-
-    def altered(changes: Mapping[str, str]) -> str:
-        result = "current"
-        for column, change in changes.items():
-            result = f"if(column_name = '{column}', transform(current, value -> {change}), {result})"
-        return result
-
-    values = side_values(newest_sides(readings, limits), GAUGE, list(limits.psi_limits))
-    scenarios = rows_of(*({"scenario": text_literal(name), "current": altered(faults[name])} for name in faults))
-    values = values.selectExpr("gauge_id", scenarios, "column_name", "reference")
-    psi = with_psi(values, limits.min_values, limits.min_values)
-    return _with_verdicts(psi, ["gauge_id", "scenario"], limits).drop("n_current", "n_reference", "psi_limit")
-
-
-def drift_by_baseline(readings: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
-    """Each gauge's newest window against the same season, against the months just before, and against all history."""
-    baselines = {
-        "seasonal": in_season(limits),
-        "calendar": f"datediff(window_start, obs_date) < {CALENDAR_BASELINE_DAYS}",
-        "unlimited": "true",
-    }
-    by_baseline = (
-        {"baseline": f"'{name}'", "side": first_label({"current": IN_WINDOW, "reference": belongs})}
-        for name, belongs in baselines.items()
-    )
-    sides = with_newest_window(readings, limits.drift_window_days).selectExpr("*", rows_of(*by_baseline))
-    psi = _watched_psi(sides.where("side IS NOT NULL"), ["gauge_id", "baseline"], limits)
-    columns = {f"psi_{column}": f"max(psi) FILTER (WHERE column_name = '{column}')" for column in limits.psi_limits}
-    wide = aggregate(psi, ["gauge_id", "baseline"], n_reference="max(reference_rows)", **columns)
-    return _with_share(wide, limits).drop("dataset_drift")
-
-
-def chance_alarm_rates(
-    readings: DataFrame,
-    sample_sizes: Sequence[int] = (30, 90, 180),
-    draws: int = 400,
-    seed: int = 42,
-    limits: MonitorLimits = DEFAULTS.monitor,
-) -> DataFrame:
-    """How often the textbook PSI limit fires on two random samples of one gauge's flows, where nothing drifted."""
-
-    def sample(record: pa.Table) -> pa.Table:
-        gauge, population = record["gauge_id"][0].as_py(), len(record)
-        levels, ranks = ranked(np.sort(record["flow_cfs"].to_numpy()))
-        sizes = [size for size in sample_sizes if size <= population]
-        random = np.random.default_rng([seed, gauge % 2**64])
-        # The first values of a sample in random order are a smaller sample.
-        first, second = np.split(ranks[draw_positions(random, population, max(sizes, default=0), 2 * draws)], 2)
-        psi = [stability_index(levels, np.sort(first[:, :size]), np.sort(second[:, :size])).psi for size in sizes]
-        return pa.table(
-            {
-                "gauge_id": np.full(len(sizes), gauge, np.int64),
-                "sample_size": np.array(sizes, np.int32),
-                "n_values": np.full(len(sizes), population, np.int64),
-                "draws": np.full(len(sizes), draws, np.int32),
-                "false_alarm_share": np.array([np.mean(values > limits.textbook_psi_limit) for values in psi], float),
-            }
-        )
-
-    flows = spread(readings.where("flow_cfs IS NOT NULL").select("gauge_id", "flow_cfs"), GAUGE)
-    schema = "gauge_id BIGINT, sample_size INT, n_values BIGINT, draws INT, false_alarm_share DOUBLE"
-    return flows.groupBy("gauge_id").applyInArrow(sample, schema)
+def _measurable_drift(days: DataFrame, ends_of: Callable[[pa.Table], ArrayLike], limits: MonitorLimits) -> DataFrame:
+    columns = list(limits.psi_limits)
+    psi = window_psi(days, columns, ends_of, [limits.drift_window_days], limits)
+    measurable = (f"n_current_{column} >= {limits.min_values} AND psi_{column} IS NOT NULL" for column in columns)
+    psi = psi.where(" AND ".join(measurable)).select("gauge_id", "window_end", *(f"psi_{column}" for column in columns))
+    return with_share(psi, limits)
 
 
 def network_drift(readings: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
@@ -320,7 +106,7 @@ def network_drift(readings: DataFrame, limits: MonitorLimits = DEFAULTS.monitor)
         current="count(value) FILTER (WHERE side = 'current')",
         reference="count(value) FILTER (WHERE side = 'reference')",
     )
-    term = _psi_term(*(f"try_divide({side}, sum({side}) OVER (PARTITION BY column_name))" for side in _SIDES))
+    term = psi_term(*(f"try_divide({side}, sum({side}) OVER (PARTITION BY column_name))" for side in SIDES))
     enough = f"least(sum(current), sum(reference)) >= {limits.min_values}"
     return aggregate(
         derive(bins, term=term),

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.operators import drift
+from gaugecast.operators import drift, drift_studies
 from gaugecast.operators.readings import MEASURES
 from gaugecast.operators.seasons import newest_sides
 from gaugecast.queries.inputs import readings, scores
@@ -37,7 +37,7 @@ def regression_quality_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_by_window_width(spark: SparkSession, data_dir: str, peak: date = date(2026, 7, 4)) -> DataFrame:
     """How a flood's drift signal is diluted as the window that ends at its peak widens."""
-    return drift.flow_drift_by_width(readings(spark, data_dir), peak)
+    return drift_studies.flow_drift_by_width(readings(spark, data_dir), peak)
 
 
 def clean_window_sweep(spark: SparkSession, data_dir: str, ends: Sequence[date] = HALF_YEARLY_ENDS) -> DataFrame:
@@ -47,7 +47,7 @@ def clean_window_sweep(spark: SparkSession, data_dir: str, ends: Sequence[date]
 
 def calibrate_psi_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured drift limit against the highest PSI that the gauge's past windows reach."""
-    return drift.limit_calibration(clean_window_sweep(spark, data_dir))
+    return drift_studies.limit_calibration(clean_window_sweep(spark, data_dir))
 
 
 def daily_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +57,17 @@ def daily_drift_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corruption_stress_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the drift test would catch a cold thermometer, fivefold rain or a tenfold gauge at each site."""
-    return drift.drift_under_faults(readings(spark, data_dir))
+    return drift_studies.drift_under_faults(readings(spark, data_dir))
 
 
 def reference_choice_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest window against three notions of normal, which separates seasonality from drift."""
-    return drift.drift_by_baseline(readings(spark, data_dir))
+    return drift_studies.drift_by_baseline(readings(spark, data_dir))
 
 
 def psi_null_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a PSI above 0.2 arises by chance alone, per gauge and sample size."""
-    return drift.chance_alarm_rates(readings(spark, data_dir))
+    return drift_studies.chance_alarm_rates(readings(spark, data_dir))
 
 
 def approx_network_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.operators import registry
 from gaugecast.operators.scoring import holdout_metrics
-from gaugecast.operators.splits import split_features
+from gaugecast.operators.splits import holdout_features
 from gaugecast.plans.retrain import rollback
 from gaugecast.plans.workspace import Workspace
 from gaugecast.queries import REPORT_TIME
@@ -36,14 +36,14 @@ def rollback_champion(spark: SparkSession, data_dir: str, now: datetime = REPORT
 
 def rescore_versions_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a gauge's versions scored on today's hold-out, since their recorded metrics describe different days."""
-    holdout = split_features(readings(spark, data_dir), "test")
+    holdout = holdout_features(readings(spark, data_dir))
     return holdout_metrics(holdout, read_input(spark, data_dir, "model_versions")).drop("run_id")
 
 
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each gauge's newest version may replace its champion, under each of the four metrics."""
     contenders = registry.contenders(*_tables(spark, data_dir, "model_versions", "champion_moves"))
-    metrics = holdout_metrics(split_features(readings(spark, data_dir), "test"), contenders)
+    metrics = holdout_metrics(holdout_features(readings(spark, data_dir)), contenders)
     return registry.gate_by_metric(metrics).drop("reason")
 
 

@@ -61,6 +61,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def cached_by_gauge(days: DataFrame) -> Iterator[DataFrame]:
+    """``cached``, with each gauge's days together and in order, so that no window inside the block needs a shuffle."""
+    with cached(days.repartition("gauge_id").sortWithinPartitions("gauge_id", "obs_date")) as gathered:
+        # Spark relies on the layout of a cache only once it is filled.
+        gathered.count()
+        yield gathered
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

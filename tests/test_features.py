@@ -15,7 +15,7 @@ from gaugecast.operators.features import (
     predictors_in,
     with_predictors,
 )
-from gaugecast.operators.splits import split_features, with_split
+from gaugecast.operators.splits import training_features, with_split
 from gaugecast.plans.features import build_features, refresh_features
 from gaugecast.plans.workspace import Workspace
 from tests import builders as make
@@ -73,5 +73,5 @@ def test_split_sizes_for_long_and_short_records(workspace):
         (25, 0, 5, 20),
         (100, 70, 10, 20),
     ]
-    direct = split_features(ws.readings(), "train", sizes)
+    direct = training_features(ws.readings(), sizes)
     assert_same_rows(direct.toArrow(), split.where("split_name = 'train'").select(direct.columns).toArrow())

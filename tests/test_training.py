@@ -9,7 +9,7 @@ import pytest
 
 from gaugecast.config import TreeSettings
 from gaugecast.operators.features import PREDICTORS
-from gaugecast.operators.splits import split_features
+from gaugecast.operators.splits import holdout_features, training_features
 from gaugecast.operators.training import fit_models
 from gaugecast.plans.experiments import backtest_healthy_model, holdout_forecasts
 from gaugecast.plans.forecast import forecast
@@ -38,14 +38,14 @@ def test_held_out_forecasts_beat_persistence_and_come_from_the_saved_models(work
 
     models = {model["gauge_id"]: model for model in ws.table("experiment_models").read().toArrow().to_pylist()}
     assert (models[1]["predictor_names"], models[1]["n_train"], len(models[1]["trees"])) == (list(PREDICTORS), 673, 300)
-    for row in split_features(ws.readings(), "test").where("gauge_id != 3").toArrow().to_pylist()[::40]:
+    for row in holdout_features(ws.readings()).where("gauge_id != 3").toArrow().to_pylist()[::40]:
         expected = brute_force.model_output(models[row["gauge_id"]], row)
         assert forecasts.prediction[row["gauge_id"], row["obs_date"]] == pytest.approx(expected)
 
 
 def test_a_model_depends_on_neither_its_test_rows_nor_other_gauges(workspace):
     def model(readings: list[dict]):
-        train = split_features(workspace(daily_readings=readings).readings(), "train")
+        train = training_features(workspace(daily_readings=readings).readings())
         return by_gauge(fit_models(train, TreeSettings(n_estimators=20)))[1]
 
     rows = make.record(1, 600)
