@@ -44,13 +44,15 @@ def sample_sizes(ordered: np.ndarray, absent: int) -> np.ndarray:
     return np.where(ordered[:, -1] == absent, (ordered == absent).argmax(axis=1), ordered.shape[1])[:, None]
 
 
-def counts_below(ordered: np.ndarray, ranks: np.ndarray | int) -> np.ndarray:
+def counts_below(ordered: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """How many values of each sorted sample lie below each of its ranks.
 
     Lifting every line above the one before makes the whole matrix one sorted sequence, which is searched once.
     """
-    line = np.arange(len(ordered))[:, None]
-    return np.searchsorted((ordered + (line << 32)).ravel(), ranks + (line << 32)) - line * ordered.shape[1]
+    line, height = np.arange(len(ordered))[:, None], 1 + max(int(ordered[:, -1].max()), int(ranks.max()))
+    kind = np.int32 if len(ordered) * height < 2**31 else np.int64
+    lift = kind(line * height)
+    return np.searchsorted((ordered + lift).ravel(), kind(ranks) + lift) - line * ordered.shape[1]
 
 
 def stability_index(

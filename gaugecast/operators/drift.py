@@ -46,7 +46,7 @@ def output_drift(scores: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) ->
     sides = newest_sides(project(scores.where(_HAS_OUTCOME), *GAUGE_DAY, "prediction", target="actual"), limits)
     values = side_values(sides, ["gauge_id", "as_of"], ["target", "prediction"])
     return project(
-        with_psi(values, limits.min_values, limits.min_values),
+        with_psi(values, limits.min_values),
         *("gauge_id", "column_name", "as_of", "n_current", "n_reference", "psi"),
         drifted=f"psi >= {double(limits.textbook_psi_limit)}",
     )

@@ -77,7 +77,7 @@ def drift_under_faults(
     values = side_values(newest_sides(readings, limits), GAUGE, list(limits.psi_limits))
     scenarios = rows_of(*({"scenario": text_literal(name), "current": altered(faults[name])} for name in faults))
     values = values.selectExpr("gauge_id", scenarios, "column_name", "reference")
-    psi = with_psi(values, limits.min_values, limits.min_values)
+    psi = with_psi(values, limits.min_values)
     return with_verdicts(psi, ["gauge_id", "scenario"], limits).drop("n_current", "n_reference", "psi_limit")
 
 

@@ -38,41 +38,33 @@ def side_values(sides: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
     return wide.selectExpr(*keys, "reference_rows", rows_of(*by_column))
 
 
-def with_psi(values: DataFrame, min_reference: int, min_current: int) -> DataFrame:
+def with_psi(values: DataFrame, min_values: int) -> DataFrame:
     """Replace the two arrays by their sizes and their ``psi``, which is null if a side has too few values.
 
     The reference's distinct inner deciles cut the bins, and a value on a cut goes up.
     """
+    sizes = {f"n_{side}": f"bigint(size({side}))" for side in SIDES}
+    steps = derive(values, **sizes, reference="sort_array(reference)")
     deciles = f"transform(sequence(0, {PSI_BINS}), k -> {sorted_quantile('reference', 'k', PSI_BINS)})"
+    steps = derive(steps, edges=f"array_distinct({_rounded(deciles)})")
+    steps = derive(steps, cuts="slice(edges, 2, greatest(size(edges) - 2, 0))")
+    # Sorted in among a side's values, a cut first appears right after the values and the other cuts below it.
+    steps = derive(steps, **{side: f"sort_array({_rounded(side)} || cuts)" for side in SIDES})
+    below = {side: f"transform(cuts, (cut, earlier) -> array_position({side}, cut) - 1 - earlier)" for side in SIDES}
+    steps = derive(steps, **{side: f"array(0L) || {below[side]} || array(size({side}) - size(cuts))" for side in SIDES})
 
-    def rounded(array: str) -> str:
-        return f"transform({array}, value -> {round9('value')})"
+    term = psi_term(*(f"({side}[bin] - {side}[bin - 1]) / n_{side}" for side in SIDES))
+    total = f"aggregate(sequence(1, size(cuts) + 1), 0D, (total, bin) -> total + {term})"
+    enough = f"least(n_current, n_reference) >= {max(min_values, 1)}"
+    return derive(steps, psi=f"if({enough}, {total}, NULL)").drop(*SIDES, "edges", "cuts")
 
-    def running_counts(side: str) -> str:
-        below = f"transform(edges, edge -> size(filter({side}, value -> value < edge)))"
-        return f"array(0) || slice({below}, 2, greatest(size(edges) - 2, 0)) || array(size({side}))"
 
-    def share(side: str) -> str:
-        return f"({side}[bin] - {side}[bin - 1]) / n_{side}"
-
-    steps = derive(
-        values,
-        n_current="bigint(size(current))",
-        n_reference="bigint(size(reference))",
-        reference="sort_array(reference)",
-    )
-    steps = derive(
-        steps, edges=f"array_distinct({rounded(deciles)})", current=rounded("current"), reference=rounded("reference")
-    )
-    steps = derive(steps, current=running_counts("current"), reference=running_counts("reference"))
-    term = psi_term(share("current"), share("reference"))
-    total = f"aggregate(sequence(1, size(current) - 1), 0D, (total, bin) -> total + {term})"
-    enough = f"n_current >= {max(min_current, 1)} AND n_reference >= {max(min_reference, 1)}"
-    return derive(steps, psi=f"if({enough}, {total}, NULL)").drop("current", "reference", "edges")
+def _rounded(array: str) -> str:
+    return f"transform({array}, value -> {round9('value')})"
 
 
 def watched_psi(sides: DataFrame, keys: Sequence[str], limits: MonitorLimits) -> DataFrame:
-    return with_psi(side_values(sides, keys, list(limits.psi_limits)), limits.min_values, limits.min_values)
+    return with_psi(side_values(sides, keys, list(limits.psi_limits)), limits.min_values)
 
 
 def window_psi(

@@ -4,17 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugecast.operators.quality import gaps_in_calendar, null_shares
+from gaugecast.operators.quality import gaps_in_calendar, null_shares, quality_verdicts
 from gaugecast.operators.requests import violations
-from gaugecast.plans.quality import quarantine, stored_verdicts
+from gaugecast.plans.quality import quarantine
 from gaugecast.plans.workspace import Workspace
 from gaugecast.queries import REPORT_TIME
-from gaugecast.sources.inputs import read_input
+from gaugecast.sources.inputs import read_delivered_columns, read_input
 
 
 def validate_gauges(spark: SparkSession, data_dir: str, check_date: date = REPORT_TIME.date()) -> DataFrame:
     """The quality gate: whether each gauge's record passes, and otherwise the first check that it fails."""
-    return stored_verdicts(Workspace.scratch(spark, data_dir), check_date).drop("reason")
+    loads = read_delivered_columns(spark, data_dir, "daily_readings")
+    return quality_verdicts(loads, read_input(spark, data_dir, "gauges"), check_date).drop("reason")
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
