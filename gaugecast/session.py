@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(app_name: str = "gaugecast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Results do not depend on the tuning; any session will do."""
@@ -52,9 +55,28 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame for the actions inside the block. Lost blocks are recomputed from lineage."""
-    frame.persist()
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the moment in which a new stream or cache copies them."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
+@contextmanager
+def cached(frame: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame]:
+    """Keep a DataFrame for the actions inside the block. Lost blocks are recomputed from lineage.
+
+    Small partitions are merged unless told otherwise, or every write from the cache would leave many small files.
+    """
+    may_merge = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": str(not keep_partitions)}
+    with unless_set(frame.sparkSession, may_merge):
+        frame.persist()
     try:
         yield frame
     finally:
@@ -64,7 +86,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def cached_by_gauge(days: DataFrame) -> Iterator[DataFrame]:
     """``cached``, with each gauge's days together and in order, so that no window inside the block needs a shuffle."""
-    with cached(days.repartition("gauge_id").sortWithinPartitions("gauge_id", "obs_date")) as gathered:
+    gathered = days.repartition("gauge_id").sortWithinPartitions("gauge_id", "obs_date")
+    with cached(gathered, keep_partitions=True):
         # Spark relies on the layout of a cache only once it is filled.
         gathered.count()
         yield gathered

@@ -1,14 +1,12 @@
 """Starting a stream so that each micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gaugecast.plans.workspace import Workspace
-from gaugecast.session import cached
+from gaugecast.session import cached, unless_set
 from gaugecast.sources.inputs import stream_input
 
 # Without a watermark, state grows with the data, so it belongs on disk and not on the executors' heaps.
@@ -19,7 +17,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -65,20 +62,6 @@ def run_stream(
     writer = rows.writeStream.outputMode("update").trigger(**trigger).foreachBatch(process)
     # A run of a single batch has no further use for its state stores, so it releases them at once.
     release = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"} if pace == CATCH_UP else {}
-    with _unless_set(ws.spark, _STATE_SETTINGS | release if stateful else {}):
+    with unless_set(ws.spark, _STATE_SETTINGS | release if stateful else {}):
         query = writer.start(checkpointLocation=f"{ws.output_dir}/checkpoints/{name}")
     query.awaitTermination()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a starting stream needs to copy them."""
-    with _STARTING:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)

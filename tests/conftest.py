@@ -13,6 +13,9 @@ from gaugecast.sources.tables import Table
 from tests.builders import Stopped, write_inputs
 from tests.odd_network import odd_tables
 
+# On so few rows, optimising generated code costs the JVM more than running it.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:MetaspaceSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,7 +25,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",

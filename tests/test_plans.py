@@ -11,6 +11,7 @@ from gaugecast.operators.requests import answer_requests
 from gaugecast.operators.scoring import score_features
 from gaugecast.plans.workspace import Workspace
 from gaugecast.queries import drift, events, exploration, features, monitoring, quality, registry, skill, tuning
+from gaugecast.session import cached_by_gauge
 from gaugecast.sources.inputs import read_input
 
 
@@ -80,6 +81,12 @@ def test_scoring_shuffles_no_feature_row(spark, network):
     assert "Exchange" not in text[: text.rindex("lag(")]
 
 
+def test_windows_over_a_gathered_cache_need_no_shuffle(spark, network):
+    with cached_by_gauge(Workspace.scratch(spark, network).readings()) as readings:
+        text = plan(feature_matrix(readings))
+    assert "Exchange" not in text[: text.index("InMemoryTableScan")]
+
+
 def test_requests_are_scored_in_salted_groups(spark, network):
     ws = Workspace.scratch(spark, network)
     assert "gauge_id, salt" in shuffle_keys(answer_requests(ws.input("forecast_requests"), ws.champions()))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,12 @@ from gaugecast.plans.forecast import forecast
 from gaugecast.plans.retrain import retrain
 from gaugecast.plans.tuning import select_gauge_settings
 from gaugecast.queries.registry_sql import CHAMPION_STATES, HOLDOUT_METRICS
-from gaugecast.queries.training import crippled_candidate_drill, retrain_and_promote, stale_model_backtest
+from gaugecast.queries.training import (
+    backtest_alarm_rates,
+    crippled_candidate_drill,
+    retrain_and_promote,
+    stale_model_backtest,
+)
 from gaugecast.sources.settings_files import CRIPPLED_SETTINGS
 from tests import brute_force
 from tests import builders as make
@@ -74,6 +80,16 @@ def test_monitoring_catches_a_model_of_a_season_that_has_passed(spark, workspace
     assert list(days.action) == ["none"] * 89 + ["retrain"] * (len(days) - 89)
 
 
+def test_every_window_length_tells_a_stale_model_from_a_healthy_one(spark, workspace):
+    steady, thawing, too_short = make.record(1, 1500, date(2018, 1, 1)), make.record(2, 300), make.record(3, 20)
+    steady[900]["flow_cfs"] = None
+    for row in thawing:
+        row["flow_cfs"] *= 5 if row["obs_date"] > date(2026, 3, 1) else 1
+    found = backtest_alarm_rates(spark, workspace(daily_readings=steady + thawing + too_short).input_dir).collect()
+    assert {(row.model, row.window_rows) for row in found} == set(product(("healthy", "stale"), (30, 60, 90)))
+    assert all(row.share_below_zero > 0.5 if row.model == "stale" else row.share_below_zero == 0 for row in found)
+
+
 @pytest.mark.parametrize("query", [retrain_and_promote, crippled_candidate_drill])
 def test_candidates_meet_the_champion_on_todays_holdout(spark, network, query):
     champions = f"FROM ({HOLDOUT_METRICS}) JOIN ({CHAMPION_STATES}) USING (gauge_id, model_version)"
