@@ -1,5 +1,6 @@
 """Expressions that turn conditions into names."""
 
+import re
 from collections.abc import Mapping
 
 
@@ -8,6 +9,13 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def filled(template: str, **values: str) -> str:
+    """A text with each ``{name}`` replaced by its expression, or by the column of that name; null if any is null."""
+    pieces = re.split(r"\{(\w+)\}", template)
+    parts = (values.get(piece, piece) if at % 2 else text_literal(piece) for at, piece in enumerate(pieces))
+    return f"concat({', '.join(parts)})"
+
+
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The first label whose condition holds. A null condition does not hold."""
     branches = " ".join(f"WHEN {condition} THEN {text_literal(label)}" for label, condition in conditions.items())

@@ -24,6 +24,8 @@ def page_chains(pages: DataFrame, short_chain_links: int = SHORT_CHAIN_LINKS) ->
     if long_fetches.isEmpty():
         walked = _walk_in_row(readable)
     else:
+        # Spark splits a skewed join only if the other side is not an aggregate on the join key.
+        long_fetches = cut_lineage(long_fetches)
         walked = _walk_in_row(readable.join(long_fetches, FETCH, "left_anti")).unionByName(
             _walk_by_joins(readable.join(long_fetches, FETCH, "left_semi"))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gaugecast.config import DEFAULTS, QualityLimits
 from gaugecast.functions.dates import date_literal, utc_date
-from gaugecast.functions.labels import all_labels, first_label, rows_of, text_literal
+from gaugecast.functions.labels import all_labels, filled, first_label, rows_of, text_literal
 from gaugecast.functions.numbers import double, nan_to_null
 from gaugecast.functions.windows import IN_DATE_ORDER, SO_FAR, WHOLE_RECORD
 from gaugecast.operators.readings import MEASURES, REQUIRED_COLUMNS, newest_deliveries
@@ -92,25 +92,24 @@ def running_profile(days: DataFrame, limits: QualityLimits = DEFAULTS.quality) -
 
 def _checks(limits: QualityLimits) -> dict[str, tuple[str, str]]:
     """The checks in the order in which they are made, each with its failure condition and its message."""
-    recent_rows = f"least(n_rows, {limits.recent_rows})"
     null_checks = {
         f"null_{column}": (
-            f"recent_null_{column} / {recent_rows} > {double(limits.max_null_share)}",
-            f"concat('{column} is missing in ', recent_null_{column}, ' of the newest ', {recent_rows}, ' rows')",
+            f"recent_null_{column} / recent_rows > {double(limits.max_null_share)}",
+            f"{column} is missing in {{recent_null_{column}}} of the newest {{recent_rows}} rows",
         )
         for column in MEASURES
     }
     return {
-        "row_count": ("n_rows < min_rows", "concat('only ', n_rows, ' rows of at least ', min_rows, ' expected')"),
-        "duplicate_dates": ("duplicates > 0", "concat(duplicates, ' rows repeat a date within one load')"),
-        "missing_days": ("missing_days > 0", "concat(missing_days, ' days are missing, the first on ', first_missing)"),
+        "row_count": ("n_rows < min_rows", "the record has {n_rows} rows and should have {min_rows} or more"),
+        "duplicate_dates": ("duplicates > 0", "{duplicates} rows repeat a date within one load"),
+        "missing_days": ("missing_days > 0", "{missing_days} days are missing, the first on {first_missing}"),
         **null_checks,
-        "stale": (f"stale_days > {limits.max_stale_days}", "concat('the newest reading is ', stale_days, ' days old')"),
-        "negative_flow": ("min_flow < 0", "concat('negative flow of ', min_flow, ' cfs')"),
-        "flow_too_high": (f"max_flow > {limits.max_flow_cfs}", "concat('impossible flow of ', max_flow, ' cfs')"),
+        "stale": (f"stale_days > {limits.max_stale_days}", "the newest reading is {stale_days} days old"),
+        "negative_flow": ("min_flow < 0", "negative flow of {min_flow} cfs"),
+        "flow_too_high": (f"max_flow > {limits.max_flow_cfs}", "impossible flow of {max_flow} cfs"),
         "temperature": (
             f"max_tmax > {limits.max_temp_c} OR min_tmin < {limits.min_temp_c}",
-            text_literal(f"temperature outside {limits.min_temp_c:g}..{limits.max_temp_c:g} C"),
+            f"temperature outside {limits.min_temp_c:g}..{limits.max_temp_c:g} C",
         ),
     }
 
@@ -123,15 +122,13 @@ def apply_checks(
         profile.join(gauges.select("gauge_id", "min_rows"), GAUGE, "left"),
         min_rows=f"coalesce(min_rows, {limits.default_min_rows})",
         missing_days="datediff(last_date, first_date) + 1 - n_rows",
+        recent_rows=f"least(n_rows, {limits.recent_rows})",
         stale_days=f"datediff({check_date}, last_date)",
     )
     checks = _checks(limits)
-    judged = derive(
-        figures,
-        failed_check=first_label({name: condition for name, (condition, _) in checks.items()}),
-        reason=f"CASE {' '.join(f'WHEN {condition} THEN {message}' for condition, message in checks.values())} END",
-    )
-    return derive(judged, passed="failed_check IS NULL")
+    judged = derive(figures, failed_check=first_label({name: condition for name, (condition, _) in checks.items()}))
+    reasons = " ".join(f"WHEN '{name}' THEN {filled(message)}" for name, (_, message) in checks.items())
+    return derive(judged, passed="failed_check IS NULL", reason=f"CASE failed_check {reasons} END")
 
 
 def quality_verdicts(

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from gaugecast.config import DEFAULTS, MonitorLimits
-from gaugecast.functions.dates import age_in_days, instant_literal, utc_date
+from gaugecast.functions.dates import age_in_days, instant_literal, utc_hour
 from gaugecast.functions.labels import first_label, rows_of
 from gaugecast.functions.numbers import double, finite, round9
 from gaugecast.functions.skill import LOWER_IS_BETTER, METRICS
@@ -97,8 +97,8 @@ def new_moves(targets: DataFrame, moves: DataFrame, now: datetime) -> DataFrame:
 def with_verdict(contests: DataFrame, tolerance: float = DEFAULTS.promotion.tolerance) -> DataFrame:
     """Judge rows of ``metric``, ``candidate_score``, ``champion_version`` and ``champion_score``.
 
-    Adds ``margin``, ``verdict``, ``promote`` and ``reason``. A candidate that cannot be measured never serves; any
-    other beats no champion or one that cannot be measured, because something has to serve.
+    Adds ``margin``, ``verdict``, ``promote`` and ``reason``. A candidate without a finite score is always refused.
+    One that has a score is accepted whenever there is no champion score to hold against it.
     """
     ahead = "candidate_score - champion_score"
     verdicts = {
@@ -168,7 +168,7 @@ def stray_scores(log: DataFrame, versions: DataFrame, moves: DataFrame) -> DataF
         "move",
         keys=GAUGE,
         order="scored_at",
-        block=utc_date("scored_at"),
+        block=utc_hour("scored_at"),
     )
     scored = project(timeline.where("scores IS NOT NULL"), *BATCH, "scores", model_version="in_force.model_version")
     registered = project(versions, *GAUGE_VERSION, "run_id", proper="true")

@@ -1,6 +1,7 @@
 """Forecasts from observation windows that callers supply."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugecast.config import DEFAULTS, QualityLimits
 from gaugecast.functions.dates import strict_date, utc_hour
@@ -14,6 +15,7 @@ from gaugecast.relational import GAUGE, aggregate, derive, project
 REQUEST = ("request_id", "gauge_id", "received_at")
 OUTCOMES = ("ok", "too_short", "invalid", "no_model", "nonfinite")
 REQUESTS_PER_GROUP = 20_000
+MOST_BUSY_GAUGES = 50_000
 
 _TOO_SHORT = f"coalesce(array_size(observations), 0) < {HISTORY_ROWS}"
 
@@ -68,6 +70,16 @@ def _newest_rows(requests: DataFrame, limits: QualityLimits) -> DataFrame:
     return with_predictors(days, series=series).where("is_last")
 
 
+def _busy_gauges(requests: DataFrame, requests_per_group: int) -> DataFrame:
+    """The gauges that need several groups. A shuffled lookup would gather their requests, so this is broadcast.
+
+    The list has a fixed greatest length. A gauge beyond it keeps one group, and holds less than one part in that
+    many of all requests.
+    """
+    demand = aggregate(requests, GAUGE, n_groups=f"ceil(count(*) / {requests_per_group})").where("n_groups > 1")
+    return F.broadcast(demand.orderBy(F.desc("n_groups"), "gauge_id").limit(MOST_BUSY_GAUGES))
+
+
 def answer_requests(
     requests: DataFrame,
     champions: DataFrame,
@@ -76,12 +88,13 @@ def answer_requests(
 ) -> DataFrame:
     """The outcome of every distinct request and, if it is 'ok', the forecast of its gauge's champion.
 
-    Requests for one gauge have no bound, so they are salted into as many groups as that gauge needs, and its
-    champion is copied to each group.
+    Requests for one gauge have no bound, so those of a busy gauge are salted into as many groups as it needs, and
+    its champion is copied to each group.
     """
-    demand = aggregate(requests, GAUGE, n_groups=f"ceil(count(*) / {requests_per_group})")
-    rows = derive(_newest_rows(requests, limits).join(demand, GAUGE), salt="pmod(xxhash64(request_id), n_groups)")
-    models = derive(champions.join(demand, GAUGE, "left"), salt="explode(sequence(0L, n_groups - 1))")
+    busy, n_groups = _busy_gauges(requests, requests_per_group), "coalesce(n_groups, 1)"
+    rows = _newest_rows(requests, limits).join(busy, GAUGE, "left")
+    rows = derive(rows, salt=f"pmod(xxhash64(request_id), {n_groups})")
+    models = derive(champions.join(busy, GAUGE, "left"), salt=f"explode(sequence(0L, {n_groups} - 1))")
     scored = apply_models(rows, models, [*REQUEST, "refusal", "obs_date"], by=["gauge_id", "salt"])
     failures = {"no_model": "run_id IS NULL", "nonfinite": f"{FORECAST_CFS} IS NULL"}
     answer = {"as_of_date": "obs_date", "predicted_flow_cfs": f"bround({FORECAST_CFS}, 1)", "run_id": "run_id"}

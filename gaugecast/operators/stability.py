@@ -101,7 +101,7 @@ def window_psi(
 def with_verdicts(psi: DataFrame, keys: Sequence[str], limits: MonitorLimits) -> DataFrame:
     """Judge each column by its own limit, and each key by its share of drifted columns.
 
-    If any column cannot be measured, the share is null: an unknown must never read as a clean bill of health.
+    If any column cannot be measured, the share is null, so that a gap in the data is not mistaken for stability.
     """
     limit_of = " ".join(f"WHEN '{column}' THEN {double(limit)}" for column, limit in limits.psi_limits.items())
     watched, together = len(limits.psi_limits), f"OVER (PARTITION BY {', '.join(keys)})"

@@ -87,9 +87,10 @@ def test_windows_over_a_gathered_cache_need_no_shuffle(spark, network):
     assert "Exchange" not in text[: text.index("InMemoryTableScan")]
 
 
-def test_requests_are_scored_in_salted_groups(spark, network):
+def test_requests_are_never_shuffled_by_gauge_alone(spark, network):
     ws = Workspace.scratch(spark, network)
-    assert "gauge_id, salt" in shuffle_keys(answer_requests(ws.input("forecast_requests"), ws.champions()))
+    answers = answer_requests(ws.input("forecast_requests"), ws.champions())
+    assert shuffle_keys(answers)[-2:] == ["request_id", "gauge_id, salt"]
 
 
 def test_date_bounds_and_columns_reach_the_scan(spark, network):
