@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gaugecast.config import DEFAULTS, Config
 from gaugecast.functions.dates import as_utc
@@ -169,7 +169,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     log.info("running %s with --now %s", args.job, args.now.isoformat())
-    spark = SparkSession.getActiveSession() or build_session(f"gaugecast {args.job}")
+    spark = build_session(f"gaugecast {args.job}")
     config = Config.from_toml(read_text(spark, args.config)) if args.config else DEFAULTS
     result = JOBS[args.job].run(Workspace(spark, args.input, args.output, config), args)
     if result.isEmpty():

@@ -10,6 +10,7 @@ from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,8 +32,11 @@ _SETTINGS_LOCK = Lock()
 
 
 def build_session(app_name: str = "gaugecast", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Results do not depend on the tuning; any session will do."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    """The running session as it is, or else a new one tuned for these jobs. Results do not depend on the tuning."""
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """The monitoring and daily jobs, and the command line."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
@@ -70,9 +71,8 @@ def test_a_restarted_daily_run_retrains_only_marked_gauges_and_doubles_nothing(w
     assert ws.table("drift_figures").read().count() == 4
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
+def test_every_command_reports_empty_tables_without_failing(workspace, capsys):
+    commands = [
         "daily",
         "merge",
         "compact",
@@ -93,12 +93,13 @@ def test_a_restarted_daily_run_retrains_only_marked_gauges_and_doubles_nothing(w
         "backtest --cut 2020-01-01",
         "replay --cut 2026-08-01",
         "stream skill --files-per-batch 1",
-    ],
-)
-def test_every_command_reports_empty_tables_without_failing(workspace, capsys, job):
-    ws = workspace()
-    main([*job.split(), "--input", ws.input_dir, "--output", ws.output_dir])
-    assert "nothing to report" in capsys.readouterr().out
+    ]
+    spaces = {command: workspace() for command in commands}
+    lines = [[*command.split(), "--input", ws.input_dir, "--output", ws.output_dir] for command, ws in spaces.items()]
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(main, lines))
+    printed = capsys.readouterr().out
+    assert [command for command in commands if f"{command.split()[0]}: nothing to report" not in printed] == []
 
 
 def test_a_new_deployment_gets_from_landed_documents_to_a_forecast(spark, tmp_path):
