@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,6 +21,12 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names the same place on every machine."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, located = _locate(spark, path)
@@ -60,3 +68,14 @@ def new_scratch_folder(spark: SparkSession) -> str:
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
     return path
+
+
+@contextmanager
+def passing_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    path = new_scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        file_system, located = _locate(spark, path)
+        file_system.delete(located, True)
