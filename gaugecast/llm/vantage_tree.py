@@ -104,7 +104,7 @@ class Nearest:
         Distance alone would not do: one very long vector makes all the others seem about equally far.
         """
         cosines = self.scores[active, -1] / self.largest[active]
-        return np.maximum(_chords(cosines) / factor, _chords(cosines + (factor - 1) * np.abs(cosines)))
+        return np.maximum(_chords(cosines) / factor, _chords(cosines * factor ** np.sign(cosines)))
 
     def offer(self, active: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         """Let the active queries take rows other than their own.
