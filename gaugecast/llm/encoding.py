@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from gaugecast.llm.words import bounds_of, run_sums, split_words
@@ -46,7 +48,7 @@ class Vocabulary:
         """Read a tokenizer's JSON file. ``end_id`` closes every document.
 
         Set ``by_words`` for a tokenizer that drops white space and never looks across it. Each distinct word is then
-        encoded only once in a task, which gives the same ids several times faster.
+        encoded only once by an encoder, which gives the same ids several times faster.
         """
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = load_tokenizer(definition)
@@ -59,7 +61,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes the documents of one task."""
+    """Encodes documents, and remembers the ids of a bounded number of words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
@@ -98,3 +100,18 @@ class Encoder:
 
     def _lists(self, ids: list[int], lengths: np.ndarray | list[int]) -> pa.Array:
         return pa.ListArray.from_arrays(bounds_of(lengths), np.array(ids, self.vocabulary.id_type))
+
+
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function that gives a task its Python worker's encoder, which knows the words of that worker's earlier tasks.
+
+    A worker keeps a broadcast value for as long as its tasks use it, so the encoder is put there.
+    """
+    kept = spark.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+
+    def get() -> Encoder:
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = Encoder(Vocabulary(**kept.value["vocabulary"]))
+        return kept.value["encoder"]
+
+    return get

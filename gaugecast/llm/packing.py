@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugecast.llm.encoding import Encoder, Vocabulary
+from gaugecast.llm.encoding import Encoder, Vocabulary, worker_encoder
 from gaugecast.llm.words import binary_runs, bounds_of, portions
 from gaugecast.relational import aggregate, derive, project
 from gaugecast.sources.scratch import stored
@@ -37,8 +37,9 @@ def pack_documents(
     """
     if batch_tokens < max_length:
         raise ValueError("batch_tokens must hold a sequence of max_length")
+    encoder = worker_encoder(docs.sparkSession, vocabulary)
     encoded = project(docs, doc_id="bigint(doc_id)", text="text").mapInArrow(
-        lambda batches: _sequences(batches, vocabulary, max_length),
+        lambda batches: _sequences(batches, encoder(), max_length),
         "doc_id long, piece long, n_tokens long, ids binary",
     )
     sequences = stored(derive(encoded, draw=f"xxhash64({seed}, doc_id, piece, ids)"))
@@ -112,8 +113,7 @@ def _placed(bucketed: DataFrame, n_blocks: int) -> DataFrame:
     return derive(copies, place="start + row_number() OVER (PARTITION BY bucket, block ORDER BY copy, draw) - 1")
 
 
-def _sequences(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, max_length: int) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(vocabulary)
+def _sequences(batches: Iterator[pa.RecordBatch], encoder: Encoder, max_length: int) -> Iterator[pa.RecordBatch]:
     for docs in (batch[part] for batch in batches for part in portions(batch["text"])):
         ids, bounds = encoder.encode(docs["text"])
         n_pieces = -(-np.diff(bounds) // max_length)
