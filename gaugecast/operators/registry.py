@@ -3,17 +3,21 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugecast.config import DEFAULTS, MonitorLimits
-from gaugecast.functions.dates import age_in_days, instant_literal, utc_hour
+from gaugecast.functions.dates import age_in_days, instant_literal, utc_date, utc_hour
 from gaugecast.functions.labels import first_label, rows_of
 from gaugecast.functions.numbers import double, finite, round9
 from gaugecast.functions.skill import LOWER_IS_BETTER, METRICS
+from gaugecast.functions.windows import GAUGE_DAYS
 from gaugecast.operators.health import BATCH
-from gaugecast.relational import GAUGE, aggregate, derive, project, top_rows, with_running
+from gaugecast.relational import GAUGE, aggregate, derive, project, salted_join, top_rows, with_running
 
 GAUGE_VERSION = ["gauge_id", "model_version"]
 HISTORY_LENGTH = 10
+# The forecast from a day is made this long after the day begins: at 06:00 UTC on the next.
+FORECAST_DELAY_HOURS = 30
 
 
 def serving_versions(moves: DataFrame) -> DataFrame:
@@ -22,8 +26,29 @@ def serving_versions(moves: DataFrame) -> DataFrame:
 
 
 def champions(versions: DataFrame, moves: DataFrame) -> DataFrame:
-    """The registry row that serves each gauge. If a version number was registered twice, the newer run serves."""
-    return top_rows(versions.join(serving_versions(moves), GAUGE_VERSION, "left_semi"), GAUGE, "run_id DESC", 1)
+    """The registry row that serves each gauge."""
+    return named_models(versions, serving_versions(moves))
+
+
+def named_models(versions: DataFrame, named: DataFrame) -> DataFrame:
+    """The registry rows of one named version per gauge. If a number was registered twice, the newer run counts."""
+    return top_rows(versions.join(named, GAUGE_VERSION, "left_semi"), GAUGE, "run_id DESC", 1)
+
+
+def unregistered_versions(named: DataFrame, versions: DataFrame) -> DataFrame:
+    """The named versions that the registry lacks."""
+    return named.select(*GAUGE_VERSION).distinct().join(versions, GAUGE_VERSION, "left_anti")
+
+
+def with_served_version(days: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add ``served``: the version that was champion when the forecast from each day was due, if any was.
+
+    Moves are reduced to one per day that they first reach and sorted in among the days, so none is paired with all.
+    """
+    first_reached = utc_date(f"moved_at - INTERVAL {FORECAST_DELAY_HOURS - 24} HOURS - INTERVAL 1 MICROSECOND")
+    changes = aggregate(moves, ["gauge_id", f"{first_reached} AS obs_date"], move="max(struct(move_id, model_version))")
+    timeline = derive(days.unionByName(changes, allowMissingColumns=True), in_force=f"max(move) OVER ({GAUGE_DAYS})")
+    return project(timeline.where("move IS NULL"), *days.columns, served="in_force.model_version")
 
 
 def champion_ages(serving: DataFrame, runs: DataFrame, now: datetime) -> DataFrame:
@@ -51,8 +76,12 @@ def champion_states(
     return derive(known.join(ages, GAUGE, "left"), model_state=first_label(states, "fresh"))
 
 
+def _serving(moves: DataFrame) -> DataFrame:
+    return project(serving_versions(moves), "gauge_id", serving="model_version")
+
+
 def _with_serving(frame: DataFrame, moves: DataFrame) -> DataFrame:
-    return frame.join(project(serving_versions(moves), "gauge_id", serving="model_version"), GAUGE, "left")
+    return frame.join(_serving(moves), GAUGE, "left")
 
 
 def version_history(versions: DataFrame, moves: DataFrame, runs: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -76,10 +105,11 @@ def rollback_targets(versions: DataFrame, moves: DataFrame, runs: DataFrame) ->
     Simply counting down would deploy a rejected candidate, and without the upper bound a second rollback would
     return to the version just backed out of.
     """
-    verdicts = versions.select(*GAUGE_VERSION, "run_id").join(runs.select("run_id", "promoted"), "run_id", "left")
+    numbers = salted_join(versions.select(*GAUGE_VERSION, "run_id"), _serving(moves), GAUGE, "model_version", "left")
+    verdicts = numbers.join(runs.select("run_id", "promoted"), "run_id", "left")
     eligible = "promoted = 'true' AND (serving IS NULL OR model_version < serving)"
     targets = aggregate(
-        _with_serving(verdicts, moves),
+        verdicts,
         GAUGE,
         from_version="max(serving)",
         to_version=f"max(model_version) FILTER (WHERE {eligible})",
@@ -87,6 +117,26 @@ def rollback_targets(versions: DataFrame, moves: DataFrame, runs: DataFrame) ->
     return derive(targets, rolled_back="to_version IS NOT NULL", serving_version="coalesce(to_version, from_version)")
 
 
+def promotion_targets(named: DataFrame, versions: DataFrame, moves: DataFrame) -> DataFrame:
+    """What promoting one named version per gauge would do. Metrics and past verdicts do not matter."""
+    unknown = derive(unregistered_versions(named, versions), unknown="true")
+    outcomes = first_label({"unregistered": "unknown", "already_serving": "model_version = serving"}, "promoted")
+    return project(
+        derive(_with_serving(named.join(unknown, GAUGE_VERSION, "left"), moves), outcome=outcomes),
+        *("gauge_id", "serving AS from_version", "model_version AS named_version", "outcome"),
+        serving_version="if(outcome = 'promoted', model_version, serving)",
+    )
+
+
+def unimported_moves(delivered: DataFrame, log: DataFrame) -> DataFrame:
+    """The delivered moves beyond each gauge's last imported one, their ids raised above all ids in the log."""
+    imported = aggregate(log, GAUGE, last_imported="max(delivered_id)")
+    waiting = salted_join(delivered, imported, GAUGE, "move_id", "left").where("(move_id <= last_imported) IS NOT TRUE")
+    shift = log.selectExpr("max(move_id) + 1").scalar() - waiting.selectExpr("min(move_id)").scalar()
+    renumbered = {"delivered_id": F.col("move_id"), "move_id": F.col("move_id") + F.greatest(shift, F.lit(0))}
+    return waiting.withColumns(renumbered).select(log.columns)
+
+
 def new_moves(targets: DataFrame, moves: DataFrame, now: datetime) -> DataFrame:
     """Moves that make the given versions serve. Their ids are unique and above all earlier ones, but not dense."""
     last_id = moves.selectExpr("coalesce(max(move_id), 0)").first()[0]
@@ -163,14 +213,18 @@ def stray_scores(log: DataFrame, versions: DataFrame, moves: DataFrame) -> DataF
     changes = project(moves, "gauge_id", scored_at="moved_at", move="struct(move_id, model_version)")
     timeline = with_running(
         batches.unionByName(changes, allowMissingColumns=True),
-        "in_force",
-        "max",
-        "move",
+        in_force=("max", "move"),
         keys=GAUGE,
         order="scored_at",
         block=utc_hour("scored_at"),
     )
-    scored = project(timeline.where("scores IS NOT NULL"), *BATCH, "scores", model_version="in_force.model_version")
+    scored = aggregate(
+        timeline.where("scores IS NOT NULL"),
+        ["gauge_id", "run_id", "in_force.model_version AS model_version"],
+        scores="sum(scores)",
+        first_at="min(scored_at)",
+        last_at="max(scored_at)",
+    )
     registered = project(versions, *GAUGE_VERSION, "run_id", proper="true")
     stray = "FILTER (WHERE proper IS NULL)"
     return aggregate(
@@ -178,6 +232,6 @@ def stray_scores(log: DataFrame, versions: DataFrame, moves: DataFrame) -> DataF
         ["gauge_id", "run_id"],
         n_scores="sum(scores)",
         n_stray=f"sum(scores) {stray}",
-        first_stray_at=f"min(scored_at) {stray}",
-        last_stray_at=f"max(scored_at) {stray}",
+        first_stray_at=f"min(first_at) {stray}",
+        last_stray_at=f"max(last_at) {stray}",
     ).where("n_stray > 0")

@@ -29,18 +29,14 @@ def convergence(scored: DataFrame) -> DataFrame:
     """Each trial's rank in its search, and the best score that the search had found by then."""
     curve = with_running(
         scored.select("run_id", "trial_id", "trial_no", "cv_rmse"),
-        "best_so_far",
-        "min",
-        "cv_rmse",
+        best_so_far=("min", "cv_rmse"),
         keys=["run_id"],
         order="trial_no",
         block=f"trial_no div {TRIALS_PER_BLOCK}",
     )
     ranks = with_running(
         scored.where("cv_rmse IS NOT NULL"),
-        "trial_rank",
-        "sum",
-        "1",
+        trial_rank=("sum", "1"),
         keys=["run_id"],
         order="cv_rmse, trial_no, trial_id",
         block=magnitude_band("cv_rmse"),

@@ -11,6 +11,7 @@ from gaugecast.functions.rolling import RollingStatistics
 
 GAUGE = ["gauge_id"]
 GAUGE_DAY = ["gauge_id", "obs_date"]
+SALTS = 1024
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 _COMBINED = {"sum": "{} + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
@@ -75,22 +76,36 @@ def top_rows(frame: DataFrame, keys: Sequence[str], order: str, count: int, rank
     return ranked.where(f"{column} <= {count}").drop("_rank")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+    """Join a table of one row per key to rows of which one key may hold most.
+
+    The expression ``salt`` deals a key's rows into slots, and the table's row is copied only to the slots in use.
+    """
+    salted = derive(rows, _salt=f"pmod(hash({salt}), {SALTS})")
+    slots = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(slots, [*keys, "_salt"], how).drop("_salt")
+
+
 def with_running(
-    frame: DataFrame, name: str, function: str, value: str, *, keys: Sequence[str], order: str, block: str
+    frame: DataFrame, /, *, keys: Sequence[str], order: str, block: str, **figures: tuple[str, str]
 ) -> DataFrame:
-    """Add a running ``sum``, ``min`` or ``max`` for keys whose rows have no bound. Rows that tie share a result.
+    """Add running figures for keys whose rows have no bound. Rows that tie share a result.
 
-    ``block`` is a non-null expression that never falls along ``order``. Each block is scanned on its own and is
-    handed the total of the blocks before it, so no task sees more of a key than one block or its list of totals.
+    A figure is ``sum``, ``min`` or ``max`` and the expression that it runs over. ``block`` is a non-null expression
+    that never falls along ``order``. Each block is scanned on its own and is handed the totals of the blocks before
+    it, so no task sees more of a key than one block or its list of totals.
     """
     partition = ", ".join(keys)
-    rows = derive(frame, _block=block)
-    totals = aggregate(rows, [*keys, "_block"], _total=f"{function}({value})")
     earlier_blocks = f"OVER (PARTITION BY {partition} ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    carried = project(totals, *keys, "_block", _carried=f"{function}(_total) {earlier_blocks}")
-    within = f"{function}({value}) OVER (PARTITION BY {partition}, _block ORDER BY {order})"
-    combined = derive(rows.join(carried, [*keys, "_block"]), **{name: _COMBINED[function].format(within, "_carried")})
-    return combined.drop("_block", "_carried")
+    within_block = f"OVER (PARTITION BY {partition}, _block ORDER BY {order})"
+    totals, carried, combined = {}, {}, {}
+    for name, (function, value) in figures.items():
+        totals[f"_{name}"] = f"{function}({value})"
+        carried[f"_{name}"] = f"{function}(_{name}) {earlier_blocks}"
+        combined[name] = _COMBINED[function].format(f"{function}({value}) {within_block}", f"_{name}")
+    rows = derive(frame, _block=block)
+    handed_on = derive(aggregate(rows, [*keys, "_block"], **totals), **carried)
+    return derive(rows.join(handed_on, [*keys, "_block"]), **combined).drop("_block", *carried)
 
 
 def exact_median(frame: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
