@@ -33,7 +33,16 @@ def strict_date(text: str) -> str:
 
 
 def iso_instant(text: str) -> str:
-    """An ISO 8601 date-time as an instant, in UTC if it names no offset; null if it is unreadable."""
+    """An ISO 8601 date-time as an instant, in UTC if it names no offset; null if it is unreadable.
+
+    The separators may be left out, and the fraction of a second may follow a comma.
+    """
+    separated = rf"regexp_replace({text}, r'\A(\d{{4}})(\d\d)(\d\d)T(\d\d)(\d\d)', '$1-$2-$3T$4:$5')"
+    separated = rf"replace(regexp_replace({separated}, r'(T\d\d:\d\d)(\d\d)', '$1:$2'), ',', '.')"
+    return f"coalesce({_extended_instant(text)}, {_extended_instant(separated)})"
+
+
+def _extended_instant(text: str) -> str:
     well_formed = rf"{text} RLIKE r'\A{_DATE}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?{_OFFSET}?\z'"
     with_seconds = f"if(substr({text}, 17, 1) = ':', {text}, left({text}, 16) || ':00' || substr({text}, 17))"
     default_offset = f"if(substr({text}, 17) RLIKE '[Z+-]', '', 'Z')"

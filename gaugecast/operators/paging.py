@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gaugecast.functions.documents import parse_document
+from gaugecast.functions.documents import with_document
 from gaugecast.relational import aggregate, derive, project
 from gaugecast.session import cut_lineage
 
@@ -43,7 +43,7 @@ def page_chains(pages: DataFrame, short_chain_links: int = SHORT_CHAIN_LINKS) ->
 def _distinct_links(pages: DataFrame) -> DataFrame:
     """Pages that came by the same link and lead to the same link, counted together."""
     outlines = project(
-        derive(pages, document=parse_document("payload", PAGE_LINKS)),
+        with_document(pages, PAGE_LINKS),
         *FETCH,
         "page_id",
         "followed_href",
