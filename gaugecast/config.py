@@ -75,9 +75,11 @@ class TreeSettings:
     """Settings of the boosted-tree learner.
 
     ``min_child_weight`` is the fewest rows per leaf, ``subsample`` and ``colsample_bytree`` are the shares of rows
-    and predictors that a tree sees, and ``reg_lambda`` is the L2 penalty on leaf values. Boosting starts from the
-    predictor named by ``base_predictor``, so by default the trees learn how tomorrow differs from today and can
-    follow a river beyond the levels they were trained on. With ``None`` they learn the target itself.
+    and predictors that a tree sees, and ``reg_lambda`` is the L2 penalty on leaf values. Every tree chooses among
+    ``cuts_per_predictor`` fresh thresholds for each predictor; more give sharper splits and take longer.
+
+    With ``from_persistence``, boosting starts from one more tree that says "tomorrow equals today". The others then
+    learn the change, and can follow a river beyond the levels they were trained on.
     """
 
     max_depth: int = 5
@@ -87,7 +89,8 @@ class TreeSettings:
     reg_lambda: float = 11.33
     learning_rate: float = 0.0452
     n_estimators: int = 300
-    base_predictor: str | None = "log_flow_t"
+    cuts_per_predictor: int = 4
+    from_persistence: bool = True
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -99,6 +102,7 @@ class TreeSettings:
             and self.reg_lambda >= 0
             and 0 < self.learning_rate <= 1
             and self.n_estimators >= 1
+            and self.cuts_per_predictor >= 1
         )
         if not usable:
             raise ValueError(f"tree settings out of range: {self}")

@@ -27,30 +27,27 @@ class Nodes(NamedTuple):
 
 
 class Forest(NamedTuple):
-    """One model, decoded."""
+    """One model, decoded. The roots of its trees are grouped by depth, so that one deep tree slows no others."""
 
     base_score: float
-    base_predictor: int | None
-    roots: np.ndarray
-    depth: int
+    roots: dict[int, np.ndarray]
     nodes: Nodes
 
     def output(self, values: np.ndarray) -> np.ndarray:
         """The model's output for ``values[row, predictor]``; NaN if a row's way meets anything null or absent."""
         output = np.full(len(values), self.base_score)
-        if self.base_predictor is not None:
-            output += values[:, self.base_predictor]
-        step = max(1, _CELLS_PER_STEP // max(1, len(self.roots)))
-        for start in range(0, len(values), step):
-            part = slice(start, start + step)
-            output[part] += self.nodes.worth.take(self._leaves(values[part])).sum(axis=1)
+        for depth, roots in self.roots.items():
+            step = max(1, _CELLS_PER_STEP // len(roots))
+            for start in range(0, len(values), step):
+                part = slice(start, start + step)
+                output[part] += self.nodes.worth.take(self._leaves(values[part], roots, depth)).sum(axis=1)
         return output
 
-    def _leaves(self, values: np.ndarray) -> np.ndarray:
+    def _leaves(self, values: np.ndarray, roots: np.ndarray, depth: int) -> np.ndarray:
         nodes, has_holes = self.nodes, np.isnan(values).any()
         row_starts = np.arange(0, values.size, values.shape[1])[:, None]
-        at = np.broadcast_to(self.roots, (len(values), len(self.roots)))
-        for _ in range(self.depth):
+        at = np.broadcast_to(roots, (len(values), len(roots)))
+        for _ in range(depth):
             value = values.take(nodes.predictor.take(at) + row_starts)
             if has_holes:
                 at = np.where(np.isnan(value) & nodes.is_split.take(at), len(nodes.worth) - 1, at)
@@ -62,17 +59,11 @@ def decode_models(models: pa.StructArray, names: Sequence[str]) -> list[Forest]:
     """Decode a batch of models in one go, for rows whose predictors have the given names."""
     trees = pc.struct_field(models, "trees")
     nodes, roots, splits = _decode_trees(trees.flatten(), names)
-    ends = np.cumsum(list_lengths(trees))
-    base_scores, bases = (pc.struct_field(models, name).to_pylist() for name in ("base_score", "base_predictor"))
+    depths, ends = np.ceil(np.log2(splits + 1)).astype(int), np.cumsum(list_lengths(trees))
+    by_model = zip(pc.struct_field(models, "base_score").to_pylist(), np.split(roots, ends), np.split(depths, ends))
     return [
-        Forest(
-            base_score if base is None or base in names else np.nan,
-            names.index(base) if base in names else None,
-            roots[start:end],
-            int(splits[start:end].max(initial=0)).bit_length(),
-            nodes,
-        )
-        for base_score, base, start, end in zip(base_scores, bases, [0, *ends], ends)
+        Forest(base_score, {depth: own_roots[own_depths == depth] for depth in np.unique(own_depths)}, nodes)
+        for base_score, own_roots, own_depths in by_model
     ]
 
 
@@ -106,16 +97,40 @@ def _decode_trees(trees: pa.StructArray, names: Sequence[str]) -> tuple[Nodes, n
 
 
 def registry_trees(names: Sequence[str], predictors: np.ndarray, cuts: np.ndarray, leaves: np.ndarray) -> pa.Array:
-    """One model's symmetric trees, given per tree and level, spelled out as the registry's full binary trees."""
+    """Symmetric trees, given per tree and level, spelled out as the registry's full binary trees."""
+    nodes_per_level = 2 ** np.arange(predictors.shape[1])
+    return _full_trees(names, predictors.repeat(nodes_per_level, axis=1), cuts.repeat(nodes_per_level, axis=1), leaves)
+
+
+class Staircase(NamedTuple):
+    """A tree that gives back a predictor's own value, to the nearest of ``2 ** depth`` steps from zero up."""
+
+    predictor: str
+    step: float
+    depth: int
+
+    def output(self, values: np.ndarray) -> np.ndarray:
+        """What the tree gives for values of its predictor."""
+        return np.searchsorted(self._edges(), values, side="right") * self.step
+
+    def as_trees(self) -> pa.Array:
+        """The tree in the registry's form."""
+        strides = 2 ** np.arange(self.depth, 0, -1)
+        thresholds = np.concatenate([self._edges()[stride // 2 - 1 :: stride] for stride in strides])[None]
+        leaves = np.arange(2**self.depth)[None] * self.step
+        return _full_trees([self.predictor], np.zeros(thresholds.shape, int), thresholds, leaves)
+
+    def _edges(self) -> np.ndarray:
+        return (np.arange(1, 2**self.depth) - 0.5) * self.step
+
 
-    def lists(flat: pa.Array, count: int) -> pa.ListArray:
-        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(flat) // count, dtype=np.int32), flat)
+def _full_trees(names: Sequence[str], predictors: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray) -> pa.Array:
+    def lists(flat: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(flat) // len(leaves), dtype=np.int32), flat)
 
-    count, depth = predictors.shape
-    nodes_per_level = 2 ** np.arange(depth)
     fields = {
-        "predictors": pa.array(names).take(predictors.repeat(nodes_per_level, axis=1).ravel()),
-        "thresholds": pa.array(cuts.repeat(nodes_per_level, axis=1).ravel(), pa.float64()),
+        "predictors": pa.array(names).take(predictors.ravel()),
+        "thresholds": pa.array(thresholds.ravel(), pa.float64()),
         "leaves": pa.array(leaves.ravel(), pa.float64()),
     }
-    return lists(pa.StructArray.from_arrays([lists(flat, count) for flat in fields.values()], list(fields)), 1)
+    return pa.StructArray.from_arrays([lists(flat) for flat in fields.values()], list(fields))

@@ -19,14 +19,22 @@ from gaugecast.functions.numbers import finite
 from gaugecast.functions.skill import ERROR, SE_MODEL, SE_PERSISTENCE, STRICT_METRICS
 from gaugecast.kernels.columns import list_lengths
 from gaugecast.kernels.forest import decode_models
-from gaugecast.operators.features import PERSISTENCE, PREDICTORS, TARGET, missing_predictors, newest_predictors
-from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project
+from gaugecast.operators.features import (
+    PERSISTENCE,
+    PREDICTORS,
+    TARGET,
+    missing_predictors,
+    newest_predictors,
+    predictors_where,
+)
+from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project, top_rows
 
 MODEL_IDENTITY = ("run_id", "model_version")
-MODEL_COLUMNS = (*MODEL_IDENTITY, "base_score", "base_predictor", "trees")
+MODEL_COLUMNS = (*MODEL_IDENTITY, "base_score", "trees")
 SCORE_ERRORS = {"error": ERROR, "se_model": SE_MODEL, "se_persistence": SE_PERSISTENCE}
 FORECAST_CFS = finite("expm1(prediction)")
 VERSIONS_PER_GROUP = 16
+HOLDOUT_SLICES = 64
 
 
 def apply_models(
@@ -87,11 +95,23 @@ def score_features(
     return project(scored, *GAUGE_DAY, *MODEL_IDENTITY, "prediction", "actual", "persistence", **SCORE_ERRORS)
 
 
+def score_as_served(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Score each feature row with the version in its column ``served``. If that is not registered, no model does."""
+    rows = derive(predictors_where(readings, "served IS NOT NULL"), actual=TARGET, persistence=PERSISTENCE)
+    by, kept = ["gauge_id", "served"], [*GAUGE_DAY, "served", "actual", "persistence"]
+    models = top_rows(derive(versions, served="model_version"), by, "run_id DESC", 1)
+    return derive(apply_models(rows.where("complete"), models, kept, by), model_version="served", **SCORE_ERRORS)
+
+
 def holdout_metrics(holdout: DataFrame, versions: DataFrame) -> DataFrame:
-    """The metrics of every version on its gauge's hold-out. A gauge's versions are spread over tasks in blocks."""
+    """The metrics of every version on its gauge's hold-out.
+
+    A gauge's versions are spread over tasks in blocks, and its hold-out is copied to them slice by slice.
+    """
     group = ["gauge_id", "block"]
     versions = derive(versions, block=f"model_version div {VERSIONS_PER_GROUP}")
-    rows = holdout.join(versions.select(*group).distinct(), GAUGE)
+    blocks = derive(versions.select(*group).distinct(), slice=f"explode(sequence(0, {HOLDOUT_SLICES - 1}))")
+    rows = derive(holdout, slice=f"pmod(unix_date(obs_date), {HOLDOUT_SLICES})").join(blocks, ["gauge_id", "slice"])
     return version_metrics(score_features(rows, versions, group, several=True))
 
 

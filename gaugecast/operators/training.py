@@ -19,20 +19,22 @@ from pyspark.sql.types import StructType
 from gaugecast.config import TreeSettings
 from gaugecast.kernels.boosting import Sample, boost
 from gaugecast.kernels.columns import matrix, whole_gauges
-from gaugecast.kernels.forest import registry_trees
-from gaugecast.operators.features import TARGET, predictors_in
+from gaugecast.kernels.forest import Staircase, registry_trees
+from gaugecast.operators.features import PERSISTENCE, TARGET, predictors_in
 from gaugecast.operators.trials import SETTING_COLUMNS
 from gaugecast.relational import GAUGE, GAUGE_DAY, derive, project, spread
 from gaugecast.sources.inputs import MODEL, TREE_SETTINGS
 
 FITTED_MODEL = f"gauge_id BIGINT, n_train BIGINT, {TREE_SETTINGS}, {MODEL}"
-_GAUGES_PER_FIT = 12
+# "Tomorrow equals today" as a tree: within a third of a percent, up to 360,000 cfs.
+PERSISTENCE_TREE = Staircase(PERSISTENCE, step=1 / 160, depth=11)
+_GAUGES_PER_FIT = 4
 
 
 def learning_target(rows: pa.Table, settings: TreeSettings) -> np.ndarray:
-    """What the trees have to explain: the target, less the predictor that boosting starts from."""
+    """What the trees have to explain: the target, less the tree that boosting starts from."""
     target = rows[TARGET].to_numpy()
-    return target - rows[settings.base_predictor].to_numpy() if settings.base_predictor else target
+    return target - PERSISTENCE_TREE.output(rows[PERSISTENCE].to_numpy()) if settings.from_persistence else target
 
 
 def fit_models(train: DataFrame, settings: TreeSettings, overrides: DataFrame | None = None) -> DataFrame:
@@ -63,17 +65,19 @@ def fit_models(train: DataFrame, settings: TreeSettings, overrides: DataFrame |
 def _fit_together(
     gauges: Sequence[pa.Table], names: Sequence[str], settings: TreeSettings, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    samples = [Sample(matrix(rows, names), learning_target(rows, settings)) for rows in gauges]
+    samples = [Sample(matrix(rows, names), learning_target(rows, settings), [settings]) for rows in gauges]
     predictors, cuts, leaves = (np.concatenate(part, axis=1) for part in zip(*boost(samples, [settings])))
+    start = [PERSISTENCE_TREE.as_trees()] if settings.from_persistence else []
     for at, rows in enumerate(gauges):
         model = {
             "gauge_id": rows["gauge_id"][0],
             "n_train": len(rows),
-            **{column: getattr(settings, column) for column in (*SETTING_COLUMNS, "base_predictor")},
+            **{column: getattr(settings, column) for column in SETTING_COLUMNS},
             "base_score": samples[at].base_score,
             "predictor_names": names,
         }
-        trees = registry_trees(names, predictors[at], cuts[at], leaves[at])
+        trees = pa.concat_arrays([*start, registry_trees(names, predictors[at], cuts[at], leaves[at])])
+        trees = pa.ListArray.from_arrays([0, len(trees)], trees)
         yield pa.record_batch({column: [value] for column, value in model.items()} | {"trees": trees}, schema=schema)
 
 

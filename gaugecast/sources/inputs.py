@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.sources.files import glob_escaped
 
 TREES = "ARRAY<STRUCT<predictors: ARRAY<STRING>, thresholds: ARRAY<DOUBLE>, leaves: ARRAY<DOUBLE>>>"
-# A model's output is base_score, plus the value of base_predictor if it names one, plus what its trees give.
-MODEL = f"base_score DOUBLE, base_predictor STRING, predictor_names ARRAY<STRING>, trees {TREES}"
+# A model's output is base_score plus what all its trees give.
+MODEL = f"base_score DOUBLE, predictor_names ARRAY<STRING>, trees {TREES}"
 TREE_SETTINGS = (
     "max_depth INT, min_child_weight INT, subsample DOUBLE, colsample_bytree DOUBLE, reg_lambda DOUBLE, "
     "learning_rate DOUBLE, n_estimators INT"

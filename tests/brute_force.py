@@ -41,7 +41,7 @@ def seasonal_reference(days: list[date], first: date, last: date, pad: int = 7,
 def model_output(model: dict, row: dict) -> float:
     """Walk every tree; NaN as soon as something on the way is missing."""
     try:
-        output = model["base_score"] + (row[model["base_predictor"]] if model.get("base_predictor") else 0)
+        output = model["base_score"]
         for tree in model["trees"]:
             node, splits = 0, len(tree["predictors"])
             while node < splits:

@@ -13,7 +13,7 @@ from hypothesis import strategies as some
 from gaugecast.config import MonitorLimits, TreeSettings
 from gaugecast.kernels.boosting import Sample, boost
 from gaugecast.kernels.columns import whole_gauges
-from gaugecast.kernels.forest import decode_models, registry_trees
+from gaugecast.kernels.forest import Staircase, decode_models, registry_trees
 from gaugecast.kernels.samples import draw_positions, ranked, stability_index
 from gaugecast.kernels.seasons import seasonal_extremes, seasonal_psi
 from tests import brute_force
@@ -33,13 +33,7 @@ TREES = some.none() | some.fixed_dictionaries(
         "leaves": maybe_list(1.0, 10.0, 100.0, nan, None),
     }
 )
-MODELS = some.fixed_dictionaries(
-    {
-        "base_score": some.just(0.5),
-        "base_predictor": some.sampled_from([None, "b", "unknown"]),
-        "trees": some.lists(TREES, max_size=2),
-    }
-)
+MODELS = some.fixed_dictionaries({"base_score": some.just(0.5), "trees": some.lists(TREES, max_size=2)})
 
 
 def decoded(models: list[dict], names: list[str]):
@@ -116,7 +110,7 @@ def learnable(rows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fitted(values: np.ndarray, target: np.ndarray, tree_settings: TreeSettings, beside=()):
-    sample = Sample(values, target)
+    sample = Sample(values, target, [tree_settings])
     return sample, list(boost([sample, *beside], [tree_settings]))
 
 
@@ -126,11 +120,36 @@ def test_boosting_learns_curves_and_interactions_on_held_out_rows():
     assert np.mean((sample.forecast[0, 1200:] - target[1200:]) ** 2) < 0.03 * target.var()
 
 
+@pytest.mark.parametrize(("cuts", "least_explained"), [(TreeSettings.cuts_per_predictor, 0.8), (32, 0.97)])
+def test_one_deep_tree_fits_a_clean_step_in_one_of_48_predictors(cuts, least_explained):
+    explained = []
+    for seed in range(40):
+        values = np.random.default_rng(seed).uniform(size=(48, 1000))
+        target = (values[seed] > 0.2 + seed / 66).astype(float)
+        one_tree = TreeSettings(5, 1, 1.0, 1.0, 0.0, 1.0, n_estimators=1, cuts_per_predictor=cuts, seed=seed)
+        explained.append(1 - np.mean((fitted(values, target, one_tree)[0].forecast[0] - target) ** 2) / target.var())
+    assert np.median(explained) > least_explained
+
+
+def test_a_tree_can_split_one_predictor_twice():
+    values = np.random.default_rng(0).uniform(size=(48, 1000))
+    band = (np.abs(values[7] - 0.5) < 0.2).astype(float)
+    _, (tree,) = fitted(values, band, TreeSettings(max_depth=2, colsample_bytree=1.0, n_estimators=1))
+    assert tree.predictors.ravel().tolist() == [7, 7]
+
+
+def test_a_staircase_read_as_a_plain_tree_rounds_its_predictor():
+    staircase, values = Staircase("a", step=0.5, depth=3), [-9, 0, 0.24, 0.25, 1.1, 2.75, 3.4, 99]
+    model = {"base_score": 0.0, "trees": staircase.as_trees().to_pylist()}
+    walked = [brute_force.model_output(model, {"a": value}) for value in values]
+    assert walked == staircase.output(np.array(values)).tolist() == [0, 0, 0, 0.5, 1, 3, 3.5, 3.5]
+
+
 def test_exported_trees_give_the_forecasts_of_training_even_for_values_on_a_cut():
     values, target = learnable(300)
     sample, trees = fitted(values, target[:250], TreeSettings(n_estimators=40))
     spelled_out = registry_trees(list("abcdef"), *(np.concatenate(part, axis=1)[0] for part in zip(*trees)))
-    model = {"base_score": sample.base_score, "trees": spelled_out[0].as_py()}
+    model = {"base_score": sample.base_score, "trees": spelled_out.to_pylist()}
     expected = [brute_force.model_output(model, dict(zip("abcdef", row))) for row in values.T.tolist()]
     np.testing.assert_allclose(sample.forecast[0], expected, atol=1e-5)
 
@@ -163,7 +182,7 @@ def test_settings_side_by_side_each_give_their_own_fit():
         TreeSettings(2, 1, 0.6, 1.0, 0.0, 0.3, n_estimators=6),
         TreeSettings(5, 9, 1.0, 0.5, 20.0, 0.1, n_estimators=6),
     ]
-    both = Sample(values, target, len(variants))
+    both = Sample(values, target, variants)
     list(boost([both], variants))
     for forecast, variant in zip(both.forecast, variants):
         np.testing.assert_allclose(forecast, fitted(values, target, variant)[0].forecast[0], atol=1e-5)
