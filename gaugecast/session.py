@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.windowExec.buffer.in.memory.threshold": "40000",
     # The steps of a job share much generated code, more than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Checkpoints go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every expression costs more than building these wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system Spark reads: local disk, HDFS or an object store."""
 
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,6 +34,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, located = _locate(spark, path)
+    return file_system.isDirectory(located)
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and time of change of every file that Spark would read at or under a path."""
+    file_system, located = _locate(spark, path)
+    waiting = list(file_system.listStatus(located)) if file_system.exists(located) else []
+    while waiting:
+        status = waiting.pop()
+        if (found := status.getPath().toString()).rpartition("/")[2].startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            waiting += file_system.listStatus(status.getPath())
+        else:
+            yield found, status.getLen(), status.getModificationTime()
+
+
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files under a folder rising times of change, by which a stream orders them."""
+    paths = sorted((path for path, *_ in data_files(spark, folder)), reverse=True)
+    newest = int(time.time())
+    for age, path in enumerate(paths):
+        file_system, located = _locate(spark, path)
+        file_system.setTimes(located, 1000 * (newest - age), -1)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern."""
     file_system, located = _locate(spark, f"{glob_escaped(folder)}/{pattern}")

@@ -4,6 +4,9 @@ Every write goes to a new numbered folder under the table's path and counts only
 marker there. A table is its newest ``full`` folder plus the ``more`` folders after it. So a reader never sees half
 a write, an upsert costs no more than its own rows, and nothing is overwritten or deleted.
 
+A table that grows with the calendar has a subfolder for each period in every write. Reads of a span open only its
+periods, only the periods that an upsert touched are merged, and a ``part`` folder replaces just the periods in it.
+
 A write may carry a tag, such as a run time or a micro-batch number. A tag is written once: repeating the write
 returns the rows stored the first time. That is what makes a restarted job skip its finished steps.
 
@@ -13,19 +16,24 @@ A keyed table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gaugecast.relational import newest_per_key
+from gaugecast.functions.dates import in_span
+from gaugecast.relational import derive, newest_per_key
 from gaugecast.sources import files
 
 DELETED = "_deleted"
 UPSERTS_BEFORE_COMPACTION = 16
+# A period is a year. Before this one, where days are seldom revised or read alone, it is a decade.
+FIRST_SINGLE_YEAR = 2020
 
 
 @dataclass(frozen=True)
@@ -33,12 +41,14 @@ class TableLayout:
     """A table's columns and, for upserts, its key.
 
     Of rows with one key, the one written last wins, unless ``precedence`` gives expressions that decide first.
-    ``partitions`` maps the folder columns of a table that is only ever replaced to their expressions.
+    ``dated_by`` names the date column that divides the table into periods; a keyed table must have it in its key.
+    A table without a key may instead map folder columns of its own to their expressions in ``partitions``.
     """
 
     schema: str
     keys: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
+    dated_by: str | None = None
     partitions: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
@@ -82,44 +92,47 @@ class Table:
         """Insert or replace rows, one per key, and return them as stored. A true ``_deleted`` removes the key."""
         if not self.layout.keys:
             raise ValueError(f"{self.path} has no key to upsert by")
-        if len(self._live_writes()) > UPSERTS_BEFORE_COMPACTION:
-            self.compact()
+        self.compact(UPSERTS_BEFORE_COMPACTION)
         return self._write(rows, "more", tag)
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reads have nothing to merge."""
-        self.replace(self.read())
+    def compact(self, most_folders: int = 1) -> None:
+        """Rewrite as one folder each period that is spread over more than so many."""
+        if crowded := [stack for stack in self._stacks(self._live_writes()).values() if len(stack) > most_folders]:
+            self._write(self._merged(crowded), "part" if self.layout.dated_by else "full", "")
 
-    def read(self) -> DataFrame:
-        """The table as it is now; empty if it was never written."""
-        writes = self._live_writes()
-        keys, precedence = list(self.layout.keys), self.layout.precedence
-        if len(writes) < 2 or not keys:
-            return self._visible(self._scan(writes))
-        if precedence:
-            return self._visible(newest_per_key(self._scan(writes), keys, *precedence, "_write_no"))
-        base, changes = self._scan(writes[:1]), self._scan(writes[1:])
-        newest = changes if len(writes) == 2 else newest_per_key(changes, keys, "_write_no")
-        return self._visible(base.join(changes, keys, "left_anti").unionByName(newest))
+    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The table as it is now, or a closed span of a dated one; empty if it was never written."""
+        stacks = self._stacks(self._live_writes())
+        if not (start or end):
+            return self._merged(stacks.values())
+        first = max((period for period in stacks if start and period <= start.year), default=0)
+        wanted = [stack for period, stack in stacks.items() if first <= period <= (end or date.max).year]
+        return self._merged(wanted).where(in_span(self.layout.dated_by, start, end))
 
     def tagged(self, tag: str) -> DataFrame | None:
         """The rows written under a tag, or ``None`` if that write has not finished."""
-        writes = [write for write in self.finished_writes() if write.tag == tag]
-        return self._visible(self._scan(writes)) if writes else None
+        writes = self.finished_writes(tag)
+        return self._merged(self._stacks(writes).values()) if writes else None
+
+    def with_all_columns(self, rows: DataFrame) -> DataFrame:
+        """The rows with null in each of the table's columns that they lack."""
+        return derive(rows, **{name: "NULL" for name in self._schema.names if name not in rows.columns})
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(self.finished_writes())
 
-    def finished_writes(self) -> list[Write]:
-        """All finished writes, oldest first."""
-        markers = files.matching(self.spark, self.path, "[0-9]*-*-*/_SUCCESS")
+    def finished_writes(self, tag: str = "*") -> list[Write]:
+        """All finished writes, or those under one tag, oldest first."""
+        markers = files.matching(self.spark, self.path, f"{'[0-9]' * 8}-????-{tag}/_SUCCESS")
         return sorted(Write.at(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer need. A retention policy may remove them once their run has ended."""
         live = self._live_writes()
-        return [write.path for write in self._started_writes() if live and write.number < live[0].number]
+        in_use = {folder.partition("/period=")[0] for stack in self._stacks(live).values() for folder in stack}
+        older = [write.path for write in self._started_writes() if live and write.number < live[-1].number]
+        return [folder for folder in older if folder not in in_use]
 
     @cached_property
     def _schema(self) -> StructType:
@@ -132,9 +145,35 @@ class Table:
         writes = self.finished_writes()
         return writes[max((at for at, write in enumerate(writes) if write.kind == "full"), default=0) :]
 
-    def _scan(self, writes: list[Write]) -> DataFrame:
+    def _stacks(self, writes: list[Write]) -> dict[int, list[str]]:
+        """The folders that hold each period, oldest first. A table that is not dated is one period."""
+        if not self.layout.dated_by:
+            return {0: [write.path for write in writes]}
+        stacks = defaultdict(list)
+        for write in writes:
+            for folder in files.matching(self.spark, write.path, "period=*"):
+                period = int(folder.rpartition("=")[2])
+                stacks[period] = [folder] if write.kind == "part" else [*stacks[period], folder]
+        return stacks
+
+    def _merged(self, stacks: Collection[list[str]]) -> DataFrame:
+        """Rows compete only for the keys that an upsert touched; all others are read as they lie."""
+        keys, precedence = list(self.layout.keys), self.layout.precedence
+        touched = [stack for stack in stacks if keys and len(stack) > 1]
+        rows = self._scan(folder for stack in stacks if stack not in touched for folder in stack)
+        if touched:
+            base = self._scan(stack[0] for stack in touched)
+            rivals = changes = self._scan(folder for stack in touched for folder in stack[1:])
+            if precedence:
+                rivals = changes.unionByName(base.join(changes, keys, "left_semi"))
+            if precedence or max(map(len, touched)) > 2:
+                rivals = newest_per_key(rivals, keys, *precedence, "_write_no")
+            rows = rows.unionByName(base.join(changes, keys, "left_anti")).unionByName(rivals)
+        return self._visible(rows)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = self.layout.schema + (f", _write_no BIGINT, {DELETED} BOOLEAN" if self.layout.keys else "")
-        paths = [files.glob_escaped(write.path) for write in writes]
+        paths = [files.glob_escaped(folder) for folder in folders]
         return self.spark.read.load(paths, self.layout.file_format, schema, **self.layout.options)
 
     def _visible(self, rows: DataFrame) -> DataFrame:
@@ -154,8 +193,10 @@ class Table:
         ]
         if self.layout.keys:
             columns += [f"{number}L AS _write_no", *({DELETED} & set(rows.columns))]
-        rows = rows.selectExpr(*columns)
-        writer = rows.hint("rebalance", *partitions).write.partitionBy(*partitions) if partitions else rows.write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(write.path, self.layout.file_format, **self.layout.options)
-        return self._visible(self._scan([write]))
+        if day := self.layout.dated_by:
+            year = f"coalesce(year({day}), 0)"
+            columns.append(f"if({year} < {FIRST_SINGLE_YEAR}, {year} div 10 * 10, {year}) AS period")
+        folders = ["period"] if day else list(partitions)
+        writer = rows.selectExpr(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(write.path, self.layout.file_format, partitionBy=folders or None, **self.layout.options)
+        return self._merged(self._stacks([write]).values())
