@@ -13,7 +13,20 @@ from gaugecast.functions.dates import as_utc
 from gaugecast.operators.features import FULL_MEMORY
 from gaugecast.operators.registry import version_history
 from gaugecast.operators.strategies import BayesianSearch, GridSearch, RandomSearch
-from gaugecast.plans import daily, experiments, features, forecast, ingest, monitor, quality, retrain, tuning
+from gaugecast.plans import (
+    calibrate,
+    champions,
+    daily,
+    experiments,
+    features,
+    forecast,
+    ingest,
+    monitor,
+    quality,
+    rehearsals,
+    retrain,
+    tuning,
+)
 from gaugecast.plans.workspace import Workspace
 from gaugecast.session import build_session
 from gaugecast.sources.files import read_text
@@ -43,14 +56,22 @@ def _tune(ws: Workspace, args: argparse.Namespace) -> DataFrame:
 
 
 def _registry(ws: Workspace, _: argparse.Namespace) -> DataFrame:
-    tables = (ws.registry(name) for name in ("model_versions", "champion_moves", "training_runs"))
-    return version_history(*tables).orderBy(["gauge_id", "model_version"], ascending=[True, False])
+    history = version_history(ws.registry("model_versions"), ws.moves(), ws.registry("training_runs"))
+    return history.orderBy(["gauge_id", "model_version"], ascending=[True, False])
 
 
 def _gauge_ids(text: str) -> list[int] | None:
     return None if text == "all" else [int(gauge) for gauge in text.split(",")]
 
 
+def _versions(text: str) -> dict[int, int]:
+    return {int(gauge): int(version) for gauge, version in (pair.split("=") for pair in text.split(","))}
+
+
+def _named(ws: Workspace, versions: dict[int, int] | None) -> DataFrame | None:
+    return versions and ws.spark.createDataFrame(list(versions.items()), "gauge_id BIGINT, model_version BIGINT")
+
+
 class Job(NamedTuple):
     """A subcommand: what it does, how to run it, and the options that it takes beyond the common ones."""
 
@@ -59,6 +80,7 @@ class Job(NamedTuple):
     options: Sequence[str] = ()
 
 
+_VERSIONS = {"type": _versions, "help": "gauge=version pairs separated by commas"}
 _METHODS = [strategy.name for strategy in tuning.ALL_STRATEGIES]
 COMMON_OPTIONS = ("--input", "--output", "--config", "--now", "--show")
 OPTIONS = {
@@ -80,6 +102,13 @@ OPTIONS = {
     "--ticks": {"type": int, "default": 1, "help": "dates per micro-batch"},
     "--files-per-batch": {"type": int, "help": "most files per micro-batch"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute'"},
+    "--newest-only": {"action": "store_true", "help": "score only each gauge's newest day"},
+    "--window": {"type": int, "help": "scores per PI window; by default the configured number"},
+    "--quantile": {"type": float, "default": 0.01, "help": "share of past windows that may raise an alarm"},
+    "--every": {"type": int, "default": 31, "help": "days between two retrainings"},
+    "--to": {"required": True, "help": "new folder of input tables"},
+    "--versions": _VERSIONS,
+    "versions": _VERSIONS,
     "stream": {"choices": STREAMS},
 }
 
@@ -106,14 +135,22 @@ JOBS = {
     "forecast": Job("forecast tomorrow's flow for every gauge", lambda ws, _: forecast.forecast(ws)),
     "serve": Job("answer the landed forecast requests", lambda ws, _: forecast.serve(ws)),
     "score": Job(
-        "score a span with the champions",
-        lambda ws, args: forecast.score_span(ws, args.start, args.end),
-        ["--start", "--end"],
+        "score a span with the champions or with named versions",
+        lambda ws, args: forecast.score_span(ws, args.start, args.end, _named(ws, args.versions)),
+        ["--start", "--end", "--versions"],
     ),
+    "backfill": Job("score each past day with the version that served it", lambda ws, _: forecast.backfill(ws)),
     "monitor": Job(
         "score, measure, decide and log",
-        lambda ws, args: monitor.monitor(ws, args.now, args.start, args.end, args.drift),
-        ["--start", "--end", "--drift"],
+        lambda ws, args: monitor.monitor(ws, args.now, args.start, args.end, args.drift, args.newest_only),
+        ["--start", "--end", "--drift", "--newest-only"],
+    ),
+    "calibrate": Job(
+        "suggest alarm levels from the prediction history that monitoring wrote",
+        lambda ws, args: calibrate.calibrate(
+            ws, calibrate.half_yearly_ends(args.now.date()), args.window, args.quantile
+        ),
+        ["--window", "--quantile"],
     ),
     "decide": Job("log decisions on recorded monitoring passes", lambda ws, _: monitor.log_recorded_passes(ws)),
     "retrain": Job(
@@ -124,9 +161,19 @@ JOBS = {
     "registry": Job("list the newest model versions; changes nothing", _registry),
     "rollback": Job(
         "return to the last earlier version that passed the gate",
-        lambda ws, args: retrain.rollback(ws, args.now, args.gauges),
+        lambda ws, args: champions.rollback(ws, args.now, args.gauges),
         ["--gauges"],
     ),
+    "promote": Job(
+        "make named versions serve, without the gate",
+        lambda ws, args: champions.promote(ws, args.now, _named(ws, args.versions)),
+        ["versions"],
+    ),
+    "snapshot": Job(
+        "export the readings that named versions were trained on",
+        lambda ws, args: champions.export_snapshot(ws, _named(ws, args.versions), args.to),
+        ["versions", "--to"],
+    ),
     "tune": Job("search tree settings and save the best", _tune, ["--methods", "--trials"]),
     "compare-searches": Job("compare past searches", lambda ws, _: tuning.compare_past_searches(ws)),
     "select-settings": Job(
@@ -138,6 +185,11 @@ JOBS = {
         lambda ws, args: experiments.backtest_healthy_model(ws, args.cut),
         ["--cut"],
     ),
+    "walk-forward": Job(
+        "rehearse retraining from a past date on, in a registry of its own",
+        lambda ws, args: rehearsals.rehearse_retraining(ws, args.cut, args.end or args.now.date(), args.every),
+        ["--cut", "--end", "--every"],
+    ),
     "replay": Job(
         "replay past days through the monitor",
         lambda ws, args: replay.replay(ws, args.cut, args.now, args.ticks),

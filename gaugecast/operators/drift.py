@@ -3,7 +3,7 @@
 Drift is evidence, not a reason to retrain: a wet spring drifts the inputs while the model stays sound.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 import pyarrow as pa
@@ -31,6 +31,7 @@ from gaugecast.operators.stability import (
 from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project
 
 SKETCH_ACCURACY = 10_000
+ERROR_FIGURES = {"mean_error": f"avg({ERROR})", "mae": METRICS["mae"], "rmse": METRICS["rmse"], "r2": METRICS["nse"]}
 
 _HAS_OUTCOME = "prediction IS NOT NULL AND actual IS NOT NULL"
 
@@ -54,15 +55,38 @@ def output_drift(scores: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) ->
 
 def error_shift(scores: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
     """Forecast errors in the newest window and in its seasonal reference, where both are large enough."""
+    return _side_errors(newest_sides(scores.where(_HAS_OUTCOME), limits), limits)
+
+
+def drift_evidence(scored_sides: DataFrame, inputs: DataFrame, limits: MonitorLimits = DEFAULTS.monitor) -> DataFrame:
+    """A gauge's whole drift report in one row, from the scores of its ``newest_sides`` and from its ``input_drift``.
+
+    Beside the inputs it holds the drift of target and predictions, and the errors on both sides.
+    """
+    keys, outputs = ["gauge_id", "as_of"], ("target", "prediction")
+    sides = derive(scored_sides, target="actual").repartition("gauge_id")
+    report = aggregate(
+        with_psi(side_values(sides, [*keys, "run_id"], outputs), limits.min_values),
+        [*keys, "run_id"],
+        **{f"n_{side}": f"max(n_{side})" for side in SIDES},
+        **_psi_columns(outputs),
+    )
     errors = aggregate(
-        newest_sides(scores.where(_HAS_OUTCOME), limits),
-        ["gauge_id", "side"],
-        n_rows="count(*)",
-        mean_error=f"avg({ERROR})",
-        mae=METRICS["mae"],
-        rmse=METRICS["rmse"],
-        r2=METRICS["nse"],
+        _side_errors(sides.where(_HAS_OUTCOME), limits),
+        GAUGE,
+        **{f"{side}_{name}": f"max({name}) FILTER (WHERE side = '{side}')" for side in SIDES for name in ERROR_FIGURES},
     )
+    inputs = aggregate(inputs, GAUGE, drift_share="max(drift_share)", **_psi_columns(limits.psi_limits))
+    drifted = {f"{column}_drifted": f"psi_{column} >= {double(limits.textbook_psi_limit)}" for column in outputs}
+    return derive(report.join(inputs, GAUGE).join(errors, GAUGE, "left"), **drifted)
+
+
+def _psi_columns(columns: Iterable[str]) -> dict[str, str]:
+    return {f"psi_{column}": f"max(psi) FILTER (WHERE column_name = '{column}')" for column in columns}
+
+
+def _side_errors(sides: DataFrame, limits: MonitorLimits) -> DataFrame:
+    errors = aggregate(sides, ["gauge_id", "side"], n_rows="count(*)", **ERROR_FIGURES)
     large_sides = f"count_if(n_rows >= {limits.min_values}) OVER (PARTITION BY gauge_id)"
     return derive(errors, large_sides=large_sides).where("large_sides = 2").drop("large_sides")
 

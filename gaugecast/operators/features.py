@@ -122,6 +122,13 @@ def features_in_span(readings: DataFrame, start: date | None = None, end: date |
     return rows.where("complete").selectExpr(*GAUGE_DAY, *PREDICTORS, TARGET)
 
 
+def last_features(readings: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Only each gauge's newest row of ``features_in_span``."""
+    newest = f"max(if(complete AND {in_span('obs_date', start, end)}, obs_date, NULL)) {WHOLE_RECORD}"
+    marked = derive(with_complete(readings), is_last=f"obs_date = {newest}").drop("complete")
+    return predictors_where(marked, "is_last").selectExpr(*GAUGE_DAY, *PREDICTORS, TARGET)
+
+
 def newest_predictors(readings: DataFrame) -> DataFrame:
     """Each gauge's newest reading with its predictors: the row that tomorrow is forecast from."""
     history = top_rows(readings, GAUGE, "obs_date DESC", HISTORY_ROWS, rank="_recency")

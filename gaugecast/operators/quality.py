@@ -16,18 +16,21 @@ GAUGE_LOAD = ["gauge_id", "load_date"]
 _BITMAP_KEY = [*GAUGE_LOAD, "word"]
 _BITMAPS = ("readings", "late", "incomplete", "out_of_range")
 
-# What the checks need to know of a record, apart from its recent nulls and its duplicates.
+# What the checks need to know of a record, apart from its recent nulls and its duplicates: each figure's type, its
+# aggregate, and what a day contributes.
 _RECORD_FIGURES = {
-    "n_rows": "count(*)",
-    "first_date": "min(obs_date)",
-    "last_date": "max(obs_date)",
-    "first_missing": "min(if(datediff(obs_date, previous_date) > 1, date_add(previous_date, 1), NULL))",
-    "min_flow": "min(flow_cfs)",
-    "max_flow": "max(flow_cfs)",
-    "max_tmax": "max(tmax_c)",
-    "min_tmin": "min(tmin_c)",
-    **{f"null_{column}": f"count_if({column} IS NULL)" for column in MEASURES},
+    "n_rows": ("BIGINT", "sum", "1"),
+    "first_date": ("DATE", "min", "obs_date"),
+    "last_date": ("DATE", "max", "obs_date"),
+    "first_missing": ("DATE", "min", "if(datediff(obs_date, previous_date) > 1, date_add(previous_date, 1), NULL)"),
+    "min_flow": ("DOUBLE", "min", "flow_cfs"),
+    "max_flow": ("DOUBLE", "max", "flow_cfs"),
+    "max_tmax": ("DOUBLE", "max", "tmax_c"),
+    "min_tmin": ("DOUBLE", "min", "tmin_c"),
+    **{f"null_{column}": ("BIGINT", "sum", f"int({column} IS NULL)") for column in MEASURES},
 }
+_RUNNING_FIGURES = _RECORD_FIGURES | {"duplicates": ("BIGINT", "sum", "duplicates")}
+TOTALS = f"STRUCT<{', '.join(f'{name}: {kind}' for name, (kind, *_) in _RUNNING_FIGURES.items())}>"
 _PREVIOUS_DATE = f"lag(obs_date) {IN_DATE_ORDER}"
 _LATER_ROWS = f"count(*) {WHOLE_RECORD} - row_number() {IN_DATE_ORDER}"
 _VERDICT_FIGURES = {
@@ -57,7 +60,7 @@ def _record_figures(days: DataFrame, limits: QualityLimits) -> DataFrame:
     return aggregate(
         days,
         GAUGE,
-        **_RECORD_FIGURES,
+        **{name: f"{function}({value})" for name, (_, function, value) in _RECORD_FIGURES.items()},
         **{f"recent_null_{column}": f"count_if(is_recent AND {column} IS NULL)" for column in MEASURES},
     )
 
@@ -72,22 +75,27 @@ def days_with_duplicates(loads: DataFrame) -> DataFrame:
     return _with_duplicates(newest_deliveries(loads), repeated_days(loads, "loaded_at"), GAUGE_DAY)
 
 
-def running_profile(days: DataFrame, limits: QualityLimits = DEFAULTS.quality) -> DataFrame:
-    """The figures as they stood on each of ``days_with_duplicates``, with the date of the row before."""
-    so_far = project(
-        derive(days, previous_date=_PREVIOUS_DATE),
-        *GAUGE_DAY,
-        "previous_date",
-        duplicates=f"sum(duplicates) {SO_FAR}",
-        **{name: f"{figure} {SO_FAR}" for name, figure in _RECORD_FIGURES.items()},
-    )
-    return derive(
-        so_far,
-        **{
-            f"recent_null_{column}": f"null_{column} - lag(null_{column}, {limits.recent_rows}, 0) {IN_DATE_ORDER}"
-            for column in MEASURES
-        },
+def with_running_totals(days: DataFrame) -> DataFrame:
+    """Give each of ``days_with_duplicates`` the ``totals`` of its record up to it, and the date of the row before.
+
+    A gauge's first days may have their totals already. The last of them then stands for the whole record so far.
+    """
+    days = derive(days, previous_date=_PREVIOUS_DATE, carried=f"if(lead(totals) {IN_DATE_ORDER} IS NULL, totals, NULL)")
+    so_far = (
+        f"{function}(if(totals IS NULL, {value}, carried.{name})) {SO_FAR} AS {name}"
+        for name, (_, function, value) in _RUNNING_FIGURES.items()
     )
+    return derive(days, totals=f"coalesce(totals, struct({', '.join(so_far)}))").drop("carried")
+
+
+def profile_from_totals(days: DataFrame, earlier: DataFrame, limits: QualityLimits = DEFAULTS.quality) -> DataFrame:
+    """The figures that the checks judge, as they stood on each day. ``earlier`` holds the days a year or so before.
+
+    The recent rows are taken to be as many days. If they are not, the record has holes and fails an earlier check.
+    """
+    then = project(earlier, "gauge_id", obs_date=f"date_add(obs_date, {limits.recent_rows})", earlier="totals")
+    recent = {f"recent_null_{name}": f"totals.null_{name} - coalesce(earlier.null_{name}, 0)" for name in MEASURES}
+    return project(days.join(then, GAUGE_DAY, "left"), *GAUGE_DAY, "previous_date", "totals.*", **recent)
 
 
 def _checks(limits: QualityLimits) -> dict[str, tuple[str, str]]:
@@ -132,9 +140,16 @@ def apply_checks(
 
 
 def quality_verdicts(
-    loads: DataFrame, gauges: DataFrame, check_date: date, limits: QualityLimits = DEFAULTS.quality
+    loads: DataFrame,
+    gauges: DataFrame,
+    check_date: date,
+    limits: QualityLimits = DEFAULTS.quality,
+    repeats: DataFrame | None = None,
 ) -> DataFrame:
-    """One verdict per gauge. If the input has lost a required column, every gauge fails with ``missing_columns``."""
+    """One verdict per gauge. If the input has lost a required column, every gauge fails with ``missing_columns``.
+
+    For loads that are already merged, ``repeats`` gives the ``repeated_days`` as they were delivered.
+    """
     if missing := missing_columns(loads, [*REQUIRED_COLUMNS, "loaded_at"]):
         return project(
             project(loads, gauge_id="bigint(NULL)" if "gauge_id" in missing else "gauge_id").distinct(),
@@ -144,7 +159,8 @@ def quality_verdicts(
             **{name: f"CAST(NULL AS {kind})" for name, kind in _VERDICT_FIGURES.items()},
             reason=text_literal(f"missing required columns: {', '.join(missing)}"),
         )
-    profile = record_profile(newest_deliveries(loads), repeated_days(loads, "loaded_at"), limits)
+    repeats = repeated_days(loads, "loaded_at") if repeats is None else repeats
+    profile = record_profile(newest_deliveries(loads), repeats, limits)
     judged = apply_checks(profile, gauges, date_literal(check_date), limits)
     return judged.selectExpr("gauge_id", "passed", "failed_check", *_VERDICT_FIGURES, "reason")
 

@@ -41,10 +41,18 @@ def current_readings(loads: DataFrame, *columns: str) -> DataFrame:
     return newest_deliveries(loads, *columns, clean=finite)
 
 
+def newer_deliveries(loads: DataFrame, history: DataFrame) -> DataFrame:
+    """The deliveries with a higher id than the one that the history holds for their own gauge and day, if any."""
+    # Narrowing first keeps the bulk of the history out of the shuffle whenever the loads are small.
+    held = project(history.join(loads, GAUGE_DAY, "left_semi"), *GAUGE_DAY, held_id="reading_id")
+    return loads.join(held, GAUGE_DAY, "left").where("(reading_id <= held_id) IS NOT TRUE").drop("held_id")
+
+
 def compacted_readings(loads: DataFrame) -> DataFrame:
     """Each day's newest delivery, with the number of distinct deliveries that it stands for."""
     deliveries = aggregate(loads, GAUGE_DAY, deliveries="count(DISTINCT reading_id)")
-    return newest_deliveries(loads, "reading_id", *PROVENANCE).join(deliveries, GAUGE_DAY)
+    days = newest_deliveries(loads, "reading_id", *PROVENANCE).join(deliveries, GAUGE_DAY)
+    return days.select(*GAUGE_DAY, "reading_id", *READING_VALUES, "deliveries")
 
 
 def fetched_changes(stored: DataFrame, fetched: DataFrame) -> DataFrame:

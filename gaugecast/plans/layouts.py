@@ -1,13 +1,18 @@
 """Every table that the jobs write."""
 
+from gaugecast.operators.drift import ERROR_FIGURES
 from gaugecast.operators.features import FULL_MEMORY, LABELS, PREDICTORS, predictor_names
+from gaugecast.operators.quality import TOTALS
+from gaugecast.operators.readings import MEASURES
 from gaugecast.operators.requests import OUTCOMES
+from gaugecast.operators.stability import SIDES
 from gaugecast.operators.training import FITTED_MODEL
 from gaugecast.sources.inputs import INPUT_SCHEMAS, TREE_SETTINGS
 from gaugecast.sources.tables import TableLayout
 
 _GAUGE = ("gauge_id",)
-_GAUGE_DAY = ("gauge_id", "obs_date")
+_DAILY = {"keys": ("gauge_id", "obs_date"), "dated_by": "obs_date"}
+_PER_PASS = {"keys": ("gauge_id", "as_of"), "dated_by": "as_of"}
 
 _DAY = "gauge_id BIGINT, obs_date DATE"
 _PROVENANCE = "approval_status STRING, qualifier STRING, last_modified TIMESTAMP"
@@ -17,6 +22,7 @@ _READING = f"{_DAY}, reading_id BIGINT, {_FLOW}, {_WEATHER}"
 _RECORD = f"page_id BIGINT, record_no INT, gauge_id BIGINT, fetch_id BIGINT, obs_date DATE, {_FLOW}"
 _SCORE_VALUES = "prediction DOUBLE, actual DOUBLE, persistence DOUBLE"
 _SCORE = f"run_id STRING, {_SCORE_VALUES}, error DOUBLE, se_model DOUBLE, se_persistence DOUBLE"
+_REPLAYED_DAY = f"{_DAY}, flow_cfs DOUBLE, {_WEATHER}, complete BOOLEAN, totals {TOTALS}"
 _REQUEST = "request_id BIGINT, gauge_id BIGINT, received_at TIMESTAMP, outcome STRING"
 _SAVED_MODEL = f"run_id STRING, model_version BIGINT, {FITTED_MODEL}"
 _SEARCH = "searched_at TIMESTAMP, tuning_method STRING"
@@ -36,7 +42,7 @@ def _numbers(*names: str) -> str:
 
 def feature_layout(memory: int = FULL_MEMORY) -> TableLayout:
     """The feature table for a memory limit."""
-    return TableLayout(f"{_DAY}, {_numbers(*predictor_names(memory), *LABELS)}, {_PROVENANCE}", _GAUGE_DAY)
+    return TableLayout(f"{_DAY}, {_numbers(*predictor_names(memory), *LABELS)}, {_PROVENANCE}", **_DAILY)
 
 
 LAYOUTS = {
@@ -47,7 +53,7 @@ LAYOUTS = {
     "quarantined_pages": TableLayout(f"{INPUT_SCHEMAS['flow_pages']}, problem STRING", ("page_id",)),
     "quarantined_responses": TableLayout(f"{INPUT_SCHEMAS['weather_responses']}, problem STRING", ("response_id",)),
     "undated_records": TableLayout(_RECORD),
-    "reading_history": TableLayout(f"{_READING}, loaded_at TIMESTAMP, change STRING", _GAUGE_DAY),
+    "reading_history": TableLayout(f"{_READING}, loaded_at TIMESTAMP, change STRING", **_DAILY),
     "compact_readings": TableLayout(
         f"{_READING}, deliveries BIGINT, obs_year INT", partitions={"obs_year": "year(obs_date)"}
     ),
@@ -70,29 +76,45 @@ LAYOUTS = {
     "served_requests": TableLayout(f"{_REQUEST}, as_of_date DATE, predicted_flow_cfs DOUBLE, run_id STRING"),
     "rejected_requests": TableLayout(_REQUEST),
     "span_scores": TableLayout(f"{_DAY}, {_SCORE}"),
+    "served_scores": TableLayout(f"{_DAY}, model_version BIGINT, {_SCORE}"),
+    "unregistered_versions": TableLayout("gauge_id BIGINT, model_version BIGINT"),
     "unscored_gauges": TableLayout("gauge_id BIGINT, reason STRING"),
     # Monitoring. Scores made here have no score_id and outrank logged ones.
     "prediction_history": TableLayout(
-        f"{_DAY}, score_id BIGINT, {_SCORE}", _GAUGE_DAY, precedence=("score_id IS NULL", "score_id")
+        f"{_DAY}, score_id BIGINT, {_SCORE}", precedence=("score_id IS NULL", "score_id"), **_DAILY
     ),
     "drift_figures": TableLayout(
         "gauge_id BIGINT, as_of DATE, column_name STRING, n_current BIGINT, n_reference BIGINT, psi DOUBLE, "
         "psi_limit DOUBLE, drifted BOOLEAN, drift_share DOUBLE, dataset_drift BOOLEAN",
         ("gauge_id", "as_of", "column_name"),
+        dated_by="as_of",
+    ),
+    "drift_evidence": TableLayout(
+        "gauge_id BIGINT, as_of DATE, run_id STRING, n_current BIGINT, n_reference BIGINT, "
+        f"{_numbers(*(f'psi_{column}' for column in (*MEASURES, 'target', 'prediction')))}, drift_share DOUBLE, "
+        "target_drifted BOOLEAN, prediction_drifted BOOLEAN, "
+        f"{_numbers(*(f'{side}_{figure}' for side in SIDES for figure in ERROR_FIGURES))}",
+        **_PER_PASS,
+    ),
+    "calibration": TableLayout(
+        "gauge_id BIGINT, n_scores BIGINT, n_own_scores BIGINT, n_windows BIGINT, median_pi DOUBLE, "
+        "share_below_zero DOUBLE, episodes_below_zero BIGINT, longest_episode BIGINT, suggested_threshold DOUBLE, "
+        f"drift_windows BIGINT, windows_alarming BIGINT, {_numbers(*(f'max_psi_{column}' for column in MEASURES))}"
     ),
     "alerts": TableLayout(
         "pass_id BIGINT, gauge_id BIGINT, as_of DATE, logged_at TIMESTAMP, status STRING, action STRING, "
         "reason STRING, pi DOUBLE, threshold DOUBLE, quality_passed BOOLEAN, is_anomaly BOOLEAN, flow_cfs DOUBLE, "
         "times_p99 DOUBLE, drift_evaluated BOOLEAN, drift_share DOUBLE, rows_scored BIGINT, duration_s DOUBLE, "
-        "rows_per_s DOUBLE, nonfinite_predictions BIGINT, model_age_days DOUBLE, origin STRING"
+        "rows_per_s DOUBLE, nonfinite_predictions BIGINT, model_age_days DOUBLE, origin STRING",
+        dated_by="as_of",
     ),
     "daily_reports": TableLayout(
         "run_at TIMESTAMP, gauge_id BIGINT, failed_check STRING, as_of_date DATE, outcome STRING, "
         "predicted_flow_cfs DOUBLE, pi DOUBLE, status STRING, action STRING, retrain BOOLEAN"
     ),
-    # Registry. These three continue the input tables of the same names.
+    # Registry. These three continue the input tables of the same names. An imported move keeps its delivered_id.
     "model_versions": TableLayout(f"{_SAVED_MODEL}, registered_at TIMESTAMP", options=_FEW_MODELS_PER_ROW_GROUP),
-    "champion_moves": TableLayout(INPUT_SCHEMAS["champion_moves"]),
+    "champion_moves": TableLayout(f"{INPUT_SCHEMAS['champion_moves']}, delivered_id BIGINT"),
     "training_runs": TableLayout(
         f"{INPUT_SCHEMAS['training_runs']}, model_version BIGINT, n_train BIGINT, n_test BIGINT, {TREE_SETTINGS}, "
         "settings_source STRING, champion_version BIGINT, champion_rmse DOUBLE, champion_mae DOUBLE, "
@@ -101,6 +123,9 @@ LAYOUTS = {
     "rollbacks": TableLayout(
         "gauge_id BIGINT, from_version BIGINT, to_version BIGINT, rolled_back BOOLEAN, serving_version BIGINT"
     ),
+    "promotions": TableLayout(
+        "gauge_id BIGINT, from_version BIGINT, named_version BIGINT, outcome STRING, serving_version BIGINT"
+    ),
     # Experiments and tuning
     "experiment_models": TableLayout(f"experiment STRING, {_SAVED_MODEL}", options=_FEW_MODELS_PER_ROW_GROUP),
     "backtest_scores": TableLayout(f"{_DAY}, {_SCORE}"),
@@ -122,7 +147,7 @@ LAYOUTS = {
     ),
     # Streams. A ``tail`` holds the few newest rows that the next update of the gauge starts from.
     "daily_flows": TableLayout(
-        f"{_DAY}, page_id BIGINT, record_no INT, {_FLOW}", _GAUGE_DAY, precedence=("page_id", "record_no")
+        f"{_DAY}, page_id BIGINT, record_no INT, {_FLOW}", precedence=("page_id", "record_no"), **_DAILY
     ),
     "load_bitmaps": TableLayout(
         "gauge_id BIGINT, load_date DATE, word BIGINT, newest_date DATE, readings BIGINT, late BIGINT, "
@@ -140,7 +165,7 @@ LAYOUTS = {
         _GAUGE,
     ),
     "settled_forecasts": TableLayout(
-        f"{_DAY}, run_id STRING, prediction DOUBLE, settled_actual DOUBLE, error DOUBLE, settled BOOLEAN", _GAUGE_DAY
+        f"{_DAY}, run_id STRING, prediction DOUBLE, settled_actual DOUBLE, error DOUBLE, settled BOOLEAN", **_DAILY
     ),
     "retrain_triggers": TableLayout(
         "gauge_id BIGINT, as_of DATE, window_start DATE, n_rows BIGINT, pi DOUBLE, retrain BOOLEAN, "
@@ -156,6 +181,16 @@ LAYOUTS = {
         f"hour_start TIMESTAMP, n_requests BIGINT, {', '.join(f'n_{outcome} BIGINT' for outcome in OUTCOMES)}",
         ("hour_start",),
     ),
-    "replay_landing": TableLayout(INPUT_SCHEMAS["daily_readings"]),
-    "replay_days": TableLayout(f"{_DAY}, flow_cfs DOUBLE, {_WEATHER}, duplicates BIGINT"),
+    "replay_landing": TableLayout(
+        f"{INPUT_SCHEMAS['daily_readings']}, tick DATE",
+        partitions={"tick": "obs_date"},
+        options={"recursiveFileLookup": "true"},
+    ),
+    "replay_days": TableLayout(_REPLAYED_DAY, **_DAILY),
+    "replay_window": TableLayout(f"{_REPLAYED_DAY}, previous_date DATE, fresh BOOLEAN, settles BOOLEAN"),
+    "replay_decisions": TableLayout(
+        "gauge_id BIGINT, as_of DATE, prediction DOUBLE, pi DOUBLE, quality_passed BOOLEAN, is_anomaly BOOLEAN, "
+        "drift_share DOUBLE, status STRING, action STRING",
+        **_PER_PASS,
+    ),
 }

@@ -2,34 +2,47 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+import zlib
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.config import DEFAULTS, Config
 from gaugecast.functions.dates import as_utc
 from gaugecast.operators import registry
-from gaugecast.operators.readings import current_readings
+from gaugecast.operators.features import FULL_MEMORY
+from gaugecast.operators.quality import repeated_days
+from gaugecast.operators.readings import current_readings, newer_deliveries
+from gaugecast.operators.spans import around_span
 from gaugecast.plans.layouts import LAYOUTS
 from gaugecast.sources import files
-from gaugecast.sources.inputs import read_delivered_columns, read_input
+from gaugecast.sources.deliveries import Deliveries
+from gaugecast.sources.inputs import INPUT_SCHEMAS, read_delivered_columns, read_input
 from gaugecast.sources.tables import Table, TableLayout
 
+# A day that was only fetched has no reading id, and any delivery of it is newer.
+_BELOW_ALL_IDS = -(2**63)
 
-def run_tag(job: str, now: datetime) -> str:
-    """The tag of a job's writes. Running the job again with the same time resumes it."""
-    return f"{job}-{as_utc(now):%Y%m%dT%H%M%S%f}"
+
+def run_tag(job: str, now: datetime, *arguments: object) -> str:
+    """The tag of a job's writes. Running the job again with the same time and arguments resumes it."""
+    return f"{job}-{as_utc(now):%Y%m%dT%H%M%S%f}-{zlib.crc32(repr(arguments).encode()):08x}"
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """A folder of input tables, which is never changed, a folder for the written tables, and the limits to apply."""
+    """A folder of input tables, which is never changed, a folder for the written tables, and the limits to apply.
+
+    ``other_input_dirs`` names the folders of input tables that are delivered elsewhere.
+    """
 
     spark: SparkSession
     input_dir: str
     output_dir: str
     config: Config = DEFAULTS
+    other_input_dirs: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession, input_dir: str) -> Workspace:
@@ -43,35 +56,58 @@ class Workspace:
 
     def input(self, name: str) -> DataFrame:
         """An input table."""
-        return read_input(self.spark, self.input_dir, name)
+        return read_input(self.spark, self._folder_of(name), name)
 
-    def has_input(self, name: str) -> bool:
-        """Whether an input table was delivered. A new deployment has no readings, registry or scores yet."""
-        return files.exists(self.spark, f"{self.input_dir}/{name}.parquet")
+    def optional_input(self, name: str) -> DataFrame:
+        """An input table, empty if it was not delivered. A new deployment has no readings, registry or scores yet."""
+        if files.exists(self.spark, f"{self._folder_of(name)}/{name}.parquet"):
+            return self.input(name)
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet()
+
+    def deliveries(self, name: str, table: str) -> Deliveries:
+        """The files of an input table that a written table has not taken in yet."""
+        return Deliveries.pending(self.spark, self._folder_of(name), name, f"{self.table(table).path}/_receipts")
 
     def table(self, name: str, layout: TableLayout | None = None) -> Table:
         """A written table."""
         return Table(self.spark, f"{self.output_dir}/{name}", layout or LAYOUTS[name])
 
     def loads(self, only_delivered_columns: bool = False) -> DataFrame:
-        """The stored readings: the merged history once a merge has made one, and until then the delivered loads."""
-        if (history := self.table("reading_history")).exists():
-            return history.read().drop("change").fillna({"reading_id": 0})
-        read = read_delivered_columns if only_delivered_columns else read_input
-        return read(self.spark, self.input_dir, "daily_readings")
-
-    def readings(self) -> DataFrame:
-        """The current reading of every gauge and day."""
-        return current_readings(self.loads())
+        """The stored readings: the delivered loads or, after a merge, the history and what was delivered since."""
+        if not (history := self.table("reading_history")).exists():
+            read = read_delivered_columns if only_delivered_columns else read_input
+            return read(self.spark, self._folder_of("daily_readings"), "daily_readings")
+        merged = history.read().drop("change").fillna({"reading_id": _BELOW_ALL_IDS})
+        if unmerged := self.deliveries("daily_readings", "reading_history"):
+            return merged.union(newer_deliveries(unmerged.rows(), merged).select(merged.columns))
+        return merged
+
+    def repeats(self) -> DataFrame:
+        """The days that came more than once in one delivered load. Merging the loads does not mend that."""
+        return repeated_days(self.optional_input("daily_readings"), "loaded_at")
+
+    def readings(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The current reading of every gauge and day, or at least of those that the features of a span rest on."""
+        return current_readings(around_span(self.loads(), start, end, before=FULL_MEMORY, after=1))
 
     def registry(self, name: str) -> DataFrame:
-        """A registry table: the delivered rows, if there are any, and those that jobs have added since."""
-        added = self.table(name)
-        if not self.has_input(name):
-            return added.read()
-        delivered = self.input(name)
+        """``model_versions`` or ``training_runs``: the delivered rows and those that jobs have added."""
+        delivered, added = self.optional_input(name), self.table(name)
         return delivered.union(added.read().selectExpr(*delivered.columns)) if added.exists() else delivered
 
+    def moves(self) -> DataFrame:
+        """All promotions and rollbacks. One delivered after a job's own move counts as newer, whatever its id."""
+        if not (log := self.table("champion_moves")).exists():
+            return self.optional_input("champion_moves")
+        return log.read().unionByName(self.unimported_moves()).drop("delivered_id")
+
+    def unimported_moves(self) -> DataFrame:
+        """The delivered moves that the written log lacks, with the ids under which they will enter it."""
+        return registry.unimported_moves(self.optional_input("champion_moves"), self.table("champion_moves").read())
+
     def champions(self) -> DataFrame:
         """The model that serves each gauge at this moment."""
-        return registry.champions(self.registry("model_versions"), self.registry("champion_moves"))
+        return registry.champions(self.registry("model_versions"), self.moves())
+
+    def _folder_of(self, name: str) -> str:
+        return self.other_input_dirs.get(name, self.input_dir)

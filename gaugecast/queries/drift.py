@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugecast.operators import drift, drift_studies
 from gaugecast.operators.readings import MEASURES
 from gaugecast.operators.seasons import newest_sides
+from gaugecast.plans.calibrate import half_yearly_ends
+from gaugecast.queries import REPORT_TIME
 from gaugecast.queries.inputs import readings, scores
 from gaugecast.relational import GAUGE_DAY
 
-# Every June 1 and December 1 from June 2019 to June 2026.
-HALF_YEARLY_ENDS = tuple(date(2019 + half // 2, 12 if half % 2 else 6, 1) for half in range(15))
+HALF_YEARLY_ENDS = tuple(half_yearly_ends(REPORT_TIME.date()))
 
 
 def seasonal_reference_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from gaugecast.queries.inputs_sql import CHAMPIONS, SCORE_ERRORS, finite
 from gaugecast.queries.quality_sql import REQUEST_OBSERVATIONS, REQUEST_VIOLATIONS
 
 
-def model_outputs(rows: str, models: str) -> str:
-    """Each row with every model of its gauge, if any, and that model's finite ``prediction``."""
+def model_outputs(rows: str, models: str, keys: str = "gauge_id") -> str:
+    """Each row with every model that shares its keys, if any, and that model's finite ``prediction``."""
     return f"""
     WITH RECURSIVE inputs AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({rows})),
     models AS MATERIALIZED ({models}),
@@ -19,7 +19,7 @@ def model_outputs(rows: str, models: str) -> str:
             FROM (SELECT run_id, generate_subscripts(trees, 1) AS tree_no, unnest(trees) AS tree FROM models))
     ), walk AS (
         SELECT row_id, run_id, tree_no, node, false AS lost
-        FROM inputs JOIN models USING (gauge_id) JOIN nodes USING (run_id) WHERE node = 0
+        FROM inputs JOIN models USING ({keys}) JOIN nodes USING (run_id) WHERE node = 0
         UNION ALL
         SELECT row_id, run_id, tree_no, 2 * node + if(value < threshold AND NOT isnan(threshold), 1, 2),
             lost OR (value < threshold) IS NULL
@@ -30,7 +30,7 @@ def model_outputs(rows: str, models: str) -> str:
     )
     SELECT inputs.*, run_id, model_version, {finite("base_score + coalesce(given, 0)")} AS prediction,
         target_log_flow_next_day AS actual, log_flow_t AS persistence, {finite("exp(prediction) - 1")} AS forecast
-    FROM inputs LEFT JOIN models USING (gauge_id) LEFT JOIN sums USING (row_id, run_id)
+    FROM inputs LEFT JOIN models USING ({keys}) LEFT JOIN sums USING (row_id, run_id)
     """
 
 
@@ -57,6 +57,17 @@ NEXT_DAY_FORECASTS = next_day_forecasts(ALL_FEATURE_ROWS)
 
 SPAN_SCORES = champion_scores(f"SELECT * FROM ({FEATURE_MATRIX}) WHERE obs_date BETWEEN '2026-01-01' AND '2026-06-30'")
 
+_ROWS_WITH_THEIR_MOVE = f"""
+SELECT * FROM ({FEATURE_MATRIX}) JOIN champion_moves USING (gauge_id)
+WHERE epoch_us(moved_at) <= epoch_us(obs_date + INTERVAL 30 HOUR)
+QUALIFY row_number() OVER (PARTITION BY gauge_id, obs_date ORDER BY move_id DESC) = 1
+"""
+
+SERVED_SCORES = f"""
+SELECT gauge_id, obs_date, model_version, run_id, prediction, actual, persistence, {SCORE_ERRORS}
+FROM ({model_outputs(_ROWS_WITH_THEIR_MOVE, "FROM model_versions", "gauge_id, model_version")})
+"""
+
 REQUEST_ANSWERS = f"""
 WITH requests AS (SELECT DISTINCT request_id, gauge_id FROM forecast_requests), refusals AS (
     SELECT request_id, if(bool_or(problem = 'too_short'), 'too_short', 'invalid') AS refusal

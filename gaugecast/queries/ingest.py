@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugecast.functions.dates import in_span
 from gaugecast.operators.documents import INGEST_FIGURES, missing_source_fields
 from gaugecast.operators.paging import page_chains
-from gaugecast.operators.readings import revised_flows
+from gaugecast.operators.readings import compacted_readings, revised_flows
 from gaugecast.plans import ingest
 from gaugecast.plans.workspace import Workspace
 from gaugecast.queries import REPORT_TIME
@@ -58,10 +59,8 @@ def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_in_span(
     spark: SparkSession, data_dir: str, start: date | None = date(2024, 10, 1), end: date | None = date(2025, 9, 30)
 ) -> DataFrame:
-    """A closed span of the compacted readings, by default the last full water year, read from its years only."""
-    ws = Workspace.scratch(spark, data_dir)
-    ingest.compact(ws)
-    return ingest.compacted_span(ws, start, end)
+    """A closed span of the compacted readings, by default the last full water year, reading no other days."""
+    return compacted_readings(read_input(spark, data_dir, "daily_readings").where(in_span("obs_date", start, end)))
 
 
 def provisional_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,8 @@ STRICT_METRICS = ", ".join(
     f"CASE WHEN bool_and(prediction IS NOT NULL) THEN {metric} END AS {name}"
     for name, metric in {"rmse": RMSE, "mae": MAE, "nse": NSE, "pi": PI}.items()
 )
+
+
+def over_tables(statement: str, **tables: str) -> str:
+    """A statement evaluated on other rows in place of some input tables, which stay reachable as ``main.<name>``."""
+    return f"WITH {', '.join(f'{name} AS MATERIALIZED ({rows})' for name, rows in tables.items())} FROM ({statement})"

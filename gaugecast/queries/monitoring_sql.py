@@ -1,6 +1,6 @@
 """DuckDB statements for the queries on decisions and system health, and for the monitoring and daily jobs."""
 
-from gaugecast.queries.drift_sql import drift_figures, seasonal_sides
+from gaugecast.queries.drift_sql import HALF_YEARLY_DRIFT, drift_figures, seasonal_sides
 from gaugecast.queries.events_sql import flow_anomalies
 from gaugecast.queries.features_sql import FEATURE_MATRIX, all_feature_rows, feature_matrix
 from gaugecast.queries.forecast_sql import champion_scores, next_day_forecasts
@@ -9,14 +9,19 @@ from gaugecast.queries.inputs_sql import (
     CURRENT_SCORES,
     FINITE_MEASURES,
     FINITE_SCORES,
+    MAE,
+    MEASURES,
+    NSE,
+    RMSE,
     age_in_days,
     finite,
     not_nan,
+    over_tables,
     utc_date,
 )
 from gaugecast.queries.quality_sql import QUALITY_VERDICTS, quality_verdicts
 from gaugecast.queries.registry_sql import CHAMPION_STATES
-from gaugecast.queries.skill_sql import rolling_pi
+from gaugecast.queries.skill_sql import BREACH_EPISODES, FALSE_ALARM_RATES, rolling_pi
 
 STATUS_AND_ACTION = """
 CASE WHEN NOT quality_passed THEN 'data_quality' WHEN nonfinite_predictions > 0 OR model_age_days IS NULL THEN 'system'
@@ -88,9 +93,9 @@ SELECT * FROM fresh UNION ALL BY NAME SELECT * FROM ({CURRENT_SCORES}) ANTI JOIN
 WATCHED_FEATURES = "SELECT gauge_id, obs_date, flow_t AS flow_cfs, precip_mm, tmax_c, tmin_c FROM features"
 
 
-def _monitoring_pass(features: str, verdicts: str) -> str:
+def _monitoring_pass(features: str, verdicts: str, scored: str = "FROM features") -> str:
     return f"""
-    WITH features AS MATERIALIZED ({features}), fresh AS MATERIALIZED ({champion_scores("FROM features")})
+    WITH features AS MATERIALIZED ({features}), fresh AS MATERIALIZED ({champion_scores(scored)})
     SELECT gauge_id, obs_date AS as_of, {STATUS_AND_ACTION}, pi, quality_passed, is_anomaly, drift_share, rows_scored,
         nonfinite_predictions, model_age_days
     FROM (SELECT gauge_id, max(obs_date) AS obs_date, count(*) AS rows_scored,
@@ -106,6 +111,89 @@ def _monitoring_pass(features: str, verdicts: str) -> str:
 
 MONITORING_PASS = _monitoring_pass(FEATURE_MATRIX, QUALITY_VERDICTS)
 
+_REPORTED = (*MEASURES, "target", "prediction")
+_ERRORS = {"mean_error": "avg(prediction - actual)", "mae": MAE, "rmse": RMSE, "r2": NSE}
+_SCORED_FEATURES = f"SELECT *, actual AS target FROM ({WATCHED_FEATURES}) JOIN fresh USING (gauge_id, obs_date)"
+_SCORED = f"features AS MATERIALIZED ({FEATURE_MATRIX}), fresh AS MATERIALIZED ({champion_scores('FROM features')})"
+
+DRIFT_EVIDENCE = f"""
+WITH {_SCORED}, sides AS MATERIALIZED ({seasonal_sides(_SCORED_FEATURES)}), drift AS (
+    SELECT gauge_id, {", ".join(f"max(psi) FILTER (column_name = '{name}') AS psi_{name}" for name in _REPORTED)}
+    FROM ({drift_figures("FROM sides", _REPORTED)}) GROUP BY ALL
+), errors AS (
+    SELECT gauge_id, side, {", ".join(f"{figure} AS {name}" for name, figure in _ERRORS.items())}
+    FROM sides WHERE prediction IS NOT NULL GROUP BY gauge_id, side HAVING count(*) >= 30
+    QUALIFY count(*) OVER (PARTITION BY gauge_id) = 2
+)
+SELECT totals.*, drift.* EXCLUDE (gauge_id), drift_share, psi_target >= 0.2 AS target_drifted,
+    psi_prediction >= 0.2 AS prediction_drifted,
+    {", ".join(f"{side[0]}.{name} AS {side}_{name}" for side in ("current", "reference") for name in _ERRORS)}
+FROM (SELECT gauge_id, label AS as_of, run_id, count(*) FILTER (side = 'current') AS n_current,
+    count(*) FILTER (side = 'reference') AS n_reference FROM sides GROUP BY ALL) totals
+JOIN drift USING (gauge_id)
+JOIN (SELECT DISTINCT gauge_id, drift_share FROM ({drift_figures("FROM sides")})) USING (gauge_id)
+LEFT JOIN (FROM errors WHERE side = 'current') c USING (gauge_id)
+LEFT JOIN (FROM errors WHERE side = 'reference') r USING (gauge_id)
+"""
+
+# Each pass's date, and the condition under which a row with the time stamp ``{0}`` has arrived for it.
+_ARRIVED = {
+    "2026-08-18": "{0} < TIMESTAMPTZ '2026-08-18 06:00:00+00'",
+    "2026-08-25": "{0} < TIMESTAMPTZ '2026-08-25 06:00:00+00' AND '2026-08-20' != " + utc_date("{0}"),
+    "2026-09-01": "true",
+}
+_NEWEST_FEATURES = f"FROM ({FEATURE_MATRIX}) QUALIFY obs_date = max(obs_date) OVER (PARTITION BY gauge_id)"
+
+
+def _readings_on(day: str) -> str:
+    return f"FROM main.daily_readings WHERE {_ARRIVED[day].format('loaded_at')}"
+
+
+def _pass_on(day: str) -> str:
+    """A one-day pass. The scores of earlier passes join the log under ids that outrank all others."""
+    own_scores = (
+        f"SELECT *, {2**62 + number} AS score_id "
+        f"FROM ({over_tables(champion_scores(_NEWEST_FEATURES), daily_readings=_readings_on(earlier))})"
+        for number, earlier in enumerate(_ARRIVED)
+        if earlier < day
+    )
+    logged = f"FROM main.prediction_log WHERE {_ARRIVED[day].format('scored_at')}"
+    log = " UNION ALL BY NAME ".join([logged, *own_scores])
+    statement = f"""
+    WITH gate AS MATERIALIZED ({QUALITY_VERDICTS})
+    SELECT DATE '2026-09-01' AS run_date, gauge_id, as_of, n_rows, duplicates, failed_check,
+        1 + (SELECT count(DISTINCT obs_date) FROM prediction_log WHERE gauge_id = d.gauge_id AND obs_date != as_of)
+            AS n_scores,
+        pi, is_anomaly, drift_share, status, action
+    FROM ({_monitoring_pass(FEATURE_MATRIX, "FROM gate", _NEWEST_FEATURES)}) d JOIN gate USING (gauge_id)
+    """
+    return over_tables(statement.replace("2026-09-01", day), daily_readings=_readings_on(day), prediction_log=log)
+
+
+SUCCESSIVE_PASSES = " UNION ALL ".join(f"({_pass_on(day)})" for day in _ARRIVED)
+
+_HISTORY_AS_LOG = "SELECT gauge_id, obs_date, 1 AS score_id, prediction, actual, persistence FROM history"
+_SCORED_READINGS = """
+FROM main.daily_readings SEMI JOIN features USING (gauge_id, obs_date) SEMI JOIN history USING (gauge_id, obs_date)
+"""
+
+CALIBRATION = f"""
+WITH {_SCORED}, history AS MATERIALIZED ({OVERLAID_SCORES}), swept AS (
+    SELECT gauge_id, count(*) AS n_swept, count(*) FILTER (dataset_drift) AS n_alarming,
+        {", ".join(f"max(psi_{column}) AS max_psi_{column}" for column in MEASURES)}
+    FROM ({over_tables(HALF_YEARLY_DRIFT, daily_readings=_SCORED_READINGS)}) GROUP BY ALL
+)
+SELECT gauge_id, n_scores, n_own_scores, coalesce(rates.n_windows, 0) AS n_windows, median_pi, share_below_zero,
+    episodes_below_zero, CASE WHEN rates.n_windows > 0 THEN coalesce(n_rows, 0) END AS longest_episode,
+    suggested_threshold, coalesce(n_swept, 0) AS drift_windows, coalesce(n_alarming, 0) AS windows_alarming,
+    {", ".join(f"max_psi_{column}" for column in MEASURES)}
+FROM (SELECT gauge_id, count(*) AS n_scores, count(*) - count(score_id) AS n_own_scores FROM history GROUP BY ALL)
+LEFT JOIN (FROM ({over_tables(FALSE_ALARM_RATES, prediction_log=_HISTORY_AS_LOG)}) WHERE window_rows = 90) rates
+    USING (gauge_id)
+LEFT JOIN (FROM ({over_tables(BREACH_EPISODES, prediction_log=_HISTORY_AS_LOG)}) WHERE is_longest) USING (gauge_id)
+LEFT JOIN swept USING (gauge_id)
+"""
+
 DAILY_REPORT = f"""
 WITH history AS MATERIALIZED (
     SELECT *, coalesce(copies - 1, 0) AS repeats, DATE '2026-09-01' AS check_date FROM ({MERGED_READINGS})

@@ -5,12 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.operators import registry
-from gaugecast.operators.scoring import holdout_metrics
+from gaugecast.operators.lineage import data_lineage, snapshot_times
+from gaugecast.operators.scoring import holdout_metrics, score_features, version_metrics
 from gaugecast.operators.splits import holdout_features
-from gaugecast.plans.retrain import rollback
+from gaugecast.plans.champions import promote, rollback
+from gaugecast.plans.forecast import forecast
 from gaugecast.plans.workspace import Workspace
 from gaugecast.queries import REPORT_TIME
 from gaugecast.queries.inputs import readings
+from gaugecast.relational import GAUGE, aggregate
 from gaugecast.sources.inputs import read_input
 
 
@@ -34,6 +37,19 @@ def rollback_champion(spark: SparkSession, data_dir: str, now: datetime = REPORT
     return rollback(Workspace.scratch(spark, data_dir), now)
 
 
+def promote_named_version(spark: SparkSession, data_dir: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """Undo rollbacks by promoting the highest version that ever served each gauge, and forecast with what serves."""
+    ws = Workspace.scratch(spark, data_dir)
+    report = promote(ws, now, aggregate(ws.moves(), GAUGE, model_version="max(model_version)"))
+    return report.join(forecast(ws).select("gauge_id", "run_id", "predicted_flow_cfs"), GAUGE, "left")
+
+
+def training_data_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every version, the readings that it was trained on, and how many have since been revised or added."""
+    snapshots = snapshot_times(*_tables(spark, data_dir, "model_versions", "training_runs"))
+    return data_lineage(read_input(spark, data_dir, "daily_readings"), snapshots)
+
+
 def rescore_versions_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of a gauge's versions scored on today's hold-out, since their recorded metrics describe different days."""
     holdout = holdout_features(readings(spark, data_dir))
@@ -43,7 +59,7 @@ def rescore_versions_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each gauge's newest version may replace its champion, under each of the four metrics."""
     contenders = registry.contenders(*_tables(spark, data_dir, "model_versions", "champion_moves"))
-    metrics = holdout_metrics(holdout_features(readings(spark, data_dir)), contenders)
+    metrics = version_metrics(score_features(holdout_features(readings(spark, data_dir)), contenders, several=True))
     return registry.gate_by_metric(metrics).drop("reason")
 
 

@@ -1,8 +1,18 @@
 """DuckDB statements for the queries on the model registry."""
 
 from gaugecast.queries.features_sql import SPLIT_FEATURES
-from gaugecast.queries.forecast_sql import model_outputs
-from gaugecast.queries.inputs_sql import CHAMPIONS, LAST_MOVES, STRICT_METRICS, age_in_days, finite
+from gaugecast.queries.forecast_sql import NEXT_DAY_FORECASTS, model_outputs
+from gaugecast.queries.inputs_sql import (
+    CHAMPIONS,
+    CURRENT_READINGS,
+    FINITE_MEASURES,
+    LAST_MOVES,
+    MEASURES,
+    STRICT_METRICS,
+    age_in_days,
+    finite,
+    over_tables,
+)
 
 CHAMPION_STATES = f"""
 SELECT gauge_id, model_version, run_id,
@@ -64,3 +74,41 @@ SELECT gauge_id, run_id, count(*) AS n_scores, count(*) FILTER (registered_at IS
     max(scored_at) FILTER (registered_at IS NULL) AS last_stray_at
 FROM scores LEFT JOIN model_versions USING (gauge_id, model_version, run_id) GROUP BY ALL HAVING n_stray > 0
 """
+
+_MOVES_AFTER_PROMOTION = "SELECT gauge_id, serving_version AS model_version, 1 AS move_id FROM outcomes"
+
+UNDONE_ROLLBACKS = f"""
+WITH named AS (
+    SELECT gauge_id, arg_max(model_version, move_id) AS from_version, max(model_version) AS named_version
+    FROM champion_moves GROUP BY ALL
+), outcomes AS MATERIALIZED (
+    SELECT DISTINCT named.*, CASE WHEN run_id IS NULL THEN 'unregistered'
+        WHEN named_version = from_version THEN 'already_serving' ELSE 'promoted' END AS outcome,
+        if(outcome = 'promoted', named_version, from_version) AS serving_version
+    FROM named LEFT JOIN model_versions v ON v.gauge_id = named.gauge_id AND model_version = named_version
+)
+SELECT outcomes.*, run_id, predicted_flow_cfs
+FROM outcomes LEFT JOIN ({over_tables(NEXT_DAY_FORECASTS, champion_moves=_MOVES_AFTER_PROMOTION)}) USING (gauge_id)
+"""
+
+_IS_REVISED = " OR ".join(f"past.{column} IS DISTINCT FROM today.{column}" for column in MEASURES)
+
+SNAPSHOT_FIGURES = f"""
+WITH versions AS (
+    SELECT run_id, v.gauge_id, model_version, coalesce(started_at, registered_at) AS snapshot_at
+    FROM model_versions v LEFT JOIN training_runs USING (run_id)
+), snapshots AS MATERIALIZED (
+    SELECT {FINITE_MEASURES} FROM versions JOIN daily_readings USING (gauge_id) WHERE loaded_at <= snapshot_at
+    QUALIFY row_number() OVER (PARTITION BY run_id, obs_date ORDER BY reading_id DESC) = 1
+), days AS (
+    SELECT versions.*, obs_date, past.reading_id IS NOT NULL AS known, past.approval_status, {_IS_REVISED} AS revised,
+        max(obs_date) FILTER (known) OVER (PARTITION BY run_id) AS newest
+    FROM versions LEFT JOIN ({CURRENT_READINGS}) today USING (gauge_id)
+    LEFT JOIN snapshots past USING (run_id, obs_date)
+)
+SELECT run_id, gauge_id, model_version, snapshot_at, count(*) FILTER (known) AS n_days, max(newest) AS last_date,
+    count(*) FILTER (approval_status = 'Provisional') AS n_provisional,
+    count(*) FILTER (known AND revised) AS n_revised, count(*) FILTER (NOT known AND obs_date < newest) AS n_backfilled,
+    count(obs_date) - n_days - n_backfilled AS n_newer
+FROM days GROUP BY run_id, gauge_id, model_version, snapshot_at
+"""

@@ -1,93 +1,154 @@
-"""Replay history through the monitor, each date being one tick, as the live service would have seen it."""
+"""Replay history through the monitor, each date being one tick, as the live service would have seen it.
 
-from datetime import date, datetime
-from itertools import batched
+A tick never goes through a whole record. ``replay_window`` holds each gauge's last 31 days with the running totals
+that the quality gate needs, and ``replay_days`` is read only for the seasons that the tick is compared with.
+"""
+
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gaugecast.functions.dates import date_literal, in_span, instant_literal
+from gaugecast.config import MonitorLimits
+from gaugecast.functions.dates import date_literal, in_seasonal_reference, in_span, instant_literal
 from gaugecast.functions.windows import IN_DATE_ORDER
 from gaugecast.operators.drift import daily_drift
 from gaugecast.operators.events import flow_anomalies
-from gaugecast.operators.features import predictors_where, with_complete
-from gaugecast.operators.quality import apply_checks, days_with_duplicates, running_profile
-from gaugecast.operators.readings import with_finite_measures
+from gaugecast.operators.features import HISTORY_ROWS, with_complete, with_predictors
+from gaugecast.operators.quality import apply_checks, days_with_duplicates, profile_from_totals, with_running_totals
+from gaugecast.operators.readings import MEASURES, with_finite_measures
 from gaugecast.operators.registry import champion_ages
 from gaugecast.operators.scoring import score_features
 from gaugecast.operators.skill import rolling_skill
-from gaugecast.plans.monitor import log_decisions, quality_signals, record_scores, start_prediction_history
+from gaugecast.plans.monitor import log_decisions, quality_signals, record_scores, update_prediction_history
 from gaugecast.plans.workspace import Workspace
-from gaugecast.relational import GAUGE, GAUGE_DAY, derive, project
-from gaugecast.session import cut_lineage, run_together
-from gaugecast.sources.files import glob_escaped
+from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project, salted_join, top_rows
+from gaugecast.session import cached, run_together
+from gaugecast.sources import files
+from gaugecast.sources.deliveries import Deliveries
+from gaugecast.sources.scratch import stored
+from gaugecast.sources.tables import Table
 from gaugecast.streaming.runner import run_stream
 
 
-def replay(ws: Workspace, first_date: date, now: datetime, ticks_per_batch: int = 1) -> DataFrame:
-    """Land the readings from ``first_date`` on in date order, monitor them as a stream, and return the decisions.
+def replay(
+    ws: Workspace, first_date: date, now: datetime, ticks_per_batch: int = 1, files_per_tick: int = 1
+) -> DataFrame:
+    """Land the readings from ``first_date`` on as day files, monitor them as one stream, and return the decisions.
 
-    Earlier readings are history, and are reduced to one row per day just once. Every signal of a day is computed
-    from what was known at its tick, so ``ticks_per_batch`` changes only the speed. A workspace holds one replay: a
-    rerun goes on after the last date that was landed.
+    Every signal of a day comes from what was known at its tick, so the two sizes change only the speed. A workspace
+    holds one replay. A rerun finishes what had landed and goes on with the input files delivered since; a gauge for
+    which they hold late or revised days is replayed from the first date again.
     """
-    loads, landed, known = ws.input("daily_readings"), ws.table("replay_landing"), ws.table("replay_days")
+    landed, decisions = ws.table("replay_landing"), ws.table("replay_decisions")
+    update_prediction_history(ws)
+    before = ws.table("prediction_history").read(end=first_date - timedelta(1))
+    earlier_scores = stored(top_rows(before, GAUGE, "obs_date DESC", ws.config.monitor.pi_window_rows))
 
     def handle(batch: DataFrame, tag: str) -> None:
         # A landing that was cut short leaves files behind, and its days land again.
-        finished = [write.name for write in landed.finished_writes()]
-        ticks = known.append(days_with_duplicates(batch.where(batch.folder.isin(finished))), tag)
-        if first_tick := ticks.selectExpr("min(obs_date)").first()[0]:
-            _monitor_ticks(ws, known.read(), first_date, first_tick, now, tag)
+        arrived = batch.where(batch.folder.isin([write.name for write in landed.finished_writes()]))
+        window = ws.table("replay_window").replace(_continued(_tails(ws), arrived), tag)
+        ws.table("replay_days").upsert(window.where("fresh OR settles"), tag)
+        _monitor_ticks(ws, window, earlier_scores, first_date, now, tag)
 
     def work_off() -> None:
-        days = ws.spark.readStream.schema(landed.layout.schema).parquet(f"{glob_escaped(landed.path)}/*")
-        run_stream(ws, "replay", derive(days, folder="split_part(_metadata.file_path, '/', -2)"), handle)
+        files.date_in_name_order(ws.spark, landed.finished_writes()[-1].path)
+        options = {"maxFilesPerTrigger": ticks_per_batch * files_per_tick, "maxFileAge": "36500d"}
+        reader = ws.spark.readStream.schema(landed.layout.schema).options(**options, **landed.layout.options)
+        days = reader.parquet(f"{files.glob_escaped(landed.path)}/[0-9]*")
+        run_stream(ws, "replay", derive(days, folder="split_part(_metadata.file_path, '/', -3)"), handle)
 
-    is_replayed = in_span("obs_date", first_date, None)
-    all_dates, landed_dates = (rows.select("obs_date").distinct() for rows in (loads.where(is_replayed), landed.read()))
-    pending, *_ = run_together(
-        ws.spark,
-        all_dates.subtract(landed_dates).collect,
-        lambda: known.append(days_with_duplicates(loads.where(f"NOT {is_replayed}")), "history"),
-        lambda: start_prediction_history(ws),
-    )
     if landed.exists():
         work_off()
-    for dates in batched(sorted(row.obs_date for row in pending), ticks_per_batch):
-        landed.append(loads.where(loads.obs_date.isin(*dates)))
+    if deliveries := ws.deliveries("daily_readings", "replay_landing"):
+        _land(ws, deliveries, first_date, files_per_tick)
+        deliveries.acknowledge()
         work_off()
+    # A revision may have taken a judged day out of the feature matrix.
+    standing = project(ws.table("replay_days").read(first_date).where("complete"), "gauge_id", as_of="obs_date")
+    return decisions.read().join(standing, ["gauge_id", "as_of"], "left_semi")
 
-    scores = ws.table("prediction_history").read().where(is_replayed)
-    predictions = project(scores, "gauge_id", "prediction", as_of="obs_date")
-    return ws.table("alerts").read().where("origin = 'replay'").join(predictions, ["gauge_id", "as_of"])
-
-
-def _monitor_ticks(ws: Workspace, days: DataFrame, first_date: date, first_tick: date, now: datetime, tag: str) -> None:
-    """Score and judge the days whose outcome, the next reading, arrives with these ticks."""
-    next_date = f"lead(obs_date) {IN_DATE_ORDER}"
-    is_due = f"obs_date >= {date_literal(first_date)} AND {next_date} >= {date_literal(first_tick)}"
-    readings, limits, champions = derive(with_finite_measures(days), due=is_due), ws.config.monitor, ws.champions()
-    watched = with_complete(readings).where("complete")
-    # A day is judged by the record as it stands when its outcome arrives.
-    arrivals = running_profile(days, ws.config.quality).where(in_span("obs_date", first_tick, None))
-    verdicts = apply_checks(arrivals, ws.input("gauges"), "obs_date", ws.config.quality)
-    data_signals = (
-        flow_anomalies(watched, "due", limits)
-        .join(quality_signals(verdicts, "previous_date AS obs_date"), GAUGE_DAY)
-        .join(daily_drift(watched, "due", limits).withColumnRenamed("as_of", "obs_date"), GAUGE_DAY, "left")
-        .join(champion_ages(champions, ws.registry("training_runs"), now), GAUGE)
-    )
+
+def _land(ws: Workspace, deliveries: Deliveries, first_date: date, files_per_tick: int) -> None:
+    """Reduce the history of the gauges that start or start again, and write all days to replay as day files."""
+    landed, is_replayed, tails = ws.table("replay_landing"), in_span("obs_date", first_date, None), _tails(ws)
+    loads = deliveries.rows()
+    if landed.exists():
+        reached = aggregate(landed.read(), GAUGE, reached="max(obs_date)")
+        earliest = aggregate(loads, GAUGE, obs_date="min(obs_date)").join(reached, GAUGE, "left")
+        again = earliest.where(f"obs_date <= reached OR NOT {is_replayed}").select("gauge_id")
+        whole_records = salted_join(ws.input("daily_readings"), again, GAUGE, "obs_date")
+        loads = whole_records.unionByName(salted_join(loads, again, GAUGE, "obs_date", "left_anti"))
+        tails = tails.join(again, GAUGE, "left_anti")
+    with cached(_continued(tails.limit(0), loads.where(f"NOT {is_replayed}"))) as history:
+        ws.table("replay_days").upsert(history, deliveries.tag)
+        new_tails = top_rows(history, GAUGE, "obs_date DESC", HISTORY_ROWS)
+        ws.table("replay_window").replace(tails.unionByName(new_tails), deliveries.tag)
+    # All rows of a gauge and day share a file, so no batch sees only some of them.
+    by_file = loads.where(is_replayed).repartition("obs_date", F.pmod(F.hash("gauge_id"), F.lit(files_per_tick)))
+    landed.append(by_file, deliveries.tag)
+
+
+def _tails(ws: Workspace) -> DataFrame:
+    return top_rows(ws.table("replay_window").read(), GAUGE, "obs_date DESC", HISTORY_ROWS)
+
+
+def _continued(tails: DataFrame, loads: DataFrame) -> DataFrame:
+    """The tails and the ``fresh`` days after them. A day ``settles`` when its outcome, the next reading, arrives."""
+    days = tails.drop("complete").unionByName(days_with_duplicates(loads), allowMissingColumns=True)
+    days = derive(days, fresh="totals IS NULL", settles=f"lead(totals IS NULL, 1, false) {IN_DATE_ORDER}")
+    return with_complete(with_finite_measures(with_running_totals(days))).select(tails.columns)
+
+
+def _monitor_ticks(
+    ws: Workspace, window: DataFrame, earlier_scores: DataFrame, first_date: date, now: datetime, tag: str
+) -> None:
+    """Score and judge the days that settle with these ticks."""
+    window = derive(window, due=f"settles AND complete AND {in_span('obs_date', first_date, None)}")
+    first, last = window.selectExpr("min(obs_date) FILTER (WHERE due)", "max(obs_date) FILTER (WHERE fresh)").first()
+    if first is None:
+        return
+    champions = ws.champions()
+    features = with_predictors(window.select(*GAUGE_DAY, *MEASURES, "due")).where("due")
     scores, data_signals = run_together(
         ws.spark,
-        lambda: record_scores(ws, score_features(predictors_where(readings, "due").where("complete"), champions), tag),
-        lambda: cut_lineage(data_signals),
+        lambda: record_scores(ws, score_features(features, champions), tag),
+        lambda: stored(_data_signals(ws, window, first, last)),
     )
-    skill = rolling_skill(ws.table("prediction_history").read(), limits.pi_window_rows)
+    replayed_scores = ws.table("prediction_history").read(first_date, last)
+    skill = rolling_skill(earlier_scores.unionByName(replayed_scores), ws.config.monitor.pi_window_rows)
+    ages = champion_ages(champions, ws.registry("training_runs"), now).select("gauge_id", "model_age_days")
     signals = derive(
-        scores.join(data_signals, GAUGE_DAY).join(skill.where(in_span("obs_date", first_date, None)), GAUGE_DAY),
+        scores.join(data_signals, GAUGE_DAY).join(skill, GAUGE_DAY).join(ages, GAUGE),
         as_of="obs_date",
         logged_at=instant_literal(now),
         rows_scored="1",
         nonfinite_predictions="int(prediction IS NULL)",
     )
-    log_decisions(ws, signals, "replay", tag)
+    predictions = project(scores, "gauge_id", "prediction", as_of="obs_date")
+    logged = log_decisions(ws, signals, "replay", tag)
+    ws.table("replay_decisions").upsert(logged.join(predictions, ["gauge_id", "as_of"]), tag)
+
+
+def _data_signals(ws: Workspace, window: DataFrame, first: date, last: date) -> DataFrame:
+    """Quality, events and drift of the due days. A day is judged by the record as it stands when it settles."""
+    days, quality, limits = ws.table("replay_days"), ws.config.quality, ws.config.monitor
+    recent = timedelta(quality.recent_rows)
+    profile = profile_from_totals(window.where("fresh"), days.read(first - recent, last - recent), quality)
+    verdicts = apply_checks(profile, ws.input("gauges"), "obs_date", quality)
+    watched = _seasons(days, first, last, limits).join(window.select(*GAUGE_DAY, "due"), GAUGE_DAY, "left")
+    return (
+        flow_anomalies(watched, "due", limits)
+        .join(quality_signals(verdicts, "previous_date AS obs_date"), GAUGE_DAY)
+        .join(daily_drift(watched, "due", limits).withColumnRenamed("as_of", "obs_date"), GAUGE_DAY, "left")
+    )
+
+
+def _seasons(days: Table, first: date, last: date, limits: MonitorLimits) -> DataFrame:
+    """The feature days in the drift windows that end from ``first`` to ``last``, and in their seasonal references."""
+    start, years = first - timedelta(limits.drift_window_days), limits.reference_years
+    # One more day of padding covers the windows that begin or end on a leap year's last day.
+    season = in_seasonal_reference("obs_date", *map(date_literal, (start, last)), limits.reference_pad_days + 1, years)
+    stored_days = days.read(start - timedelta(366 * years) if years else None, last)
+    return stored_days.where(f"complete AND ({in_span('obs_date', start, None)} OR {season})")

@@ -4,9 +4,9 @@ from datetime import date
 from math import expm1
 
 from gaugecast.operators.requests import answer_requests
-from gaugecast.plans.forecast import score_span, serve
+from gaugecast.plans.forecast import forecast, score_span, serve
 from gaugecast.plans.workspace import Workspace
-from gaugecast.queries.forecast_sql import REQUEST_ANSWERS
+from gaugecast.queries.forecast_sql import NEXT_DAY_FORECASTS, REQUEST_ANSWERS, SPAN_SCORES
 from tests import builders as make
 from tests.comparing import assert_same_rows, run_sql
 
@@ -39,3 +39,18 @@ def test_gauges_without_scores_are_reported_with_the_cause(workspace):
     assert sorted(row.obs_date.day for row in score_span(ws, start=date(2026, 8, 27)).collect()) == [27, 28, 29]
     causes = dict(ws.table("unscored_gauges").read().collect())
     assert causes == {2: "no_champion", 3: "no_rows_in_span", 4: "no_champion"}
+
+
+def test_pruned_reads_reach_across_gaps_of_years(workspace):
+    before, after = make.record(1, 100, date(2003, 5, 5)), make.record(1, 3, date(2031, 1, 1))
+    patchy = before + make.record(1, 4, date(2015, 1, 1)) + make.record(1, 10, date(2026, 3, 1)) + after
+    unbroken = [row for gauge in range(2, 8) for row in make.record(gauge, 500)]
+    ws = workspace(
+        daily_readings=patchy + [make.redelivered(patchy[101]) for _ in range(40)] + unbroken,
+        model_versions=[make.version(gauge, 1, [make.stump("flow_lag_30", 100.0)]) for gauge in (1, 2)],
+        champion_moves=[make.move(gauge, 1) for gauge in (1, 2)],
+    )
+    scores = score_span(ws, date(2026, 1, 1), date(2026, 6, 30))
+    assert scores.where("gauge_id = 1").count() == 10
+    assert_same_rows(scores.toArrow(), run_sql(ws.input_dir, SPAN_SCORES))
+    assert_same_rows(forecast(ws).toArrow(), run_sql(ws.input_dir, NEXT_DAY_FORECASTS))

@@ -12,6 +12,7 @@ from gaugecast.plans.monitor import log_recorded_passes, monitor
 from gaugecast.plans.workspace import Workspace
 from tests import builders as make
 from tests.builders import NOW, Stopped, by_gauge
+from tests.comparing import assert_same_rows
 
 
 def test_a_one_day_pass_measures_skill_on_the_accumulated_history(workspace):
@@ -34,6 +35,20 @@ def test_a_one_day_pass_measures_skill_on_the_accumulated_history(workspace):
     assert dict(ws.table("unscored_gauges").read().collect()) == {2: "no_champion"}
 
 
+def test_one_day_passes_keep_the_evidence_of_whole_passes_for_each_date(workspace):
+    tables = {
+        "daily_readings": make.record(1, 600),
+        "model_versions": [make.version(1, 1)],
+        "champion_moves": [make.move(1, 1)],
+    }
+    whole, daily, days = workspace(**tables), workspace(**tables), [date(2026, 8, 1), date(2026, 8, 29)]
+    monitor(whole, NOW)
+    assert [monitor(daily, NOW, day, day).first().as_of for day in days] == days
+    evidence = daily.table("drift_evidence")
+    assert evidence.read().count() == 2 and evidence.read().first().reference_rmse > 0
+    assert_same_rows(evidence.read(days[1]).toArrow(), whole.table("drift_evidence").read().toArrow())
+
+
 def test_a_rerun_logs_no_pass_twice(workspace):
     passes = [make.signals(1), make.signals(1, pi=-0.5)]
     ws = workspace(monitor_signals=passes * 2)
@@ -82,11 +97,14 @@ def test_every_command_reports_empty_tables_without_failing(workspace, capsys):
         "forecast",
         "serve",
         "score --start 2026-01-01",
+        "backfill",
         "monitor --no-drift",
+        "calibrate --window 30",
         "decide",
         "retrain",
         "registry",
         "rollback --gauges all",
+        "walk-forward --cut 2026-01-01 --end 2026-01-02",
         "tune --methods random --trials 2",
         "compare-searches",
         "select-settings",

@@ -1,16 +1,19 @@
 """The shapes of the physical plans, which decide whether a query survives a large and skewed network."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
+from gaugecast.operators.documents import newest_fetches, parse_flow_pages, wanted_records
 from gaugecast.operators.features import feature_matrix, features_in_span
 from gaugecast.operators.readings import current_readings
+from gaugecast.operators.registry import rollback_targets
 from gaugecast.operators.requests import answer_requests
 from gaugecast.operators.scoring import score_features
 from gaugecast.plans.workspace import Workspace
-from gaugecast.queries import drift, events, exploration, features, monitoring, quality, registry, skill, tuning
+from gaugecast.queries import drift, events, exploration, features, ingest, monitoring, quality, registry, skill, tuning
 from gaugecast.session import cached_by_gauge
 from gaugecast.sources.inputs import read_input
 
@@ -59,6 +62,7 @@ def test_a_gauge_is_gathered_once_and_only_after_its_reloads_are_gone(spark, net
         registry.current_champions,
         registry.promotion_gate,
         registry.retired_model_audit,
+        registry.training_data_lineage,
         tuning.search_convergence,
     ],
     ids=lambda query: query.__name__,
@@ -96,3 +100,20 @@ def test_requests_are_never_shuffled_by_gauge_alone(spark, network):
 def test_date_bounds_and_columns_reach_the_scan(spark, network):
     text = plan(drift.psi_by_window_width(spark, network))
     assert "LessThanOrEqual(obs_date,2026-07-04)" in text and "precip_mm" not in text
+
+
+def test_a_span_is_pushed_to_the_scan(spark, network):
+    assert "GreaterThanOrEqual(obs_date,2024-10-01)" in plan(ingest.readings_in_span(spark, network))
+    text = plan(Workspace.scratch(spark, network).readings(date(2026, 1, 1), date(2026, 6, 30)))
+    pushed = re.findall(r"FileScan parquet \[[^]]*flow_cfs.*PushedFilters: (.*)", text)
+    assert pushed and all("GreaterThanOrEqual(obs_date" in filters for filters in pushed)
+
+
+def test_pages_and_versions_are_never_joined_by_gauge_alone(spark, network):
+    ws = Workspace.scratch(spark, network)
+    records = wanted_records(newest_fetches(parse_flow_pages(ws.input("flow_pages"))), ws.input("gauges"))
+    targets = rollback_targets(ws.input("model_versions"), ws.moves(), ws.input("training_runs"))
+    for frame in (records, targets):
+        text = re.sub(r"#\d+L?", "", frame._jdf.queryExecution().optimizedPlan().toString())
+        left_sides = re.findall(r"Join \w+, \(+gauge_id = gauge_id\)(?!.*_salt).*\n\W*(.*)", text)
+        assert left_sides and all(re.match(r"Aggregate \[[^]]*_salt", side) for side in left_sides)

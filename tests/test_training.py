@@ -11,15 +11,19 @@ import pytest
 from gaugecast.config import TreeSettings
 from gaugecast.operators.features import PREDICTORS
 from gaugecast.operators.splits import holdout_features, training_features
+from gaugecast.operators.strategies import RandomSearch
 from gaugecast.operators.training import fit_models
 from gaugecast.plans.experiments import backtest_healthy_model, holdout_forecasts
 from gaugecast.plans.forecast import forecast
+from gaugecast.plans.rehearsals import rehearse_retraining
 from gaugecast.plans.retrain import retrain
-from gaugecast.plans.tuning import select_gauge_settings
+from gaugecast.plans.tuning import select_gauge_settings, tune
+from gaugecast.plans.workspace import Workspace
 from gaugecast.queries.registry_sql import CHAMPION_STATES, HOLDOUT_METRICS
 from gaugecast.queries.training import (
     backtest_alarm_rates,
     crippled_candidate_drill,
+    current_versus_stale_model,
     retrain_and_promote,
     stale_model_backtest,
 )
@@ -43,7 +47,7 @@ def test_held_out_forecasts_beat_persistence_and_come_from_the_saved_models(work
     np.testing.assert_allclose(forecasts.predicted_flow_cfs, np.expm1(forecasts.prediction))
 
     models = {model["gauge_id"]: model for model in ws.table("experiment_models").read().toArrow().to_pylist()}
-    assert (models[1]["predictor_names"], models[1]["n_train"], len(models[1]["trees"])) == (list(PREDICTORS), 673, 300)
+    assert (models[1]["predictor_names"], models[1]["n_train"], len(models[1]["trees"])) == (list(PREDICTORS), 673, 301)
     for row in holdout_features(ws.readings()).where("gauge_id != 3").toArrow().to_pylist()[::40]:
         expected = brute_force.model_output(models[row["gauge_id"]], row)
         assert forecasts.prediction[row["gauge_id"], row["obs_date"]] == pytest.approx(expected)
@@ -81,15 +85,47 @@ def test_monitoring_catches_a_model_of_a_season_that_has_passed(spark, workspace
 
 
 def test_every_window_length_tells_a_stale_model_from_a_healthy_one(spark, workspace):
-    steady, thawing, too_short = make.record(1, 1500, date(2018, 1, 1)), make.record(2, 300), make.record(3, 20)
-    steady[900]["flow_cfs"] = None
-    for row in thawing:
-        row["flow_cfs"] *= 5 if row["obs_date"] > date(2026, 3, 1) else 1
-    found = backtest_alarm_rates(spark, workspace(daily_readings=steady + thawing + too_short).input_dir).collect()
-    assert {(row.model, row.window_rows) for row in found} == set(product(("healthy", "stale"), (30, 60, 90)))
+    rows = make.record(1, 1200)
+    # A January under ice, in which the river ignores the rain.
+    for row in rows:
+        if date(2026, 1, 1) <= row["obs_date"] <= date(2026, 2, 1):
+            row["flow_cfs"] = 900 * 0.9 ** (row["obs_date"] - date(2026, 1, 1)).days
+    without_a_current_model, too_short = make.record(2, 300), make.record(3, 20)
+    folder = workspace(daily_readings=rows + without_a_current_model + too_short).input_dir
+    found = backtest_alarm_rates(spark, folder).collect()
+    assert sorted((row.model, row.window_rows) for row in found) == list(product(("healthy", "stale"), (30, 60, 90)))
+    assert all(row.n_windows == 211 - row.window_rows for row in found)
     assert all(row.share_below_zero > 0.5 if row.model == "stale" else row.share_below_zero == 0 for row in found)
 
 
+def test_walking_forward_learns_only_from_the_past_and_leaves_the_live_registry(workspace):
+    ws = workspace(daily_readings=make.record(1, 800) + make.record(2, 480), model_versions=[make.version(1, 4)])
+    found = rehearse_retraining(ws, date(2026, 7, 1), date(2026, 8, 15), 40).orderBy("retrain_date", "gauge_id")
+    first, second, newcomer = found.collect()
+    assert [(row.gauge_id, row.n_train, row.n_test, row.n_live) for row in (first, second, newcomer)] == [
+        (1, 313, 365, 40),
+        (1, 353, 365, 20),
+        (2, 33, 365, 20),
+    ]
+    assert (first.champion_pi, first.promoted, first.serving_since) == (None, True, date(2026, 7, 1))
+    assert second.promoted == (second.candidate_pi - second.champion_pi >= -0.02)
+    assert second.serving_since == (second if second.promoted else first).retrain_date
+    assert first.live_pi > 0.5 and ws.registry("model_versions").count() == 1
+
+
+def test_accuracy_on_a_network_of_forty_gauges(spark, sample_dir):
+    folder = str(sample_dir.with_name("sf0.01"))
+    queries = (retrain_and_promote, crippled_candidate_drill, current_versus_stale_model)
+    candidates, drill, days = (query(spark, folder).toPandas() for query in queries)
+    assert len(candidates) >= 20 and candidates.candidate_pi.median() > 0.3
+    assert drill.candidate_pi.median() < 0 and drill[drill.champion_pi > 0].promoted.mean() <= 0.05
+    assert days.gauge_id.nunique() >= 20 and days.current_pi.median() > max(0, days.stale_pi.median())
+    assert days.stale_alarm.sum() > days.current_alarm.sum()
+    one_gauge = days[days.gauge_id == days.gauge_id[0]].sort_values("obs_date")
+    np.testing.assert_allclose(one_gauge.stale_pi, rolled_pi(one_gauge.eval("prediction = stale_prediction"), 90))
+    assert tune(Workspace.scratch(spark, folder), NOW, [RandomSearch(n_trials=1)]).first().test_nse > 0.9
+
+
 @pytest.mark.parametrize("query", [retrain_and_promote, crippled_candidate_drill])
 def test_candidates_meet_the_champion_on_todays_holdout(spark, network, query):
     champions = f"FROM ({HOLDOUT_METRICS}) JOIN ({CHAMPION_STATES}) USING (gauge_id, model_version)"
