@@ -41,7 +41,8 @@ class Signal:
 SIGNALS = (
     Signal("word_length", "try_divide(word_chars, n_words)", 0.4, two_sided=True),
     Signal("symbols", "try_divide(n_symbols, n_words)", 0.03),
-    Signal("duplicate_lines", "try_divide(n_dup_lines, n_lines)", 0.1),
+    # One repeat among a handful of lines says little, so five lines are added to every text.
+    Signal("duplicate_lines", "n_dup_lines / (n_lines + 5)", 0.1),
     Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.1),
 )
 
