@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugecast.llm.frames import boxed, lookup
-from gaugecast.llm.words import WORD_PATTERN
+from gaugecast.llm.words import WHITE_SPACE
 from gaugecast.relational import aggregate, derive, project
 from gaugecast.sources.scratch import Store, passing_tables, stored
 
@@ -65,7 +65,9 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
 
 
 def _size() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
+    """Each word shrinks to one character. ``regexp_count`` would first hold all of a long text's words in memory."""
+    tally = F.regexp_replace(F.ltrim("text", F.lit(WHITE_SPACE)), r"\S++\s*+", "|")
+    return F.coalesce(F.octet_length(tally), F.lit(0)).cast("long").alias("size")
 
 
 def _keys(mix: Mix) -> tuple[Column, Column]:

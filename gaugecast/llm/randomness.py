@@ -6,6 +6,7 @@ more, change less often between digits, capitals and small letters, or count upw
 
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from math import sqrt
@@ -13,7 +14,7 @@ from math import sqrt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugecast.llm.frames import let
+from gaugecast.llm.frames import cut_text, let
 
 CHARACTER_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[^0-9A-Za-z]")
 # In ordinary text, two symbols are equal with about this chance, and at least twice as often as in a key.
@@ -22,6 +23,8 @@ TEXT_COINCIDENCE = 0.06
 TEXT_CHANGE_RATIO = 0.5
 # One random token in a thousand has three squared scores that sum to more.
 BATTERY_LIMIT = 16.27
+# Neighbouring symbols are compared within pieces of this length, so a huge token is never an array of its symbols.
+PIECE_LENGTH = 4096
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,7 @@ def ordinary_p_value(token: Column) -> Column:
     """
 
     def judged(encoding: Column) -> Column:
-        size, pairs = F.length(encoding.alphabet), F.length(token) - 1
+        size, pairs = F.length(encoding.alphabet), _pairs(token)
         text_chi_squared = size - 1 + pairs * (F.greatest(size * TEXT_COINCIDENCE, F.lit(2.0)) - 1)
         text_changes = pairs * (1 - encoding.two_alike) * TEXT_CHANGE_RATIO
         expected = _chi_squared_score(text_chi_squared, encoding) - _runs_score(text_changes, token, encoding)
@@ -120,6 +123,14 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def _over_pieces(token: Column, statistic: Callable[[Column], Column]) -> Column:
+    return _sum(F.transform(cut_text(token, PIECE_LENGTH), statistic))
+
+
+def _pairs(token: Column) -> Column:
+    return F.length(token) - F.ceil(F.length(token) / PIECE_LENGTH)
+
+
 def _chi_squared(token: Column, alphabet: Column) -> Column:
     length = F.length(token)
     squares = F.transform(F.split(alphabet, ""), lambda symbol: (length - F.length(F.replace(token, symbol))) ** 2)
@@ -134,17 +145,21 @@ def _chi_squared_score(statistic: Column, encoding: Column) -> Column:
 
 
 def _class_changes(token: Column) -> Column:
-    return F.regexp_count(token, F.lit("|".join(f"{kind}+" for kind in CHARACTER_CLASSES))) - 1
+    run = F.lit("|".join(f"{kind}+" for kind in CHARACTER_CLASSES))
+    return _over_pieces(token, lambda piece: F.regexp_count(piece, run) - 1)
 
 
 def _runs_score(changes: Column, token: Column, encoding: Column) -> Column:
-    pairs, alike = F.length(token) - 1, encoding.two_alike
+    pairs, alike = _pairs(token), encoding.two_alike
     variance = pairs * alike * (1 - alike) + 2 * (pairs - 1) * (encoding.three_alike - alike**2)
     return (changes - pairs * (1 - alike)) / F.sqrt(variance)
 
 
 def _serial_score(token: Column, alphabet: Column) -> Column:
-    size, pairs = F.length(alphabet), F.length(token) - 1
-    centred = F.transform(F.split(token, ""), lambda symbol: F.position(symbol, alphabet) - (size + 1) / 2)
-    products = let(centred, lambda x: F.zip_with(F.slice(x, 1, pairs), F.slice(x, 2, pairs), lambda a, b: a * b))
-    return _sum(products) / ((size**2 - 1) / 12 * F.sqrt(pairs))
+    size = F.length(alphabet)
+
+    def neighbour_products(piece: Column) -> Column:
+        centred = F.transform(F.split(piece, ""), lambda symbol: F.position(symbol, alphabet) - (size + 1) / 2)
+        return let(centred, lambda x: _sum(F.transform(F.slice(x, 2, F.size(x)), lambda value, i: value * x[i])))
+
+    return _over_pieces(token, neighbour_products) / ((size**2 - 1) / 12 * F.sqrt(_pairs(token)))

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 @dataclass(frozen=True)

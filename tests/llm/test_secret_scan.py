@@ -62,11 +62,18 @@ def test_the_battery_finds_keys_and_leaves_ordinary_tokens(spark):
     keys += [base64.b64encode(random.Random(n).randbytes(32)).decode() for n in range(30)]
     rows = [(n, f"é {key}, {prose(n, 20)}") for n, key in enumerate(keys)]
     rows += [(-n, word) for n, word in enumerate([ORDINARY, *ORDINARY.split()], 1)]
-    found = scan_secrets(documents(spark, rows)).selectExpr("doc_id", "inline(spans)").where("kind = 'random'").collect()
+    spans = scan_secrets(documents(spark, rows)).selectExpr("doc_id", "inline(spans)")
+    found = spans.where("kind = 'random'").collect()
     assert all(row.doc_id >= 0 and (row.start, row.end) == (2, 2 + len(keys[row.doc_id])) for row in found)
     assert len(found) >= 0.95 * len(keys)
 
 
+def test_a_huge_token_is_judged_as_a_whole(spark):
+    blob = base64.b64encode(random.Random(0).randbytes(600_000)).decode()
+    found = dict(scan_secrets(documents(spark, [(1, blob), (2, blob + "Z" * 50_000)])).collect())
+    assert (list(map(tuple, found[1])), found[2]) == ([("random", 0, 800_000)], [])
+
+
 def test_scores_of_random_tokens_are_about_standard_normal(spark):
     rows = [(e.name, token) for e in ENCODINGS for token in random_tokens(e.alphabet, 400, 300)]
     tokens = spark.createDataFrame(rows, "name string, token string").withColumn("e", inferred_encoding(F.col("token")))
