@@ -56,7 +56,8 @@ def drop_near_copies(
     """
     firsts = _classes(docs, width, percent, block_bytes, cell_sets).where("member = root").select("member")
     kept = boxed(docs, F.expr(_MEMBER).alias("member")).join(firsts.hint("shuffle_hash"), "member", "semi")
-    return top_rows(kept, ["member"], "xxhash64(to_json(row))", 1).select("row.*")
+    ranked = kept.withColumn("other_columns", F.to_json(F.col("row").dropFields("text")))
+    return top_rows(ranked, ["member"], "other_columns", 1).select("row.*")
 
 
 def _classes(docs: DataFrame, width: int, percent: int, block_bytes: int, cell_sets: int) -> DataFrame:
