@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept, and all but the last return th
 ones included. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugecast.llm.jaccard import drop_near_copies
@@ -12,6 +14,7 @@ from gaugecast.llm.mixing import cyclic_weights, mix_documents
 from gaugecast.llm.packing import pack_documents
 from gaugecast.llm.queries import CONTEXT_TOKENS, SOURCE_WEIGHTS, read_documents, training_vocabulary
 from gaugecast.llm.secret_scan import redact_secrets
+from gaugecast.session import build_session
 from gaugecast.sources.scratch import passing_tables, stored
 
 
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into batches of token ids.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed sequences")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
