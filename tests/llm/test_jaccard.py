@@ -4,6 +4,7 @@ import random
 import string
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -13,8 +14,10 @@ from gaugecast.llm import frames, prefix_tree
 from gaugecast.llm.components import smallest_reachable
 from gaugecast.llm.jaccard import drop_near_copies, similarity_classes
 from gaugecast.llm.prefix_tree import similar_sets
-from gaugecast.llm.queries import near_copy_classes, read_documents
+from gaugecast.llm.queries import near_copy_classes
+from gaugecast.llm.queries_sql import NEAR_COPY_CLASSES
 from gaugecast.sources.scratch import stored
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -103,6 +106,8 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     assert dict(smallest_reachable(links, stored).collect()) == {**dict.fromkeys(range(1, 300), 0), 501: 500}
 
 
-def test_the_sample_corpus_equals_all_pairs(spark, sample_dir):
-    rows = read_documents(spark, str(sample_dir)).select("doc_id", "text").collect()
-    assert bag(near_copy_classes(spark, str(sample_dir)).collect()) == bag(all_pairs(rows))
+def test_the_sample_corpus_equals_its_statement(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.sql(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        expected = connection.sql(NEAR_COPY_CLASSES).to_arrow_table()
+    assert_same_rows(near_copy_classes(spark, str(sample_dir)).toArrow(), expected)
