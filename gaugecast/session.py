@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from threading import Lock
 from typing import Any
 
@@ -61,9 +61,12 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the moment in which a new stream or cache copies them."""
-    with _SETTINGS_LOCK:
+def unless_set(spark: SparkSession, settings: Mapping[str, str], exclusive: bool = True) -> Iterator[None]:
+    """Apply the settings that the session leaves open, for the moment in which a new stream or cache copies them.
+
+    Unless ``exclusive``, other threads do not wait and may end the settings early, which suits mere tuning.
+    """
+    with _SETTINGS_LOCK if exclusive else nullcontext():
         unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
             spark.conf.set(key, settings[key])

@@ -31,6 +31,6 @@ def passing_tables(beside: DataFrame) -> Iterator[Store]:
 
 
 def _through(frame: DataFrame, path: str) -> DataFrame:
-    with unless_set(frame.sparkSession, _RELEASE_SHUFFLES):
+    with unless_set(frame.sparkSession, _RELEASE_SHUFFLES, exclusive=False):
         frame.write.options(**_LAYOUT).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(glob_escaped(path))

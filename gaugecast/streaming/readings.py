@@ -8,6 +8,7 @@ from gaugecast.operators.documents import parse_flow_pages, unusable_documents,
 from gaugecast.operators.features import HISTORY_ROWS, with_predictors
 from gaugecast.operators.quality import GAUGE_LOAD, delivery_bitmaps, load_counts, merged_bitmaps
 from gaugecast.operators.readings import MEASURES, PROVENANCE, with_finite_measures
+from gaugecast.operators.spans import newest_days
 from gaugecast.plans.workspace import Workspace
 from gaugecast.relational import GAUGE, GAUGE_DAY, derive, newest_per_key, top_rows
 from gaugecast.session import cached, run_together
@@ -58,7 +59,7 @@ def follow_features(ws: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
 
     def handle(batch: DataFrame, tag: str) -> None:
         days = derive(
-            advanced_tails(latest, batch, newest),
+            advanced_tails(latest, newest_days(batch, HISTORY_ROWS), newest),
             tail=f"collect_list({tail_entry(batch)}) {WHOLE_RECORD}",
             as_of_date=f"if(lead(obs_date) {IN_DATE_ORDER} IS NULL, obs_date, NULL)",
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from gaugecast.functions.numbers import double, finite
 from gaugecast.operators.skill import clean_scores, newest_window_figures
+from gaugecast.operators.spans import newest_days
 from gaugecast.plans.workspace import Workspace
 from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, newest_per_key, project, top_rows
 from gaugecast.streaming.runner import CATCH_UP, Pace, landing, run_stream
@@ -48,7 +49,8 @@ def follow_skill(ws: Workspace, pace: Pace = CATCH_UP) -> DataFrame:
 
     def handle(batch: DataFrame, tag: str) -> None:
         figures = newest_window_figures(limits.pi_window_rows) | {"tail": f"collect_list({tail_entry(batch)})"}
-        windows = aggregate(advanced_tails(triggers, batch, newest), GAUGE, **figures)
+        tails = advanced_tails(triggers, newest_days(batch, limits.pi_window_rows), newest)
+        windows = aggregate(tails, GAUGE, **figures)
         triggers.upsert(derive(windows, retrain=f"(pi < {double(limits.pi_threshold)}) IS TRUE"), tag)
 
     run_stream(ws, "skill", clean_scores(landing(ws, "prediction_log", pace)), handle, pace)
