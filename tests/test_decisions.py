@@ -9,7 +9,7 @@ from gaugecast.config import MonitorLimits
 from gaugecast.operators.decisions import decide
 from gaugecast.operators.registry import with_verdict
 from gaugecast.operators.skill import current_scores, rolling_skill, usable_skill
-from gaugecast.plans.retrain import rollback
+from gaugecast.plans.champions import rollback
 from tests import builders as make
 from tests.builders import NOW, by_gauge
 
@@ -86,4 +86,4 @@ def test_rollbacks_skip_rejected_versions_never_go_forward_and_happen_once_per_r
     steps = [rollback(ws, NOW + timedelta(day), [1]).first() for day in (0, 0, 1, 2)]
     assert [(step.serving_version, step.rolled_back) for step in steps] == [(9, True), (9, True), (2, True), (2, False)]
     assert {gauge: row.model_version for gauge, row in by_gauge(ws.champions()).items()} == {1: 2, 2: 11}
-    assert ws.registry("champion_moves").select("move_id").distinct().count() == 4
+    assert ws.moves().select("move_id").distinct().count() == 4

@@ -7,7 +7,7 @@ import pytest
 
 from gaugecast.operators.paging import page_chains
 from gaugecast.plans.ingest import compact, compacted_span, ingest, ingest_and_merge
-from gaugecast.queries import ingest
+from gaugecast.queries import ingest as queries
 from gaugecast.queries.ingest_sql import PAGE_CHAINS
 from gaugecast.queries.streams import stream_ingest_pages
 from tests import builders as make
@@ -70,11 +70,11 @@ def test_documents_that_repeat_a_key_are_read_by_every_query(spark, workspace):
         flow_pages=[make.page(1, 1, repeating(make.flow_payload([{"time": "2026-08-31", "value": "60"}])))],
         weather_responses=[make.response(1, repeating(make.weather_payload(["2026-08-31"], [0.1], [25], [15])))],
     )
-    for query in (ingest.flatten_flow_pages, ingest.ingest_daily_table, stream_ingest_pages):
+    for query in (queries.flatten_flow_pages, queries.ingest_daily_table, stream_ingest_pages):
         assert [row.flow_cfs for row in query(spark, ws.input_dir).collect()] == [60]
-    assert [row.precip_mm for row in ingest.unzip_weather_responses(spark, ws.input_dir).collect()] == [0.1]
-    assert ingest.follow_page_chains(spark, ws.input_dir).first().complete
-    assert [row.verdict for row in ingest.source_schema_check(spark, ws.input_dir).collect()] == ["ok", "ok"]
+    assert [row.precip_mm for row in queries.unzip_weather_responses(spark, ws.input_dir).collect()] == [0.1]
+    assert queries.follow_page_chains(spark, ws.input_dir).first().complete
+    assert [row.verdict for row in queries.source_schema_check(spark, ws.input_dir).collect()] == ["ok", "ok"]
 
 
 def test_span_reads_are_closed_and_open_only_their_years(workspace):
