@@ -19,7 +19,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
 
 # How far a text's cross-entropy lies above the usual one. It counts for less in texts of under 100 symbols or so.
-_EXCESS = "(cross_entropy - usual_bits) / sqrt(1 + 100 / n_symbols)"
+_NOISE = "sqrt(1 + 100 / n_symbols)"
+_EXCESS = f"(cross_entropy - usual_bits) / {_NOISE}"
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,10 @@ def learn_languages(
 def identify_languages(docs: DataFrame, languages: Sequence[Language]) -> DataFrame:
     """One row per input row: ``doc_id``, ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 
-    Only the whole ``text`` decides. ``cross_entropy`` is the winner's bits per symbol, and ``score`` its posterior
-    probability among the languages; a tie goes to the first name. A rejected text still names its nearest language.
+    Only the whole ``text`` decides, and a tie goes to the first name. ``cross_entropy`` is the winner's bits per
+    symbol, and ``score`` its posterior probability against the other languages and against an unknown one that fits
+    as well as the rejection limit. A rejected text still names its nearest language, with a score below one half.
+
     A null text or one without a letter is ``und`` with score 0, and rejected. Without any languages the other texts
     are ``und`` too, but not rejected. ``doc_id`` is only passed on, so it may be null or repeated.
     """
@@ -96,9 +99,10 @@ def _judged(texts: DataFrame, languages: Sequence[Language]) -> DataFrame:
             "cross_entropy": F.expr("bits[winner] / n_symbols"),
         }
     )
+    rivals = f"array_append(bits, n_symbols * (usual_bits + max_excess * {_NOISE}))"
     return derive(
         scored,
-        score="IF(winner IS NULL, 0D, 1 / aggregate(bits, 0D, (odds, b) -> odds + pow(2, bits[winner] - b)))",
+        score=f"IF(winner IS NULL, 0D, 1 / aggregate({rivals}, 0D, (odds, b) -> odds + pow(2, bits[winner] - b)))",
         rejected=f"coalesce({_EXCESS} > max_excess, NOT lettered)",
     )
 

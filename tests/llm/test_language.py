@@ -87,7 +87,8 @@ def test_an_unknown_language_is_rejected_and_unseen_known_texts_stay(spark, lang
     foreign = [(100, prose(0, 40, "east")), (101, "qwx zzj hhw " * 20), (102, None)]
     docs = with_clashing_columns(documents(spark, known + foreign))
     assert bag(keep_known_languages(docs, languages).collect()) == bag(docs.where("doc_id < 100").collect())
-    assert identify_languages(docs, languages).where("doc_id = 100").first().lang_pred in ("north", "south")
+    nearest = identify_languages(docs, languages).where("doc_id = 100").first()
+    assert nearest.lang_pred in ("north", "south") and 0 <= nearest.score < 0.5
 
 
 def test_a_tie_goes_to_the_first_name(spark):
