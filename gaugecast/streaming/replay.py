@@ -30,6 +30,8 @@ from gaugecast.sources.scratch import stored
 from gaugecast.sources.tables import Table
 from gaugecast.streaming.runner import run_stream
 
+_OUT_OF_ORDER = "day files came out of order: a replay needs an output folder in which files can be dated"
+
 
 def replay(
     ws: Workspace, first_date: date, now: datetime, ticks_per_batch: int = 1, files_per_tick: int = 1
@@ -97,7 +99,12 @@ def _tails(ws: Workspace) -> DataFrame:
 def _continued(tails: DataFrame, loads: DataFrame) -> DataFrame:
     """The tails and the ``fresh`` days after them. A day ``settles`` when its outcome, the next reading, arrives."""
     days = tails.drop("complete").unionByName(days_with_duplicates(loads), allowMissingColumns=True)
-    days = derive(days, fresh="totals IS NULL", settles=f"lead(totals IS NULL, 1, false) {IN_DATE_ORDER}")
+    overtaken = f"totals IS NULL AND lead(totals) {IN_DATE_ORDER} IS NOT NULL"
+    days = derive(
+        days,
+        fresh=f"if({overtaken}, raise_error('{_OUT_OF_ORDER}'), totals IS NULL)",
+        settles=f"lead(totals IS NULL, 1, false) {IN_DATE_ORDER}",
+    )
     return with_complete(with_finite_measures(with_running_totals(days))).select(tails.columns)
 
 
