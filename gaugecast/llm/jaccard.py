@@ -1,10 +1,12 @@
 """An exact Jaccard self-join on word shingles, by prefix trees.
 
-Copies collapse into one set, and sets are ordered rarest shingle first. Two sets can only be similar if their
-prefixes in that order share a shingle. Sending a set to every such shingle would multiply it, so each set has one
-*anchor*, a shingle that its near copies are likely to pick too. It is sent there, and to a meeting with each other
-anchor whose sets its prefix touches. A pair of sets comes together in at most one meeting, and a crowded meeting is
-split into cells of bounded size. A task joins two cells through a trie, and returns counts and classes, never pairs.
+Copies, and near copies that no other set can tell apart, collapse into one set. Sets are ordered rarest shingle first,
+and two can only be similar if their prefixes in that order share a shingle.
+
+Sending a set to every such shingle would multiply it, so each set has one *anchor*, a shingle that its near copies are
+likely to pick too. It is sent there, and to a meeting with each other anchor whose sets its prefix touches. A pair of
+sets comes together in at most one meeting, and a crowded meeting is split into cells of bounded size. A task joins two
+cells through a trie, and returns counts and classes, never pairs.
 """
 
 from collections.abc import Iterator

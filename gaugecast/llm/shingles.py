@@ -21,6 +21,7 @@ from gaugecast.relational import derive
 
 # An ordered shingle is a long: its level of frequency above so many bits of its hash.
 HASH_BITS = 57
+BLOCKS_PER_TASK = 8
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
@@ -31,6 +32,9 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, block_bytes: int) -
 
     A row has the set's ``digest``, its size ``n_shingles``, its ``members``, and ``shingles``: those that other sets
     hold too, in the global order. They are null if they are under ``percent`` of the set, which rules out any link.
+
+    Similar sets of one size that differ only in shingles of their own, like the fillings of one form, are linked with
+    the same other sets. They share a digest, as copies do.
     """
 
     def report(block: pa.Table) -> pa.Table:
@@ -42,10 +46,11 @@ def ordered_sets(texts: DataFrame, width: int, percent: int, block_bytes: int) -
     spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(ceil(n_bytes / block_bytes), spark.sparkContext.defaultParallelism)
-    blocks = derive(texts, block=f"pmod(xxhash64(member), {n_blocks})").repartition(n_blocks, "block")
+    n_tasks = max(ceil(n_blocks / BLOCKS_PER_TASK), min(n_blocks, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    blocks = derive(texts, block=f"pmod(xxhash64(member), {n_blocks})").repartition(n_tasks, "block")
     reports = blocks.groupBy("block").applyInArrow(report, "sender long, bucket long, tags binary, counts binary")
-    buckets = reports.repartition(n_blocks, "bucket").groupBy("bucket")
-    answers = buckets.applyInArrow(_answer, "sender long, bucket long, levels binary").repartition(n_blocks, "sender")
+    buckets = reports.repartition(n_tasks, "bucket").groupBy("bucket")
+    answers = buckets.applyInArrow(_answer, "sender long, bucket long, levels binary").repartition(n_tasks, "sender")
     member = texts.schema["member"].dataType.simpleString()
     schema = f"digest binary, n_shingles long, members array<{member}>, shingles array<long>"
     return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(order, schema)
@@ -127,16 +132,20 @@ def _order(block: pa.Table, answers: pa.Table, width: int, percent: int) -> pa.T
         ordered = own_levels.astype(np.int64) << HASH_BITS | (hashes >> np.uint64(64 - HASH_BITS)).astype(np.int64)
         return _distinct(ordered[own_levels > 0])
 
+    def twin_digest(digest: bytes, size: int, held: np.ndarray | None) -> bytes:
+        twins_link = held is not None and 100 * len(held) >= percent * (2 * size - len(held))
+        return xxhash.xxh3_128_digest(held, seed=size) if twins_link else digest
+
     members = block["member"].combine_chunks().take([row for rows in found.rows.values() for row in rows])
     # The declared result has nullable fields, whatever the input has.
     members = pa.StructArray.from_arrays(members.flatten(), members.type.names)
-    shingles = map(shared, found.sets.values(), np.split(levels, bounds_of(sizes)[1:-1]))
+    shingles = list(map(shared, found.sets.values(), np.split(levels, bounds_of(sizes)[1:-1])))
     return pa.table(
         {
-            "digest": list(found.sets),
+            "digest": list(map(twin_digest, found.sets, sizes, shingles)),
             "n_shingles": sizes,
             "members": pa.ListArray.from_arrays(bounds_of([len(rows) for rows in found.rows.values()]), members),
-            "shingles": pa.array(list(shingles), pa.list_(pa.int64())),
+            "shingles": pa.array(shingles, pa.list_(pa.int64())),
         }
     )
 

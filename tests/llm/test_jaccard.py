@@ -16,6 +16,7 @@ from gaugecast.llm.jaccard import drop_near_copies, similarity_classes
 from gaugecast.llm.prefix_tree import similar_sets
 from gaugecast.llm.queries import near_copy_classes
 from gaugecast.llm.queries_sql import NEAR_COPY_CLASSES
+from gaugecast.llm.shingles import ordered_sets
 from gaugecast.sources.scratch import stored
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns, words_of
@@ -87,6 +88,17 @@ def test_hot_groups_split_over_many_cells_lose_no_link(spark, monkeypatch, width
     assert bag(found.collect()) == bag(all_pairs(rows, width, percent))
 
 
+def test_fillings_of_a_form_collapse_only_if_they_are_linked(spark):
+    long_form, short_form = prose("long form", 60), prose("short form", 20)
+    linked = [f"{long_form} number{n}" for n in range(60)]
+    only_through_the_blank = [f"{short_form} a{n} b c" for n in range(20)]
+    unlinked = [f"{prose('no blank', 20)} a{n} b c" for n in range(20)]
+    rows = list(enumerate([*linked, *only_through_the_blank, *unlinked, long_form, short_form, linked[0]]))
+    assert bag(similarity_classes(documents(spark, rows)).collect()) == bag(all_pairs(rows))
+    texts = documents(spark, enumerate(linked)).selectExpr("struct(doc_id) AS member", "text")
+    assert ordered_sets(texts, 5, 80, 1 << 20).select("digest").distinct().count() == 1
+
+
 def test_one_row_of_each_class_stays_unchanged(spark):
     text = prose(1, 100)
     staying = [(1, edited(text, 1, 1)), (4, prose(2, 50)), (5, None), (6, None), (7, ""), (None, "alone")]
