@@ -35,7 +35,7 @@ class Mix:
     budget: float = 1.5
     max_repeats: int = 2
     seed: int = 0
-    bucket_bits: int = 12
+    bucket_bits: int = 8
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
