@@ -22,14 +22,14 @@ def nullable(values: np.ndarray) -> pa.Array:
     return pa.array(values, from_pandas=True)
 
 
-def whole_gauges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup batches that are sorted by gauge into one table per gauge."""
+def whole_gauges(batches: Iterable[pa.RecordBatch], keys: Sequence[str] = ("gauge_id",)) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by gauge, or by finer integer keys, into one table per key."""
 
-    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+    def runs() -> Iterator[tuple[list[int], pa.RecordBatch]]:
         for batch in filter(len, batches):
-            gauges = batch["gauge_id"].to_numpy()
-            for start, end in pairwise([0, *(np.flatnonzero(np.diff(gauges)) + 1), len(gauges)]):
-                yield gauges[start], batch.slice(start, end - start)
+            values = np.array([batch[key].to_numpy() for key in keys])
+            for start, end in pairwise([0, *(np.flatnonzero(np.diff(values).any(axis=0)) + 1), len(batch)]):
+                yield values[:, start].tolist(), batch.slice(start, end - start)
 
     for _, pieces in groupby(runs(), key=lambda run: run[0]):
         yield pa.Table.from_batches([piece for _, piece in pieces])

@@ -15,6 +15,7 @@ from gaugecast.operators.health import BATCH
 from gaugecast.relational import GAUGE, aggregate, derive, project, salted_join, top_rows, with_running
 
 GAUGE_VERSION = ["gauge_id", "model_version"]
+HOLDOUT_FIGURES = f"struct(model_version, run_id, n_test, {', '.join(METRICS)})"
 HISTORY_LENGTH = 10
 # The forecast from a day is made this long after the day begins: at 06:00 UTC on the next.
 FORECAST_DELAY_HOURS = 30
@@ -169,12 +170,11 @@ def with_verdict(contests: DataFrame, tolerance: float = DEFAULTS.promotion.tole
 
 def head_to_head(metrics: DataFrame, is_candidate: str, is_champion: str) -> DataFrame:
     """One row per gauge with the hold-out metrics of both models, as the structs ``candidate`` and ``champion``."""
-    figures = f"struct(model_version, run_id, n_test, {', '.join(METRICS)})"
     return aggregate(
         metrics,
         GAUGE,
-        candidate=f"max({figures}) FILTER (WHERE {is_candidate})",
-        champion=f"max({figures}) FILTER (WHERE {is_champion})",
+        candidate=f"max({HOLDOUT_FIGURES}) FILTER (WHERE {is_candidate})",
+        champion=f"max({HOLDOUT_FIGURES}) FILTER (WHERE {is_champion})",
     )
 
 

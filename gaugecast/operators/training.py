@@ -22,7 +22,7 @@ from gaugecast.kernels.columns import matrix, whole_gauges
 from gaugecast.kernels.forest import Staircase, registry_trees
 from gaugecast.operators.features import PERSISTENCE, TARGET, predictors_in
 from gaugecast.operators.trials import SETTING_COLUMNS
-from gaugecast.relational import GAUGE, GAUGE_DAY, derive, project, spread
+from gaugecast.relational import GAUGE, derive, project, spread
 from gaugecast.sources.inputs import MODEL, TREE_SETTINGS
 
 FITTED_MODEL = f"gauge_id BIGINT, n_train BIGINT, {TREE_SETTINGS}, {MODEL}"
@@ -37,40 +37,44 @@ def learning_target(rows: pa.Table, settings: TreeSettings) -> np.ndarray:
     return target - PERSISTENCE_TREE.output(rows[PERSISTENCE].to_numpy()) if settings.from_persistence else target
 
 
-def fit_models(train: DataFrame, settings: TreeSettings, overrides: DataFrame | None = None) -> DataFrame:
+def fit_models(
+    train: DataFrame, settings: TreeSettings, overrides: DataFrame | None = None, per: Sequence[str] = ()
+) -> DataFrame:
     """One model per gauge, in the registry's form, with its predictor list and the settings it was fitted with.
 
     ``overrides`` may hold one row of setting columns per gauge; its non-null values replace the common settings.
+    ``per`` names integer columns that divide a gauge's rows among several models; they come back with each model.
     """
-    names = predictors_in(train.schema)
-    schema = to_arrow_schema(StructType.fromDDL(FITTED_MODEL))
+    names, keys = predictors_in(train.drop(*per).schema), [*GAUGE, *per]
+    columns = ", ".join([FITTED_MODEL, *(f"{column} BIGINT" for column in per)])
+    schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gauges in batched(whole_gauges(batches), _GAUGES_PER_FIT):
+        for gauges in batched(whole_gauges(batches, keys), _GAUGES_PER_FIT):
             alike = defaultdict(list)
             for rows in gauges:
                 alike[replace(settings, **json.loads(rows["overrides"][0].as_py() or "{}"))].append(rows)
             for own_settings, group in alike.items():
-                yield from _fit_together(group, names, own_settings, schema)
+                yield from _fit_together(group, keys, names, own_settings, schema)
 
-    rows = train.selectExpr(*GAUGE_DAY, *names, TARGET)
+    rows = train.selectExpr(*keys, "obs_date", *names, TARGET)
     if overrides is None:
         rows = derive(rows, overrides="string(NULL)")
     else:
         as_json = f"to_json(struct({', '.join(SETTING_COLUMNS)}), map('ignoreNullFields', 'true'))"
         rows = rows.join(project(overrides, "gauge_id", overrides=as_json), GAUGE, "left")
-    return spread(rows, GAUGE).sortWithinPartitions(*GAUGE_DAY).mapInArrow(fit, FITTED_MODEL)
+    return spread(rows, keys).sortWithinPartitions(*keys, "obs_date").mapInArrow(fit, columns)
 
 
 def _fit_together(
-    gauges: Sequence[pa.Table], names: Sequence[str], settings: TreeSettings, schema: pa.Schema
+    gauges: Sequence[pa.Table], keys: Sequence[str], names: Sequence[str], settings: TreeSettings, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     samples = [Sample(matrix(rows, names), learning_target(rows, settings), [settings]) for rows in gauges]
     predictors, cuts, leaves = (np.concatenate(part, axis=1) for part in zip(*boost(samples, [settings])))
     start = [PERSISTENCE_TREE.as_trees()] if settings.from_persistence else []
     for at, rows in enumerate(gauges):
         model = {
-            "gauge_id": rows["gauge_id"][0],
+            **{key: rows[key][0].as_py() for key in keys},
             "n_train": len(rows),
             **{column: getattr(settings, column) for column in SETTING_COLUMNS},
             "base_score": samples[at].base_score,

@@ -99,6 +99,11 @@ def test_drawn_samples_are_uniform_without_replacement_and_so_are_their_first_va
     np.testing.assert_allclose(np.bincount(drawn[:, :2].ravel()) / 40_000, 0.1, atol=0.006)
 
 
+def test_a_gauge_can_be_regrouped_by_a_finer_key():
+    batches = pa.table({"gauge_id": [1, 1, 1, 2], "part": [1, 2, 2, 2]}).to_batches(max_chunksize=2)
+    assert [len(table) for table in whole_gauges(batches, ["gauge_id", "part"])] == [1, 2, 1]
+
+
 def test_batches_are_regrouped_into_whole_gauges():
     batches = [pa.record_batch({"gauge_id": pa.array(ids, pa.int64())}) for ids in ([1, 1, 2], [], [2], [2, 3])]
     assert [table["gauge_id"].to_pylist() for table in whole_gauges(batches)] == [[1, 1], [2, 2, 2], [3]]

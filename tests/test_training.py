@@ -1,8 +1,9 @@
 """Fitting, backtests, and retraining behind the gate. Quality is judged on held-out rows."""
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -10,13 +11,15 @@ import pytest
 
 from gaugecast.config import TreeSettings
 from gaugecast.operators.features import PREDICTORS
-from gaugecast.operators.splits import holdout_features, training_features
+from gaugecast.operators.scoring import score_features
+from gaugecast.operators.splits import holdout_features, train_and_test, training_features
 from gaugecast.operators.strategies import RandomSearch
+from gaugecast.operators.succession import contests_held
 from gaugecast.operators.training import fit_models
 from gaugecast.plans.experiments import backtest_healthy_model, holdout_forecasts
 from gaugecast.plans.forecast import forecast
 from gaugecast.plans.rehearsals import rehearse_retraining
-from gaugecast.plans.retrain import retrain
+from gaugecast.plans.retrain import challenge_champions, retrain
 from gaugecast.plans.tuning import select_gauge_settings, tune
 from gaugecast.plans.workspace import Workspace
 from gaugecast.queries.registry_sql import CHAMPION_STATES, HOLDOUT_METRICS
@@ -113,6 +116,46 @@ def test_walking_forward_learns_only_from_the_past_and_leaves_the_live_registry(
     assert first.live_pi > 0.5 and ws.registry("model_versions").count() == 1
 
 
+def test_walking_forward_equals_the_retraining_job_run_date_by_date(workspace):
+    ws, stepwise = workspace(daily_readings=make.record(1, 800) + make.record(2, 490)), workspace()
+    days = [date(2026, 6, 1) + timedelta(30 * step) for step in range(3)]
+    report = rehearse_retraining(ws, days[0], days[-1], 30).toPandas().set_index(["retrain_date", "gauge_id"])
+    features, n_runs = ws.table("features"), 0
+    for day in days:
+        train, test = train_and_test(features.read(end=day - timedelta(1)))
+        runs = challenge_champions(stepwise, train, test, datetime.combine(day, time(), UTC), str(day)).collect()
+        live = score_features(features.read(day, day + timedelta(29)), stepwise.champions()).toPandas()
+        for run in runs:
+            found, own = report.loc[day, run.gauge_id], live[live.gauge_id == run.gauge_id]
+            assert (found.n_train, found.n_test, found.n_live) == (run.n_train, run.n_test, len(own))
+            assert found.promoted == (run.promoted == "true")
+            expected = np.array([run.test_pi, run.champion_pi, 1 - own.se_model.sum() / own.se_persistence.sum()], float)
+            np.testing.assert_allclose([found.candidate_pi, found.champion_pi, found.live_pi], expected)
+        n_runs += len(runs)
+    assert n_runs == len(report) == 5
+
+    (folder,) = Path(ws.output_dir).glob("retraining-rehearsal-*")
+    rehearsed, made = (
+        store.moves().orderBy("gauge_id", "move_id").drop("move_id").collect()
+        for store in (replace(stepwise, output_dir=str(folder)), stepwise)
+    )
+    assert rehearsed == made
+
+
+def test_each_candidate_meets_the_last_one_that_won(spark):
+    random, verdicts, expected = np.random.default_rng(0), [], []
+    for gauge in range(40):
+        serving = None
+        for version in range(1, 7):
+            wins = {rival: str(random.random() < gauge / 40).lower() for rival in (None, *range(1, version))}
+            verdicts += [(gauge, version, rival, won) for rival, won in wins.items()]
+            expected.append((gauge, version, serving, wins[serving]))
+            serving = version if wins[serving] == "true" else serving
+    columns = "gauge_id BIGINT, model_version BIGINT, champion_version BIGINT, promoted STRING"
+    held = contests_held(spark.createDataFrame(verdicts, columns))
+    assert held.orderBy("gauge_id", "model_version").collect() == expected
+
+
 def test_accuracy_on_a_network_of_forty_gauges(spark, sample_dir):
     folder = str(sample_dir.with_name("sf0.01"))
     queries = (retrain_and_promote, crippled_candidate_drill, current_versus_stale_model)
