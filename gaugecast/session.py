@@ -30,6 +30,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_STORED_BYTES_PER_PARTITION = 16 << 20
 _SETTINGS_LOCK = Lock()
 
 
@@ -95,13 +96,24 @@ def cached(frame: DataFrame, keep_partitions: bool = False) -> Iterator[DataFram
 @contextmanager
 def cached_by_gauge(days: DataFrame) -> Iterator[DataFrame]:
     """``cached``, with each gauge's days together and in order, so that no window inside the block needs a shuffle."""
-    gathered = days.repartition("gauge_id").sortWithinPartitions("gauge_id", "obs_date")
+    gathered = days.repartition(partitions_for(days), "gauge_id").sortWithinPartitions("gauge_id", "obs_date")
     with cached(gathered, keep_partitions=True):
         # Spark relies on the layout of a cache only once it is filled.
         gathered.count()
         yield gathered
 
 
+def partitions_for(frame: DataFrame) -> int:
+    """The shuffle width, or less if the frame is too small for it, but no less than one partition for each core.
+
+    Spark does not merge the partitions of a cache whose layout is kept, and each one costs every later step a task
+    and every write a file for each period.
+    """
+    spark = frame.sparkSession
+    needed = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) // _STORED_BYTES_PER_PARTITION
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(needed, spark.sparkContext.defaultParallelism))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

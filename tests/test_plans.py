@@ -14,7 +14,7 @@ from gaugecast.operators.requests import answer_requests
 from gaugecast.operators.scoring import score_features
 from gaugecast.plans.workspace import Workspace
 from gaugecast.queries import drift, events, exploration, features, ingest, monitoring, quality, registry, skill, tuning
-from gaugecast.session import cached_by_gauge
+from gaugecast.session import cached_by_gauge, partitions_for
 from gaugecast.sources.inputs import read_input
 
 
@@ -91,6 +91,12 @@ def test_windows_over_a_gathered_cache_need_no_shuffle(spark, network):
     assert "Exchange" not in text[: text.index("InMemoryTableScan")]
 
 
+def test_a_small_cache_gets_a_partition_per_core_and_a_large_one_the_shuffle_width(spark):
+    small, large = spark.range(10), spark.range(10**15)
+    assert partitions_for(small) == spark.sparkContext.defaultParallelism == 2
+    assert partitions_for(large) == partitions_for(large.join(large, "id")) == 3
+
+
 def test_requests_are_never_shuffled_by_gauge_alone(spark, network):
     ws = Workspace.scratch(spark, network)
     answers = answer_requests(ws.input("forecast_requests"), ws.champions())

@@ -129,7 +129,8 @@ def test_walking_forward_equals_the_retraining_job_run_date_by_date(workspace):
             found, own = report.loc[day, run.gauge_id], live[live.gauge_id == run.gauge_id]
             assert (found.n_train, found.n_test, found.n_live) == (run.n_train, run.n_test, len(own))
             assert found.promoted == (run.promoted == "true")
-            expected = np.array([run.test_pi, run.champion_pi, 1 - own.se_model.sum() / own.se_persistence.sum()], float)
+            live_pi = 1 - own.se_model.sum() / own.se_persistence.sum()
+            expected = np.array([run.test_pi, run.champion_pi, live_pi], float)
             np.testing.assert_allclose([found.candidate_pi, found.champion_pi, found.live_pi], expected)
         n_runs += len(runs)
     assert n_runs == len(report) == 5
