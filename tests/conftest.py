@@ -1,11 +1,12 @@
 """Fixtures that the tests share."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from gaugecast.plans.workspace import Workspace
 from gaugecast.session import build_session
@@ -76,3 +77,20 @@ def stop_before(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
 
     monkeypatch.setattr(Table, "_write", failing)
     return doomed.add
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """The physical plan of the rows of every write that the test makes, by path."""
+    plans = {}
+
+    def recording(write: Callable) -> Callable:
+        def record(writer: DataFrameWriter, path: str, *arguments, **options):
+            plans[path] = re.sub(r"#\d+L?", "", writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, path, *arguments, **options)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans

@@ -1,7 +1,10 @@
 """What the jobs sort, shuffle and hold in memory, which decides whether they survive a large network."""
 
+from datetime import date
+
 from pyspark.sql import DataFrameWriter
 
+from gaugecast.operators.features import feature_matrix
 from gaugecast.queries import features
 from gaugecast.session import WINDOW_BUFFER_SETTING, records_in_memory
 from tests import builders as make
@@ -33,3 +36,13 @@ def test_the_window_buffer_outlasts_the_first_of_two_writes_and_a_sessions_own_l
     with records_in_memory(plain):
         assert plain.conf.get(WINDOW_BUFFER_SETTING) == "7"
     assert plain.conf.get(WINDOW_BUFFER_SETTING) == "7"
+
+
+def test_features_are_built_in_the_order_of_their_folders_and_reach_across_holes(spark, workspace, written_plans):
+    pieces = {date(1990, 1, 20): 70, date(2009, 12, 31): 3, date(2021, 1, 1): 2, date(2024, 12, 31): 400}
+    rows = [row for last, days in pieces.items() for row in make.record(1, days, last)]
+    ws = workspace(daily_readings=rows + make.record(1, 5) + make.record(2, 700))
+    built = features.build_feature_matrix(spark, ws.input_dir)
+    assert sorted(built.collect()) == sorted(feature_matrix(ws.readings()).collect())
+    (plan,) = written_plans.values()
+    assert plan[plan.index("Sort [") :].startswith("Sort [_period") and plan.index("Sort [") > plan.rindex("lag(flow")
