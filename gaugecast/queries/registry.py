@@ -59,7 +59,7 @@ def rescore_versions_on_holdout(spark: SparkSession, data_dir: str) -> DataFrame
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each gauge's newest version may replace its champion, under each of the four metrics."""
     contenders = registry.contenders(*_tables(spark, data_dir, "model_versions", "champion_moves"))
-    metrics = version_metrics(score_features(holdout_features(readings(spark, data_dir)), contenders, several=True))
+    metrics = version_metrics(score_features(holdout_features(readings(spark, data_dir)), contenders))
     return registry.gate_by_metric(metrics).drop("reason")
 
 

@@ -1,15 +1,36 @@
 """What the jobs sort, shuffle and hold in memory, which decides whether they survive a large network."""
 
+import re
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from gaugecast.operators.features import feature_matrix
-from gaugecast.queries import features
+from gaugecast.queries import features, monitoring
 from gaugecast.session import WINDOW_BUFFER_SETTING, records_in_memory
 from tests import builders as make
 
 
+@pytest.fixture
+def served(workspace) -> str:
+    """A folder with a long and a short record that have champions, and logged scores that reach further back."""
+    return workspace(
+        gauges=[make.gauge_row(1), make.gauge_row(2)],
+        daily_readings=make.record(1, 600) + make.record(2, 60),
+        model_versions=[make.version(1, 1), make.version(2, 1)],
+        champion_moves=[make.move(1, 1), make.move(2, 1)],
+        prediction_log=make.scores(1, 300, 0.1) + make.scores(2, 300, 0.1),
+    ).input_dir
+
+
+def moves_of_feature_rows(plans: dict[str, str], table: str) -> list[str]:
+    """The sorts and shuffles between the predictors and the Python code that takes them, in a table's writes."""
+    taken = [plan.partition("MapInArrow")[2] for path, plan in plans.items() if table in path and "MapInArrow" in plan]
+    assert taken
+    return [move for plan in taken for move in re.findall(r"Sort \[|Exchange", plan.partition("lag(")[0])]
+
+
 def test_windows_hold_long_records_in_memory_in_a_session_that_was_not_tuned(spark, workspace, monkeypatch):
     plain, save, limits = spark.newSession(), DataFrameWriter.save, []
     plain.conf.unset(WINDOW_BUFFER_SETTING)
@@ -46,3 +67,9 @@ def test_features_are_built_in_the_order_of_their_folders_and_reach_across_holes
     assert sorted(built.collect()) == sorted(feature_matrix(ws.readings()).collect())
     (plan,) = written_plans.values()
     assert plan[plan.index("Sort [") :].startswith("Sort [_period") and plan.index("Sort [") > plan.rindex("lag(flow")
+
+
+def test_monitoring_moves_no_feature_row_and_still_draws_on_older_logged_scores(spark, served, written_plans):
+    decisions = make.by_gauge(monitoring.monitor_run(spark, served))
+    assert (decisions[1].rows_scored, decisions[2].rows_scored) == (569, 29) and decisions[2].pi is not None
+    assert not moves_of_feature_rows(written_plans, "/prediction_history/")
