@@ -73,3 +73,10 @@ def test_monitoring_moves_no_feature_row_and_still_draws_on_older_logged_scores(
     decisions = make.by_gauge(monitoring.monitor_run(spark, served))
     assert (decisions[1].rows_scored, decisions[2].rows_scored) == (569, 29) and decisions[2].pi is not None
     assert not moves_of_feature_rows(written_plans, "/prediction_history/")
+
+
+def test_the_drift_report_does_not_pair_every_score_with_its_day(spark, served, written_plans):
+    report = make.by_gauge(monitoring.monitor_drift_evidence(spark, served))
+    assert [(report[gauge].n_current, report[gauge].n_reference) for gauge in (1, 2)] == [(90, 111), (29, 0)]
+    (plan,) = (plan for path, plan in written_plans.items() if "/drift_evidence/" in path)
+    assert "Join [gauge_id, obs_date]" not in plan
