@@ -80,3 +80,10 @@ def test_the_drift_report_does_not_pair_every_score_with_its_day(spark, served,
     assert [(report[gauge].n_current, report[gauge].n_reference) for gauge in (1, 2)] == [(90, 111), (29, 0)]
     (plan,) = (plan for path, plan in written_plans.items() if "/drift_evidence/" in path)
     assert "Join [gauge_id, obs_date]" not in plan
+
+
+def test_calibration_joins_neither_scores_nor_readings_day_by_day(spark, served, written_plans):
+    found = make.by_gauge(monitoring.recalibrate_monitor(spark, served))
+    assert [(found[gauge].n_scores, found[gauge].n_own_scores) for gauge in (1, 2)] == [(570, 569), (300, 29)]
+    (plan,) = (plan for path, plan in written_plans.items() if "/calibration/" in path)
+    assert "Join [gauge_id, obs_date]" not in plan
