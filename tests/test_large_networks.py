@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gaugecast.operators.features import feature_matrix
-from gaugecast.queries import features, monitoring
+from gaugecast.queries import features, monitoring, training
 from gaugecast.session import WINDOW_BUFFER_SETTING, records_in_memory
 from tests import builders as make
 
@@ -87,3 +87,9 @@ def test_calibration_joins_neither_scores_nor_readings_day_by_day(spark, served,
     assert [(found[gauge].n_scores, found[gauge].n_own_scores) for gauge in (1, 2)] == [(570, 569), (300, 29)]
     (plan,) = (plan for path, plan in written_plans.items() if "/calibration/" in path)
     assert "Join [gauge_id, obs_date]" not in plan
+
+
+def test_retraining_moves_no_feature_row(spark, served, written_plans):
+    assert training.crippled_candidate_drill(spark, served).count() == 1
+    assert not moves_of_feature_rows(written_plans, "/model_versions/")
+    assert not moves_of_feature_rows(written_plans, "/training_runs/")
