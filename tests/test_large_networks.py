@@ -93,3 +93,9 @@ def test_retraining_moves_no_feature_row(spark, served, written_plans):
     assert training.crippled_candidate_drill(spark, served).count() == 1
     assert not moves_of_feature_rows(written_plans, "/model_versions/")
     assert not moves_of_feature_rows(written_plans, "/training_runs/")
+
+
+@pytest.mark.parametrize("query", [training.current_versus_stale_model])
+def test_models_served_side_by_side_move_no_feature_row(spark, served, written_plans, query):
+    assert query(spark, served).count()
+    assert not moves_of_feature_rows(written_plans, "/")
