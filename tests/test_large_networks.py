@@ -99,3 +99,9 @@ def test_retraining_moves_no_feature_row(spark, served, written_plans):
 def test_models_served_side_by_side_move_no_feature_row(spark, served, written_plans, query):
     assert query(spark, served).count()
     assert not moves_of_feature_rows(written_plans, "/")
+
+
+def test_a_backtest_reduces_the_loads_once_and_moves_no_feature_row(spark, served, written_plans):
+    assert training.healthy_backtest(spark, served, date(2026, 1, 1)).count() == 241
+    assert sum("max_by(flow_cfs" in plan for plan in written_plans.values()) == 1
+    assert not moves_of_feature_rows(written_plans, "/")
