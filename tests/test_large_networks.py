@@ -105,3 +105,9 @@ def test_a_backtest_reduces_the_loads_once_and_moves_no_feature_row(spark, serve
     assert training.healthy_backtest(spark, served, date(2026, 1, 1)).count() == 241
     assert sum("max_by(flow_cfs" in plan for plan in written_plans.values()) == 1
     assert not moves_of_feature_rows(written_plans, "/")
+
+
+def test_the_daily_job_writes_and_scores_feature_rows_where_they_are_built(spark, served, written_plans):
+    assert make.by_gauge(monitoring.daily_run(spark, served))[1].pi is not None
+    assert not moves_of_feature_rows(written_plans, "/prediction_history/")
+    assert any("Sort [_period" in plan for path, plan in written_plans.items() if "/features/" in path)
