@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gaugecast.operators.features import feature_matrix
+from gaugecast.plans.ingest import compact
 from gaugecast.queries import features, monitoring, training
 from gaugecast.session import WINDOW_BUFFER_SETTING, records_in_memory
 from tests import builders as make
@@ -111,3 +112,13 @@ def test_the_daily_job_writes_and_scores_feature_rows_where_they_are_built(spark
     assert make.by_gauge(monitoring.daily_run(spark, served))[1].pi is not None
     assert not moves_of_feature_rows(written_plans, "/prediction_history/")
     assert any("Sort [_period" in plan for path, plan in written_plans.items() if "/features/" in path)
+
+
+def test_compaction_sorts_once_in_as_many_tasks_as_the_loads_call_for(workspace, written_plans):
+    for days in (300, 1200):
+        rows = make.record(1, days)
+        compacted = compact(workspace(daily_readings=[*rows, rows[0], make.redelivered(rows[0])]), bytes_per_task=2000)
+        assert sorted(row.deliveries for row in compacted.collect()) == [1] * (days - 1) + [2]
+    plans = written_plans.values()
+    few, many = (int(re.search(r"hashpartitioning\(gauge_id, obs_date, (\d+)", plan)[1]) for plan in plans)
+    assert many > 2 * few and all(plan.count("Sort [") == 1 and "Join" not in plan for plan in plans)
