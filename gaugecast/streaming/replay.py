@@ -20,10 +20,11 @@ from gaugecast.operators.readings import MEASURES, with_finite_measures
 from gaugecast.operators.registry import champion_ages
 from gaugecast.operators.scoring import score_features
 from gaugecast.operators.skill import rolling_skill
+from gaugecast.operators.spans import newest_days
 from gaugecast.plans.monitor import log_decisions, quality_signals, record_scores, update_prediction_history
 from gaugecast.plans.workspace import Workspace
 from gaugecast.relational import GAUGE, GAUGE_DAY, aggregate, derive, project, salted_join, top_rows
-from gaugecast.session import cached, run_together
+from gaugecast.session import partitions_for, run_together
 from gaugecast.sources import files
 from gaugecast.sources.deliveries import Deliveries
 from gaugecast.sources.scratch import stored
@@ -83,10 +84,10 @@ def _land(ws: Workspace, deliveries: Deliveries, first_date: date, files_per_tic
         whole_records = salted_join(ws.input("daily_readings"), again, GAUGE, "obs_date")
         loads = whole_records.unionByName(salted_join(loads, again, GAUGE, "obs_date", "left_anti"))
         tails = tails.join(again, GAUGE, "left_anti")
-    with cached(_continued(tails.limit(0), loads.where(f"NOT {is_replayed}"))) as history:
-        ws.table("replay_days").upsert(history, deliveries.tag)
-        new_tails = top_rows(history, GAUGE, "obs_date DESC", HISTORY_ROWS)
-        ws.table("replay_window").replace(tails.unionByName(new_tails), deliveries.tag)
+    history = _continued(tails.limit(0), loads.where(f"NOT {is_replayed}"), partitions_for(loads))
+    history = ws.table("replay_days").upsert(history, deliveries.tag)
+    new_tails = top_rows(newest_days(history, HISTORY_ROWS), GAUGE, "obs_date DESC", HISTORY_ROWS)
+    ws.table("replay_window").replace(tails.unionByName(new_tails, allowMissingColumns=True), deliveries.tag)
     # All rows of a gauge and day share a file, so no batch sees only some of them.
     by_file = loads.where(is_replayed).repartition("obs_date", F.pmod(F.hash("gauge_id"), F.lit(files_per_tick)))
     landed.append(by_file, deliveries.tag)
@@ -96,9 +97,11 @@ def _tails(ws: Workspace) -> DataFrame:
     return top_rows(ws.table("replay_window").read(), GAUGE, "obs_date DESC", HISTORY_ROWS)
 
 
-def _continued(tails: DataFrame, loads: DataFrame) -> DataFrame:
+def _continued(tails: DataFrame, loads: DataFrame, partitions: int | None = None) -> DataFrame:
     """The tails and the ``fresh`` days after them. A day ``settles`` when its outcome, the next reading, arrives."""
     days = tails.drop("complete").unionByName(days_with_duplicates(loads), allowMissingColumns=True)
+    if partitions:
+        days = days.repartition(partitions, *GAUGE)
     overtaken = f"totals IS NULL AND lead(totals) {IN_DATE_ORDER} IS NOT NULL"
     days = derive(
         days,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from gaugecast.operators.features import feature_matrix
 from gaugecast.plans.ingest import compact
-from gaugecast.queries import features, monitoring, training
+from gaugecast.queries import features, monitoring, streams, training
 from gaugecast.session import WINDOW_BUFFER_SETTING, records_in_memory
 from tests import builders as make
 
@@ -122,3 +122,9 @@ def test_compaction_sorts_once_in_as_many_tasks_as_the_loads_call_for(workspace,
     plans = written_plans.values()
     few, many = (int(re.search(r"hashpartitioning\(gauge_id, obs_date, (\d+)", plan)[1]) for plan in plans)
     assert many > 2 * few and all(plan.count("Sort [") == 1 and "Join" not in plan for plan in plans)
+
+
+def test_a_replay_keeps_no_second_copy_of_the_history_to_find_its_tails(spark, served, written_plans):
+    assert streams.replay_daily_ticks(spark, served, date(2026, 8, 28)).count() == 4
+    history = [plan for path, plan in written_plans.items() if re.search("/replay_(days|window)/", path)]
+    assert history and not any("InMemoryTableScan" in plan for plan in history)
