@@ -3,11 +3,15 @@
 import re
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from gaugecast.operators.features import feature_matrix
+from gaugecast.operators.training import fitting_groups
 from gaugecast.plans.ingest import compact
+from gaugecast.plans.monitor import monitor
+from gaugecast.plans.workspace import Workspace
 from gaugecast.queries import features, monitoring, streams, training
 from gaugecast.session import WINDOW_BUFFER_SETTING, records_in_memory
 from tests import builders as make
@@ -128,3 +132,15 @@ def test_a_replay_keeps_no_second_copy_of_the_history_to_find_its_tails(spark, s
     assert streams.replay_daily_ticks(spark, served, date(2026, 8, 28)).count() == 4
     history = [plan for path, plan in written_plans.items() if re.search("/replay_(days|window)/", path)]
     assert history and not any("InMemoryTableScan" in plan for plan in history)
+
+
+def test_a_one_day_pass_scores_its_seasonal_reference_once(spark, served, written_plans):
+    monitor(ws := Workspace.scratch(spark, served), make.NOW, newest_only=True)
+    report = make.by_gauge(ws.table("drift_evidence").read())
+    assert [(report[gauge].n_current, report[gauge].n_reference) for gauge in (1, 2)] == [(90, 111), (29, 0)]
+    assert sum(plan.count("MapInArrow") for plan in written_plans.values()) == 2
+
+
+def test_many_short_records_are_fitted_together_and_a_long_one_alone():
+    gauges = [pa.table({"day": range(days)}) for days in [31] * 70 + [30_000, 31]]
+    assert [len(group) for group in fitting_groups(gauges)] == [64, 6, 1, 1]
