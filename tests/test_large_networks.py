@@ -100,7 +100,7 @@ def test_retraining_moves_no_feature_row(spark, served, written_plans):
     assert not moves_of_feature_rows(written_plans, "/training_runs/")
 
 
-@pytest.mark.parametrize("query", [training.current_versus_stale_model])
+@pytest.mark.parametrize("query", [training.current_versus_stale_model, training.backtest_alarm_rates])
 def test_models_served_side_by_side_move_no_feature_row(spark, served, written_plans, query):
     assert query(spark, served).count()
     assert not moves_of_feature_rows(written_plans, "/")
