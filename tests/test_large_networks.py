@@ -94,8 +94,9 @@ def test_calibration_joins_neither_scores_nor_readings_day_by_day(spark, served,
     assert "Join [gauge_id, obs_date]" not in plan
 
 
-def test_retraining_moves_no_feature_row(spark, served, written_plans):
-    assert training.crippled_candidate_drill(spark, served).count() == 1
+@pytest.mark.parametrize("query", [training.crippled_candidate_drill, training.retrain_and_promote])
+def test_retraining_moves_no_feature_row(spark, served, written_plans, query):
+    assert query(spark, served).count() == 1
     assert not moves_of_feature_rows(written_plans, "/model_versions/")
     assert not moves_of_feature_rows(written_plans, "/training_runs/")
 
