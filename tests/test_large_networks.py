@@ -145,3 +145,8 @@ def test_a_one_day_pass_scores_its_seasonal_reference_once(spark, served, writte
 def test_many_short_records_are_fitted_together_and_a_long_one_alone():
     gauges = [pa.table({"day": range(days)}) for days in [31] * 70 + [30_000, 31]]
     assert [len(group) for group in fitting_groups(gauges)] == [64, 6, 1, 1]
+
+
+def test_holdout_models_learn_from_feature_rows_where_they_are_built(spark, served, written_plans):
+    assert training.fit_holdout_forecasts(spark, served).count() == 365
+    assert not moves_of_feature_rows(written_plans, "/experiment_models/")
