@@ -125,7 +125,8 @@ def _calibrate(
     """Each language's usual bits and rejection limit. Rounding keeps the exact percentiles' state small."""
     own_model = F.array_position(F.lit(list(trials)), F.col("language")).cast("int") - 1
     scored = _scored(spared, list(trials.values())).withColumn("own_bits", F.get("bits", own_model))
-    scored = store(project(scored, "language", "n_symbols", cross_entropy="own_bits / n_symbols").dropna())
+    # A filter before the write would score every text twice, in two Python workers for each task.
+    scored = store(project(scored, "language", "n_symbols", cross_entropy="own_bits / n_symbols")).dropna()
     usual = aggregate(scored, ["language"], usual_bits="median(round(cross_entropy, 3))")
     limits = aggregate(
         scored.join(F.broadcast(usual), "language"),

@@ -109,3 +109,9 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     held_out = found.where("held_out AND lang_pred != 'und'").collect()
     assert len(held_out) > 50
     assert np.mean([row.lang_pred == row.lang and not row.rejected for row in held_out]) > 0.95
+
+
+def test_learning_needs_one_python_worker_per_task(spark, written_plans):
+    texts = spark.range(200).selectExpr("'en' AS lang", "'the river rose on day ' || id AS text")
+    learn_languages(texts)
+    assert max(plan.count("ArrowEvalPython") for plan in written_plans.values()) == 1
