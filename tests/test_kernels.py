@@ -1,5 +1,6 @@
 """The array code against the plain definitions."""
 
+import tracemalloc
 from datetime import date
 from fractions import Fraction
 from math import nan
@@ -198,3 +199,16 @@ def test_degenerate_samples_give_finite_forecasts(values):
     unpenalised = TreeSettings(reg_lambda=0.0, n_estimators=12)
     sample, _ = fitted(values, np.arange(values.shape[1], dtype=float), unpenalised)
     assert np.isfinite(sample.forecast).all()
+
+
+def test_decoding_many_large_models_takes_no_more_memory_than_decoding_a_few():
+    trees, peaks = Staircase("a", step=1.0, depth=13).as_trees().to_pylist(), []
+    for count in (8, 64):
+        models = [{"base_score": float(number), "trees": trees} for number in range(count)]
+        batch = pa.array(models, pa.struct(arrow_schema("model_versions")))
+        tracemalloc.start()
+        outputs = [forest.output(np.array([[7.0]]))[0] for forest in decode_models(batch, ["a"])]
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert outputs == list(range(7, 7 + count))
+    assert peaks[1] < 2 * peaks[0]

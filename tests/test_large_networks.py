@@ -150,3 +150,16 @@ def test_many_short_records_are_fitted_together_and_a_long_one_alone():
 def test_holdout_models_learn_from_feature_rows_where_they_are_built(spark, served, written_plans):
     assert training.fit_holdout_forecasts(spark, served).count() == 365
     assert not moves_of_feature_rows(written_plans, "/experiment_models/")
+
+
+def gauge_tasks(plan: str) -> set[int]:
+    """The numbers of tasks among which a plan deals gauges below its Python code."""
+    return set(map(int, re.findall(r"hashpartitioning\((?:model_)?gauge_id, (\d+)", plan.partition("MapInArrow")[2])))
+
+
+def test_more_models_side_by_side_get_more_tasks_and_no_cache(spark, served, written_plans, monkeypatch):
+    monkeypatch.setattr("gaugecast.operators.scoring.MODELS_PER_TASK", 1, raising=False)
+    make.deliver(served, "daily_readings", make.record(3, 440) + make.record(4, 440))
+    assert training.backtest_alarm_rates(spark, served).count() == 18
+    assert gauge_tasks(list(written_plans.values())[-1]) == {6}
+    assert not any("InMemoryTableScan" in plan for plan in written_plans.values())
