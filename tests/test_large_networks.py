@@ -163,3 +163,13 @@ def test_more_models_side_by_side_get_more_tasks_and_no_cache(spark, served, wri
     assert training.backtest_alarm_rates(spark, served).count() == 18
     assert gauge_tasks(list(written_plans.values())[-1]) == {6}
     assert not any("InMemoryTableScan" in plan for plan in written_plans.values())
+
+
+def test_candidates_are_registered_where_they_are_fitted_and_without_a_cache(spark, served, written_plans):
+    no_broadcasts = spark.newSession()
+    no_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert training.retrain_and_promote(no_broadcasts, served).first().candidate_version == 2
+    (plan,) = (plan for path, plan in written_plans.items() if "/model_versions/" in path)
+    assert not re.findall(r"Sort \[|Exchange", plan.partition("MapInArrow")[0])
+    assert not moves_of_feature_rows(written_plans, "/model_versions/")
+    assert not any("InMemoryTableScan" in plan for plan in written_plans.values())
