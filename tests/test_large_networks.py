@@ -173,3 +173,10 @@ def test_candidates_are_registered_where_they_are_fitted_and_without_a_cache(spa
     assert not re.findall(r"Sort \[|Exchange", plan.partition("MapInArrow")[0])
     assert not moves_of_feature_rows(written_plans, "/model_versions/")
     assert not any("InMemoryTableScan" in plan for plan in written_plans.values())
+
+
+def test_more_holdout_models_get_more_tasks(spark, workspace, written_plans, monkeypatch):
+    monkeypatch.setattr("gaugecast.operators.scoring.MODELS_PER_TASK", 1, raising=False)
+    ws = workspace(daily_readings=[row for gauge in range(1, 7) for row in make.record(gauge, 440)])
+    assert training.fit_holdout_forecasts(spark, ws.input_dir).count() == 6 * 365
+    assert gauge_tasks(list(written_plans.values())[-1]) == {6}
