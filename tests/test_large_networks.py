@@ -180,3 +180,12 @@ def test_more_holdout_models_get_more_tasks(spark, workspace, written_plans, mon
     ws = workspace(daily_readings=[row for gauge in range(1, 7) for row in make.record(gauge, 440)])
     assert training.fit_holdout_forecasts(spark, ws.input_dir).count() == 6 * 365
     assert gauge_tasks(list(written_plans.values())[-1]) == {6}
+
+
+def test_later_passes_merge_neither_history_by_a_join_of_all_its_days(spark, served, written_plans):
+    passes = monitoring.monitor_late_deliveries(spark, served).where("gauge_id = 1").orderBy("run_date").collect()
+    assert [row.n_rows for row in passes] == [587, 593, 600] and passes[-1].pi is not None
+    measured = [plan for path, plan in written_plans.items() if "/reading_history/" not in path]
+    assert not any("Join [gauge_id, obs_date]" in plan for plan in measured)
+    checked = [plan for path, plan in written_plans.items() if "/quality_verdicts/" in path]
+    assert len(checked) == 3 and not any("hashpartitioning(gauge_id, obs_date" in plan for plan in checked)
